@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.plans import agents as ag
 from estatelens.plans import buyers as by
+from estatelens.plans import explorer as ex
 from estatelens.plans import pricing as pr
 from estatelens.plans import sales as sa
-from estatelens.sources import open_tables
+from estatelens.sources import export_csv, open_tables, read_csv_export
+from estatelens.sources.tables import new_version_path
 
 
 # Pricing
@@ -185,3 +187,101 @@ def payment_mode_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def days_on_market_by_loan(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return by.days_on_market_by_loan(t.buyers, t.home_sales)
+
+
+# Explorer
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write: ``spark.estatelens.output.dir``, else under the warehouse."""
+    configured = spark.conf.get("spark.estatelens.output.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/estatelens"
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job``; runs never share or reuse one."""
+    return new_version_path(output_root(spark) + "/runs", job)
+
+
+def _details_args(spark: SparkSession, tables_dir: str):
+    t = open_tables(spark, tables_dir)
+    return t.listings, t.agents, t.home_sales
+
+
+def listing_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.listing_details(*_details_args(spark, tables_dir))
+
+
+def facet_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return ex.facet_values(t.listings, t.agents)
+
+
+def price_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.price_bounds(open_tables(spark, tables_dir).listings)
+
+
+def search_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two cities, apartments, 500000-2000000, sold during 2022."""
+    return ex.search_listings(*_details_args(spark, tables_dir),
+                              cities=["Belmora", "Halvik"], property_type="Apartment",
+                              price_range=(500000, 2000000), date_field="date_sold",
+                              date_range=("2022-01-01", "2022-12-31"))
+
+
+def search_agent_listed_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One agent name, listed in the first half of 2023, default price range."""
+    return ex.search_listings(*_details_args(spark, tables_dir),
+                              agent="Crestline Metro Realty Desk", date_field="date_listed",
+                              date_range=("2023-01-01", "2023-06-30"))
+
+
+def _matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.search_listings(*_details_args(spark, tables_dir))
+
+
+def active_listing_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.active_listing_points(_matches(spark, tables_dir))
+
+
+def search_avg_price_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.search_avg_price_by_city(_matches(spark, tables_dir))
+
+
+def search_type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.search_type_distribution(_matches(spark, tables_dir))
+
+
+def search_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.search_monthly_sales(_matches(spark, tables_dir))
+
+
+def export_search_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the unfiltered matches as CSV and return them read back from it."""
+    folder = run_folder(spark, "export_search_csv") + "/matches_csv"
+    matches = _matches(spark, tables_dir)
+    export_csv(matches, folder)
+    return read_csv_export(spark, folder, matches.schema)
+
+
+def explorer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default refresh: every panel written under one run folder.
+
+    The matches are computed once and written; the CSV export and the
+    summaries read that copy instead of re-running the joins.
+    """
+    folder = run_folder(spark, "explorer_refresh")
+    page = ex.explorer_page(*_details_args(spark, tables_dir))
+    page.matches.write.parquet(f"{folder}/matches")
+    matches = spark.read.parquet(f"{folder}/matches")
+    export_csv(matches, f"{folder}/matches_csv")
+    panels = ex.ExplorerPage(
+        facets=page.facets, bounds=page.bounds, matches=matches,
+        points=ex.active_listing_points(matches),
+        avg_price_by_city=ex.search_avg_price_by_city(matches),
+        type_distribution=ex.search_type_distribution(matches),
+        monthly_sales=ex.search_monthly_sales(matches))
+    for name, df in panels.panels().items():
+        df.write.parquet(f"{folder}/{name}")
+    return matches
