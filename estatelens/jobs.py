@@ -8,15 +8,29 @@ tables that come from a catalog or a stream.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.plans import agents as ag
 from estatelens.plans import buyers as by
 from estatelens.plans import explorer as ex
+from estatelens.plans import insights as ins
+from estatelens.plans import loading as lo
 from estatelens.plans import pricing as pr
+from estatelens.plans import quality as qa
 from estatelens.plans import sales as sa
-from estatelens.sources import export_csv, open_tables, read_csv_export
-from estatelens.sources.tables import new_version_path
+from estatelens.schemas import TABLES
+from estatelens.sources import (
+    clean_buyers,
+    export_csv,
+    open_tables,
+    preview,
+    read_csv_export,
+    replace_table,
+    run_sql,
+)
+from estatelens.sources.tables import describe_schema, new_version_path
 
 
 # Pricing
@@ -285,3 +299,93 @@ def explorer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, df in panels.panels().items():
         df.write.parquet(f"{folder}/{name}")
     return matches
+
+
+# Loading, catalog and data quality
+
+def _raw(tables_dir: str, table: str) -> lo.RawExport:
+    return lo.RawExport(f"{tables_dir.rstrip('/')}/{table}.parquet", "parquet")
+
+
+def _load(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return lo.load_table(spark, table, _raw(tables_dir, table), output_root(spark) + "/tables")
+
+
+def load_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, "listings")
+
+
+def load_property_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, "property_attributes")
+
+
+def load_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, "agents")
+
+
+def load_home_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, "home_sales")
+
+
+def load_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, "buyers")
+
+
+def reload_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sources = {t: _raw(tables_dir, t) for t in TABLES}
+    return lo.reload_all_tables(spark, sources, output_root(spark) + "/tables")
+
+
+def describe_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the five typed tables with simple SQL type names and positions."""
+    frames = [describe_schema(spark, name, df.schema)
+              for name, df in open_tables(spark, tables_dir).as_dict().items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def preview_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five cleaned buyers with the smallest buyer_id."""
+    return preview(clean_buyers(open_tables(spark, tables_dir).buyers), "buyer_id", 5)
+
+
+def run_sql_example(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Caller SQL with positional parameters over the five tables, as views."""
+    sql = ("SELECT l.city, count(*) AS sales, avg(s.sale_price) AS avg_sale_price "
+           "FROM listings l JOIN home_sales s ON s.listing_id = l.listing_id "
+           "WHERE s.sale_price BETWEEN ? AND ? AND s.date_sold >= ? GROUP BY l.city")
+    return run_sql(spark, sql, [500000, 2000000, dt.date(2020, 1, 1)],
+                   tables=open_tables(spark, tables_dir).as_dict())
+
+
+def run_insight(spark: SparkSession, tables_dir: str,
+                title: str = "Sales revenue per agent") -> DataFrame:
+    """Run one menu insight, export it as CSV and return the exported rows."""
+    folder = run_folder(spark, "run_insight") + "/result_csv"
+    result = ins.run_insight(open_tables(spark, tables_dir), title, export_path=folder)
+    return read_csv_export(spark, folder, result.schema)
+
+
+def audit_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return qa.audit_keys(t.listings, t.property_attributes, t.agents, t.home_sales, t.buyers)
+
+
+def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.city_name_variants(open_tables(spark, tables_dir).listings)
+
+
+def duplicate_listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.duplicate_listing_versions(open_tables(spark, tables_dir).listings)
+
+
+def quarantine_invalid_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean and quarantined listings tables; return the quarantine."""
+    t = open_tables(spark, tables_dir)
+    clean, quarantined = qa.quarantine_invalid_listings(t.listings, t.agents)
+    root = output_root(spark) + "/tables"
+    replace_table(clean, "listings_clean", root)
+    replace_table(quarantined, "listings_quarantine", root)
+    return spark.table("listings_quarantine")

@@ -66,3 +66,23 @@ def schema_of(table: str) -> T.StructType:
         return TABLES[table]
     except KeyError:
         raise ValueError(f"unknown table {table!r}; expected one of {sorted(TABLES)}") from None
+
+
+# Field spellings in the raw exports: listings, agents and sales use title case
+# for their identifying columns; attributes and buyers are lower case.
+EXPORT_NAMES: dict[str, list[str]] = {
+    "listings": ["Listing_ID", "City", "Property_Type", "Price", "Sqft", "Agent_ID", "Date_Listed",
+                 "Latitude", "Longitude"],
+    "property_attributes": PROPERTY_ATTRIBUTES.fieldNames(),
+    "agents": ["Agent_ID", "Name", "Phone", "Email", "commission_rate", "deals_closed", "rating",
+               "experience_years", "avg_closing_days"],
+    "home_sales": ["Listing_ID", "Sale_Price", "Date_Sold", "Days_on_Market", "recorded_at"],
+    "buyers": BUYERS.fieldNames(),
+}
+
+
+def source_schema(table: str, names: list[str]) -> T.StructType:
+    """The table's schema with each field spelled as in ``names`` (case-insensitive match)."""
+    by_lower = {n.lower(): n for n in names}
+    return T.StructType([T.StructField(by_lower.get(f.name, f.name), f.dataType, True)
+                         for f in schema_of(table).fields])

@@ -9,6 +9,7 @@ the exports are pandas-style and NaN there means "missing".
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +17,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.functions import nan_to_null
-from estatelens.schemas import TABLES, schema_of
+from estatelens.schemas import EXPORT_NAMES, TABLES, schema_of, source_schema
 
 
 class SchemaMismatch(ValueError):
     """A raw export lacks a column or carries one with another type."""
 
 
+def _first_record_keys(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """Field names of the first JSON Lines record (reads one line, not the input)."""
+    paths = [path] if isinstance(path, str) else list(path)
+    first = (spark.read.text(paths).where(F.length(F.trim("value")) > 0).limit(1).collect())
+    if not first:
+        return []
+    record = json.loads(first[0].value)
+    return list(record) if isinstance(record, dict) else []
+
+
 def read_json(spark: SparkSession, path: str | list[str], table: str,
-              multi_line: bool = False) -> DataFrame:
+              multi_line: bool = False, source_names: list[str] | None = None) -> DataFrame:
     """Read JSON records with the table's schema.
 
     JSON Lines (one record per line) is the default because it splits across
     tasks; ``multi_line=True`` reads files that each hold one JSON array, which
     Spark cannot split, so give it many files rather than one large one.
-    Field names are matched case-insensitively to the lower-case schema.
+    Spark matches JSON field names by case, so the fields are spelled as in
+    the export: ``source_names`` if given, else the keys of the first record
+    (JSON Lines) or the known export spellings (arrays). Types are always ours.
     """
-    schema = schema_of(table)
+    if source_names is None:
+        source_names = (EXPORT_NAMES[table] if multi_line else _first_record_keys(spark, path)) \
+            or EXPORT_NAMES[table]
+    schema = source_schema(table, source_names)
     df = (spark.read.schema(schema)
           .option("mode", "FAILFAST")
           .option("multiLine", multi_line)

@@ -84,8 +84,14 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return describe_schema(spark, name.split(".")[-1], schema)
 
 
+def simple_type_name(dtype: T.DataType) -> str:
+    """SQL type name; a wall-clock timestamp is reported as plain 'timestamp'."""
+    return "timestamp" if isinstance(dtype, T.TimestampNTZType) else dtype.simpleString()
+
+
 def describe_schema(spark: SparkSession, table_name: str, schema: T.StructType) -> DataFrame:
-    rows = [(table_name.lower(), f.name.lower(), f.dataType.simpleString(), pos)
+    """One (table_name, column_name, data_type, position) row per column."""
+    rows = [(table_name.lower(), f.name.lower(), simple_type_name(f.dataType), pos)
             for pos, f in enumerate(schema.fields, start=1)]
     return spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string, position bigint")
