@@ -19,6 +19,7 @@ from estatelens.plans import insights as ins
 from estatelens.plans import loading as lo
 from estatelens.plans import pricing as pr
 from estatelens.plans import quality as qa
+from estatelens.plans import reports as rp
 from estatelens.plans import sales as sa
 from estatelens.schemas import TABLES
 from estatelens.sources import (
@@ -389,3 +390,67 @@ def quarantine_invalid_listings(spark: SparkSession, tables_dir: str) -> DataFra
     replace_table(clean, "listings_clean", root)
     replace_table(quarantined, "listings_quarantine", root)
     return spark.table("listings_quarantine")
+
+
+# Reports
+
+def city_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return rp.city_market_report(t.listings, t.home_sales)
+
+
+def agent_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return rp.agent_scorecard(t.listings, t.home_sales, t.agents)
+
+
+def buyer_financing_by_city_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return rp.buyer_financing_by_city_type(t.buyers, t.home_sales, t.listings)
+
+
+def monthly_market_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return rp.monthly_market_trend(t.listings, t.home_sales)
+
+
+def resale_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.resale_gains(open_tables(spark, tables_dir).home_sales)
+
+
+def top_agents_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return rp.top_agents_by_city(t.listings, t.home_sales, t.agents)
+
+
+def listing_inventory_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return rp.listing_inventory_by_month(t.listings, t.home_sales)
+
+
+def unsold_listing_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return rp.unsold_listing_age(t.listings, t.home_sales)
+
+
+def days_on_market_percentiles_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return rp.days_on_market_percentiles_by_city(t.listings, t.home_sales)
+
+
+def sales_rolling_90d_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return rp.sales_rolling_90d_by_city(t.listings, t.home_sales)
+
+
+def price_outliers_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.price_outliers_by_city(open_tables(spark, tables_dir).listings)
+
+
+def agent_city_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.agent_city_share(open_tables(spark, tables_dir).listings)
+
+
+def listing_hotspots_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return rp.listing_hotspots_grid(t.listings, t.home_sales)
