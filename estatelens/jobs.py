@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.plans import agents as ag
+from estatelens.plans import approx as ap
 from estatelens.plans import buyers as by
 from estatelens.plans import explorer as ex
 from estatelens.plans import insights as ins
@@ -24,6 +25,7 @@ from estatelens.plans import sales as sa
 from estatelens.schemas import TABLES
 from estatelens.sources import (
     clean_buyers,
+    current_table,
     export_csv,
     open_tables,
     preview,
@@ -389,7 +391,7 @@ def quarantine_invalid_listings(spark: SparkSession, tables_dir: str) -> DataFra
     root = output_root(spark) + "/tables"
     replace_table(clean, "listings_clean", root)
     replace_table(quarantined, "listings_quarantine", root)
-    return spark.table("listings_quarantine")
+    return current_table(spark, "listings_quarantine")
 
 
 # Reports
@@ -454,3 +456,21 @@ def agent_city_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_hotspots_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return rp.listing_hotspots_grid(t.listings, t.home_sales)
+
+
+# Approximate statistics
+
+def approx_median_price_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_median_price_by_city(open_tables(spark, tables_dir).listings)
+
+
+def approx_price_deciles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_price_deciles_by_type(open_tables(spark, tables_dir).listings)
+
+
+def approx_distinct_listings_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_distinct_listings_by_agent(open_tables(spark, tables_dir).listings)
+
+
+def approx_days_on_market_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_days_on_market_quantiles(open_tables(spark, tables_dir).home_sales)

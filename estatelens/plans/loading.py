@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from estatelens.plans.sqlbase import CLEAN_TABLES
 from estatelens.schemas import TABLES
-from estatelens.sources import clean_buyers, read_raw, replace_table
+from estatelens.sources import clean_buyers, current_table, read_raw, replace_table
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ def load_table(spark: SparkSession, table: str, source: RawExport, root: str,
     """
     target = name or table
     replace_table(typed_rows(spark, table, source), target, root)
-    return spark.table(target)
+    return current_table(spark, target)
 
 
 def reload_all_tables(spark: SparkSession, sources: Mapping[str, RawExport], root: str,

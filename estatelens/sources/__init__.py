@@ -13,6 +13,7 @@ from estatelens.sources.readers import (
 )
 from estatelens.sources.tables import (
     create_table,
+    current_table,
     describe_table,
     drop_table,
     export_csv,
@@ -29,6 +30,7 @@ __all__ = [
     "clean_buyers",
     "conform",
     "create_table",
+    "current_table",
     "describe_table",
     "drop_table",
     "export_csv",

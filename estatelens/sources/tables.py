@@ -78,6 +78,16 @@ def replace_table(df: DataFrame, name: str, root: str) -> str:
     return location
 
 
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read ``name`` at its current version.
+
+    A table swapped by another session (a streaming job's micro-batches run
+    in a cloned session) may still be cached here; refresh before reading.
+    """
+    spark.catalog.refreshTable(_checked(name))
+    return spark.table(name)
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Columns of a table: table_name, column_name, data_type, position (1-based)."""
     schema = spark.table(_checked(name)).schema
