@@ -18,6 +18,8 @@ from estatelens.plans import buyers as by
 from estatelens.plans import explorer as ex
 from estatelens.plans import insights as ins
 from estatelens.plans import loading as lo
+from estatelens.plans import maintenance as mt
+from estatelens.plans import price_index as pi
 from estatelens.plans import pricing as pr
 from estatelens.plans import quality as qa
 from estatelens.plans import reports as rp
@@ -474,3 +476,31 @@ def approx_distinct_listings_by_agent(spark: SparkSession, tables_dir: str) -> D
 
 def approx_days_on_market_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ap.approx_days_on_market_quantiles(open_tables(spark, tables_dir).home_sales)
+
+
+# Table maintenance and the price index
+
+def merge_sales_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the home_sales export into the keyed sales table as one increment."""
+    root = output_root(spark) + "/tables"
+    increment = open_tables(spark, tables_dir).home_sales
+    current = current_table(spark, "sales_by_key") if spark.catalog.tableExists("sales_by_key") else None
+    quarantined = (current_table(spark, "sales_quarantine")
+                   if spark.catalog.tableExists("sales_quarantine") else None)
+    merged, undated = mt.merge_sales(current, increment)
+    replace_table(mt.merge_quarantine(quarantined, undated), "sales_quarantine", root)
+    replace_table(merged, "sales_by_key", root)
+    return current_table(spark, "sales_by_key")
+
+
+def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold the listings export into the one-row-per-listing table."""
+    root = output_root(spark) + "/tables"
+    export = open_tables(spark, tables_dir).listings
+    current = current_table(spark, "listings_current") if spark.catalog.tableExists("listings_current") else None
+    replace_table(mt.upsert_listings(current, export), "listings_current", root)
+    return current_table(spark, "listings_current")
+
+
+def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pi.repeat_sales_price_index(open_tables(spark, tables_dir).home_sales)
