@@ -16,6 +16,7 @@ from estatelens.plans import agents as ag
 from estatelens.plans import approx as ap
 from estatelens.plans import buyers as by
 from estatelens.plans import explorer as ex
+from estatelens.plans import geo
 from estatelens.plans import insights as ins
 from estatelens.plans import loading as lo
 from estatelens.plans import maintenance as mt
@@ -504,3 +505,16 @@ def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pi.repeat_sales_price_index(open_tables(spark, tables_dir).home_sales)
+
+
+# Locations
+
+def nearest_unsold_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return geo.nearest_unsold_listings(t.listings, t.home_sales)
+
+
+def listing_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    points, _ = geo.listing_location_clusters(t.listings, t.home_sales)
+    return points
