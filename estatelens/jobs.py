@@ -20,6 +20,7 @@ from estatelens.plans import geo
 from estatelens.plans import insights as ins
 from estatelens.plans import loading as lo
 from estatelens.plans import maintenance as mt
+from estatelens.plans import models as md
 from estatelens.plans import price_index as pi
 from estatelens.plans import pricing as pr
 from estatelens.plans import quality as qa
@@ -518,3 +519,38 @@ def listing_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     t = open_tables(spark, tables_dir)
     points, _ = geo.listing_location_clusters(t.listings, t.home_sales)
     return points
+
+
+# Models
+
+def _record_metric(spark: SparkSession, run: md.ModelRun, model_name: str) -> None:
+    metrics = spark.createDataFrame([(model_name, run.metric_name, run.metric)],
+                                    "model string, metric string, value double")
+    replace_table(metrics, f"{model_name}_metrics", output_root(spark) + "/tables")
+
+
+def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on labelled non-hold-out listings; predicted price per listing_id.
+
+    The hold-out median absolute percentage error goes to price_model_metrics.
+    """
+    t = open_tables(spark, tables_dir)
+    run = md.price_model(t.listings, t.property_attributes)
+    _record_metric(spark, run, "price_model")
+    return run.predictions
+
+
+def loan_taken_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan probability per buyer; hold-out AUC goes to loan_taken_model_metrics."""
+    t = open_tables(spark, tables_dir)
+    run = md.loan_taken_model(t.buyers, t.home_sales, t.listings)
+    _record_metric(spark, run, "loan_taken_model")
+    return run.predictions
+
+
+def days_on_market_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted days on market for unsold listings; hold-out error to the metrics table."""
+    t = open_tables(spark, tables_dir)
+    run = md.days_on_market_model(t.listings, t.property_attributes, t.agents, t.home_sales)
+    _record_metric(spark, run, "days_on_market_model")
+    return run.predictions
