@@ -3,16 +3,19 @@
 Coordinates are projected per group to a local plane (x = lon * cos(mean lat),
 y = lat) where a mean is a sensible centre. Seeds are approximate quantiles
 of the group's coordinates, so initialisation is one mergeable aggregation.
-Each iteration attaches to every point its group's centre array (one small
-row per group, broadcast by size) and picks the nearest centre with array
-functions; the new centres are partial-aggregated means. Centres are
-checkpointed each round, so the plan does not grow with the iterations.
+
+As in Spark ML's KMeans, the centres live on the driver between iterations:
+they are at most groups x k rows, never data-sized. Each iteration ships them
+as a small table, every point picks its nearest centre with array functions
+(no points x centres explode), and the new centres are partial-aggregated
+means, one job per iteration.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _nearest(centres: Column) -> Column:
@@ -22,54 +25,63 @@ def _nearest(centres: Column) -> Column:
     return F.array_min(dist)["cluster"]
 
 
-def kmeans_by_group(points: DataFrame, group: str, k: int = 5, iterations: int = 20,
-                    tolerance_deg: float = 1e-6) -> tuple[DataFrame, DataFrame]:
+def _centre_table(spark, group_type: T.DataType, group: str, centres: dict) -> DataFrame:
+    schema = T.StructType([T.StructField(group, group_type), T.StructField("cluster", T.IntegerType()),
+                           T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+    rows = [(g, c, x, y) for (g, c), (x, y) in centres.items()]
+    return spark.createDataFrame(rows, schema)
+
+
+def _assign(pts: DataFrame, centre_df: DataFrame, group: str) -> DataFrame:
+    packed = centre_df.groupBy(group).agg(F.collect_list(F.struct("cluster", "x", "y")).alias("_centres"))
+    return pts.join(packed, group).withColumn("cluster", _nearest(F.col("_centres"))).drop("_centres")
+
+
+def kmeans_by_group(points: DataFrame, group: str, k: int = 5, iterations: int = 15,
+                    tolerance_deg: float = 1e-5) -> tuple[DataFrame, DataFrame]:
     """Cluster (``lat``, ``lon``) points into up to ``k`` clusters per group.
 
     Returns (points with ``cluster``, centres: group, cluster, center_lat,
     center_lon, points). Stops early when no centre moves more than
     ``tolerance_deg``.
     """
+    spark = points.sparkSession
+    group_type = points.schema[group].dataType
     scale = points.groupBy(group).agg(F.cos(F.radians(F.avg("lat"))).alias("_cos"))
     pts = (points.join(scale, group)
            .withColumn("_x", F.col("lon") * F.col("_cos")).withColumn("_y", F.col("lat"))
            .checkpoint(eager=True))
     probs = [(i + 0.5) / k for i in range(k)]
-    seeds = (pts.groupBy(group)
-             .agg(F.percentile_approx("_x", probs, 1000).alias("qx"),
-                  F.percentile_approx("_y", probs, 1000).alias("qy"),
-                  F.count(F.lit(1)).alias("_n"))
-             .select(group, F.posexplode(F.arrays_zip("qx", "qy")).alias("cluster", "q"), "_n")
-             # spread the seeds: pair the i-th x quantile with a shuffled y quantile
-             .select(group, "cluster", F.col("q.qx").alias("x"), "_n"))
-    y_seeds = (pts.groupBy(group).agg(F.percentile_approx("_y", probs, 1000).alias("qy"))
-               .select(group, F.posexplode("qy").alias("_i", "y")))
-    seeds = (seeds.join(y_seeds, [group], "inner")
-             .where(F.col("_i") == (F.col("cluster") * 2 + 1) % F.lit(k))
-             .where(F.col("cluster") < F.col("_n"))
-             .select(group, "cluster", "x", "y"))
-    centres = seeds.dropDuplicates([group, "x", "y"]).checkpoint(eager=True)
-    assigned = None
+    seed_rows = (pts.groupBy(group)
+                 .agg(F.percentile_approx("_x", probs, 1000).alias("qx"),
+                      F.percentile_approx("_y", probs, 1000).alias("qy"),
+                      F.count(F.lit(1)).alias("n"))
+                 .collect())
+    centres: dict = {}
+    for r in seed_rows:
+        seen = set()
+        for i in range(min(k, r.n)):
+            # pair the i-th x quantile with a shuffled y quantile to spread the seeds
+            xy = (r.qx[i], r.qy[(2 * i + 1) % k])
+            if xy not in seen:
+                seen.add(xy)
+                centres[(r[group], len(seen) - 1)] = xy
     for _ in range(iterations):
-        packed = centres.groupBy(group).agg(
-            F.collect_list(F.struct("cluster", "x", "y")).alias("_centres"))
-        assigned = pts.join(packed, group).withColumn("cluster", _nearest(F.col("_centres"))).drop("_centres")
-        moved = (assigned.groupBy(group, "cluster").agg(F.avg("_x").alias("nx"), F.avg("_y").alias("ny"))
-                 .join(centres, [group, "cluster"], "right")
-                 .select(group, "cluster",
-                         F.coalesce("nx", "x").alias("x"), F.coalesce("ny", "y").alias("y"),
-                         F.greatest(F.abs(F.coalesce("nx", "x") - F.col("x")),
-                                    F.abs(F.coalesce("ny", "y") - F.col("y"))).alias("_shift"))
-                 .checkpoint(eager=True))
-        shift = moved.agg(F.max("_shift")).first()[0]
-        centres = moved.drop("_shift")
-        if shift is None or shift <= tolerance_deg:
+        assigned = _assign(pts, _centre_table(spark, group_type, group, centres), group)
+        means = assigned.groupBy(group, "cluster").agg(F.avg("_x").alias("x"), F.avg("_y").alias("y")).collect()
+        shift = 0.0
+        for r in means:
+            key = (r[group], r.cluster)
+            old = centres[key]
+            shift = max(shift, abs(r.x - old[0]), abs(r.y - old[1]))
+            centres[key] = (r.x, r.y)
+        if shift <= tolerance_deg:
             break
-    packed = centres.groupBy(group).agg(F.collect_list(F.struct("cluster", "x", "y")).alias("_centres"))
-    assigned = pts.join(packed, group).withColumn("cluster", _nearest(F.col("_centres"))).drop("_centres")
+    centre_df = _centre_table(spark, group_type, group, centres)
+    assigned = _assign(pts, centre_df, group).drop("_x", "_y")
     sizes = assigned.groupBy(group, "cluster").agg(F.count(F.lit(1)).alias("points"))
-    centre_rows = (centres.join(scale, group).join(sizes, [group, "cluster"], "left")
+    centre_rows = (centre_df.join(scale, group).join(sizes, [group, "cluster"], "left")
                    .select(group, "cluster", F.col("y").alias("center_lat"),
                            (F.col("x") / F.col("_cos")).alias("center_lon"),
                            F.coalesce("points", F.lit(0)).alias("points")))
-    return assigned.drop("_x", "_y", "_cos"), centre_rows
+    return assigned.drop("_cos"), centre_rows

@@ -13,8 +13,10 @@ Work is bounded without emitting all pairs of a group:
 * points at identical coordinates form one site, represented by its
   ``k + 1`` smallest ids (taken per input partition first, so even a site
   holding a third of all rows is never ranked in one task);
-* the first cell size per group targets a couple of sites per cell, so a
-  block holds a few dozen sites and most points settle at the first level;
+* the first cell size per group targets a few sites per cell, so a block
+  holds a few dozen sites and most points settle at the first level;
+* a point whose block already spans its whole group is final at once (a
+  group with fewer than k + 1 points settles with what it has);
 * each level runs only on the points still open, checkpointed in between.
 """
 
@@ -27,7 +29,8 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.columns import EARTH_RADIUS_KM, haversine_km
 
-MAX_LEVELS = 12
+MAX_LEVELS = 8
+GROWTH = 3  # cell size factor between levels
 
 
 def _smallest_ids_per_site(points: DataFrame, group: str, k: int) -> DataFrame:
@@ -51,59 +54,68 @@ def _outside_bound_km(lat: Column, cell_deg: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.greatest(F.cos(reach), F.lit(0.0)) * F.sin(c / 2))
 
 
-def k_nearest(points: DataFrame, group: str, k: int = 5) -> DataFrame:
+def k_nearest(points: DataFrame, group: str, k: int = 5, sites_per_cell: float = 1.5) -> DataFrame:
     """For each point (``id``, ``group``, ``lat``, ``lon``), its k nearest other
     points of the same group with a different id, by great-circle distance then
     neighbour id. Output: group, id, lat, lon, rank, neighbor_id, distance_km.
     """
-    pts = points.select("id", group, "lat", "lon").distinct().checkpoint(eager=True)
+    pts = (points.select("id", group, "lat", "lon").distinct()
+           .withColumn("_pk", F.monotonically_increasing_id())
+           .checkpoint(eager=True))
     sites = _smallest_ids_per_site(pts, group, k + 1).checkpoint(eager=True)
     stats = sites.groupBy(group).agg(
         F.count(F.lit(1)).alias("_sites"),
         (F.max("lat") - F.min("lat")).alias("_dlat"), (F.max("lon") - F.min("lon")).alias("_dlon"))
     base_cell = F.greatest(F.lit(1e-4), F.sqrt(
         F.greatest(F.col("_dlat"), F.lit(1e-4)) * F.greatest(F.col("_dlon"), F.lit(1e-4))
-        / F.greatest(F.col("_sites") / 2.0, F.lit(1.0))))
-    cells = stats.select(group, base_cell.alias("_c0"))
-    open_pts = pts.join(cells, group)
-    sites = sites.join(cells, group)
+        / F.greatest(F.col("_sites") / sites_per_cell, F.lit(1.0))))
+    cells = stats.select(group, base_cell.alias("_c0"),
+                         F.greatest("_dlat", "_dlon").alias("_extent"))
+    open_pts = pts.select("_pk", group, "lat", "lon").join(cells, group)
+    sites = sites.join(cells.select(group, "_c0"), group)
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     answers = []
     for level in range(MAX_LEVELS + 1):
         last = level == MAX_LEVELS
-        size = F.lit(360.0) if last else F.col("_c0") * float(2 ** level)
+        size = F.lit(360.0) if last else F.col("_c0") * float(GROWTH ** level)
         site_cells = sites.select(group, "ids", F.col("lat").alias("_slat"), F.col("lon").alias("_slon"),
                                   F.floor(F.col("lon") / size).alias("_cx"),
                                   F.floor(F.col("lat") / size).alias("_cy"))
         probes = (open_pts
-                  .withColumn("_cell", size)
                   .withColumn("_dx", F.explode(offsets)).withColumn("_dy", F.explode(offsets))
-                  .withColumn("_cx", F.floor(F.col("lon") / size) + F.col("_dx"))
-                  .withColumn("_cy", F.floor(F.col("lat") / size) + F.col("_dy")))
+                  .select("_pk", group, "lat", "lon",
+                          (F.floor(F.col("lon") / size) + F.col("_dx")).alias("_cx"),
+                          (F.floor(F.col("lat") / size) + F.col("_dy")).alias("_cy")))
         cand = (probes.join(site_cells, [group, "_cx", "_cy"])
-                .withColumn("neighbor_id", F.explode("ids"))
-                .where(F.col("neighbor_id") != F.col("id"))
-                .withColumn("distance_km", haversine_km("lat", "lon", "_slat", "_slon")))
-        order = Window.partitionBy(group, "id", "lat", "lon").orderBy("distance_km", "neighbor_id")
-        ranked = (cand.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-                  .select(group, "id", "lat", "lon", "_c0", "_cell", "rank", "neighbor_id", "distance_km"))
+                .select("_pk", "lat", "lon", "_slat", "_slon", F.explode("ids").alias("neighbor_id")))
+        cand = (cand.join(pts.select("_pk", F.col("id").alias("_self")), "_pk")
+                .where(F.col("neighbor_id") != F.col("_self"))
+                .select("_pk", "lat", "neighbor_id",
+                        haversine_km("lat", "lon", "_slat", "_slon").alias("distance_km")))
+        order = Window.partitionBy("_pk").orderBy("distance_km", "neighbor_id")
+        ranked = (cand.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
         if last:
-            answers.append(ranked.drop("_c0", "_cell"))
+            answers.append(ranked.select("_pk", "rank", "neighbor_id", "distance_km"))
             break
-        per_point = Window.partitionBy(group, "id", "lat", "lon")
+        per_point = Window.partitionBy("_pk")
+        cell_of = open_pts.select("_pk", size.alias("_cell"), "_extent")
         judged = (ranked
                   .withColumn("_kth", F.max("distance_km").over(per_point))
                   .withColumn("_found", F.count(F.lit(1)).over(per_point))
-                  .withColumn("_done", (F.col("_found") >= k)
-                              & (F.col("_kth") < _outside_bound_km(F.col("lat"), F.col("_cell"))))
+                  .join(cell_of, "_pk")
+                  .withColumn("_done", ((F.col("_found") >= k)
+                                        & (F.col("_kth") < _outside_bound_km(F.col("lat"), F.col("_cell"))))
+                              | (F.col("_cell") >= F.col("_extent")))
                   .checkpoint(eager=True))
-        answers.append(judged.where("_done").select(group, "id", "lat", "lon", "rank", "neighbor_id",
-                                                   "distance_km"))
-        settled = judged.where("_done").select(group, "id", "lat", "lon").distinct()
-        open_pts = open_pts.join(settled, [group, "id", "lat", "lon"], "left_anti").checkpoint(eager=True)
+        answers.append(judged.where("_done").select("_pk", "rank", "neighbor_id", "distance_km"))
+        # A point whose block spans its group is final even with no candidate.
+        spanned = open_pts.where(size >= F.col("_extent")).select("_pk")
+        settled = judged.where("_done").select("_pk").unionByName(spanned).distinct()
+        # The open set's lineage is at most MAX_LEVELS anti-joins against checkpointed results.
+        open_pts = open_pts.join(settled, "_pk", "left_anti")
         if open_pts.isEmpty():
             break
     out = answers[0]
     for a in answers[1:]:
         out = out.unionByName(a)
-    return out
+    return out.join(pts, "_pk").select(group, "id", "lat", "lon", "rank", "neighbor_id", "distance_km")

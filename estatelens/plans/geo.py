@@ -54,7 +54,7 @@ SELECT listing_id, rank, neighbor_id, distance_km FROM ranked WHERE rank <= 5
 
 
 def listing_location_clusters(listings: DataFrame, sales: DataFrame, k: int = 5,
-                              iterations: int = 20) -> tuple[DataFrame, DataFrame]:
+                              iterations: int = 15) -> tuple[DataFrame, DataFrame]:
     """Group unsold locations into up to k territories per city by k-means.
 
     Returns (one row per unsold point with its cluster and centre, centres).

@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,16 +82,18 @@ def listing_features(listings: DataFrame, attributes: DataFrame) -> DataFrame:
             .join(attributes_per_listing(attributes), "listing_id", "left"))
 
 
-def price_model(listings: DataFrame, attributes: DataFrame, max_iter: int = 40) -> ModelRun:
+def price_model(listings: DataFrame, attributes: DataFrame, max_iter: int = 100) -> ModelRun:
     """Learn log list price; predict a price for every distinct listing_id.
 
-    Labelled rows have price > 0 and sqft > 0; hold-out ids are never trained
-    on. The metric is the hold-out median of |predicted / price - 1|.
+    A regularised linear model on log price: city and type indicators shift
+    the price level, log area scales it, attributes adjust it. Labelled rows
+    have price > 0 and sqft > 0; hold-out ids are never trained on. The metric
+    is the hold-out median of |predicted / price - 1|.
     """
     feats = listing_features(listings, attributes).withColumn(
         "label", F.when((F.col("price") > 0) & (F.col("sqft") > 0), F.log("price")))
-    estimator = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="log_pred",
-                             maxIter=max_iter, maxDepth=6, maxBins=64, seed=7)
+    estimator = LinearRegression(featuresCol="features", labelCol="label", predictionCol="log_pred",
+                                 maxIter=max_iter, regParam=0.001, elasticNetParam=0.0)
     pipe = _pipeline(["city_key", "type_key", "furnishing"], _LISTING_NUMERIC + _ATTRIBUTE_NUMERIC, estimator)
     train = feats.where(F.col("label").isNotNull() & ~is_holdout("listing_id"))
     model = pipe.fit(train)
@@ -143,7 +145,7 @@ def loan_taken_model(buyers: DataFrame, sales: DataFrame, listings: DataFrame) -
 
 
 def days_on_market_model(listings: DataFrame, attributes: DataFrame, agents: DataFrame,
-                         sales: DataFrame, max_iter: int = 30) -> ModelRun:
+                         sales: DataFrame, max_iter: int = 100) -> ModelRun:
     """Learn days on market from sold listings; predict it for unsold listings.
 
     Features: listing facts, property attributes and the listing agent's
@@ -157,8 +159,8 @@ def days_on_market_model(listings: DataFrame, attributes: DataFrame, agents: Dat
                       .where(F.col("label").isNotNull()), "listing_id")
     numeric = _LISTING_NUMERIC + _ATTRIBUTE_NUMERIC + ["log_price", "rating", "experience_years",
                                                        "avg_closing_days", "deals_closed"]
-    estimator = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="predicted_days",
-                             maxIter=max_iter, maxDepth=5, maxBins=64, seed=11)
+    estimator = LinearRegression(featuresCol="features", labelCol="label", predictionCol="predicted_days",
+                                 maxIter=max_iter, regParam=0.01, elasticNetParam=0.0)
     pipe = _pipeline(["city_key", "type_key", "furnishing"], numeric, estimator)
     model = pipe.fit(sold.where(~is_holdout("listing_id")))
     held = model.transform(sold.where(is_holdout("listing_id"))).select(

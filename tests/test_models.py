@@ -11,7 +11,7 @@ from estatelens.sources import current_table, open_tables
 
 def test_price_model_accuracy_and_coverage(spark, sf_dir):
     t = open_tables(spark, sf_dir)
-    run = models.price_model(t.listings, t.property_attributes, max_iter=20)
+    run = models.price_model(t.listings, t.property_attributes, max_iter=100)
     assert run.metric is not None and run.metric <= 0.30
     preds = run.predictions
     assert preds.count() == t.listings.select("listing_id").distinct().count()
