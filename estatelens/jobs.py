@@ -554,3 +554,14 @@ def days_on_market_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = md.days_on_market_model(t.listings, t.property_attributes, t.agents, t.home_sales)
     _record_metric(spark, run, "days_on_market_model")
     return run.predictions
+
+
+# Further market views
+
+def agent_sell_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return rp.agent_sell_through(t.listings, t.home_sales, t.agents)
+
+
+def city_yearly_median_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.city_yearly_median_price(open_tables(spark, tables_dir).listings)

@@ -365,3 +365,65 @@ FROM l WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.listing_id = l.listing_id)
   AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
 GROUP BY 1, 2
 """
+
+
+def agent_sell_through(listings: DataFrame, sales: DataFrame, agents: DataFrame) -> DataFrame:
+    """Per agent: distinct listings, how many sold, the sell-through share, and the
+    exact median days on market over the sale rows of those listings.
+
+    Counting distinct listing ids (not rows) keeps repeated export rows from
+    inflating an agent's book; a fairer ranking than raw revenue.
+    """
+    book = (listings.where(F.col("agent_id").isNotNull())
+            .select("agent_id", "listing_id").distinct())
+    sold_ids = sales.select("listing_id").distinct().withColumn("_sold", F.lit(True))
+    flagged = book.join(sold_ids, "listing_id", "left")
+    counts = flagged.groupBy("agent_id").agg(
+        F.count(F.lit(1)).alias("listings"), F.count("_sold").alias("sold"))
+    dom = book.join(sales.select("listing_id", "days_on_market"), "listing_id")
+    median = exact_median(dom, ["agent_id"], "days_on_market").select(
+        "agent_id", F.col("median").alias("median_days_on_market"))
+    return (counts.join(agents.select("agent_id", "name"), "agent_id")
+            .join(median, "agent_id", "left")
+            .select("agent_id", "name", "listings", "sold",
+                    (F.col("sold") * 100.0 / F.col("listings")).alias("sell_through"),
+                    "median_days_on_market")
+            .orderBy(F.col("sell_through").desc(), "agent_id"))
+
+
+AGENT_SELL_THROUGH_SQL = CLEAN_TABLES + """
+, book AS (SELECT DISTINCT agent_id, listing_id FROM l WHERE agent_id IS NOT NULL),
+sold AS (SELECT DISTINCT listing_id FROM s),
+c AS (SELECT agent_id, count(*) AS listings, count(sold.listing_id) AS sold
+      FROM book LEFT JOIN sold USING (listing_id) GROUP BY agent_id),
+m AS (SELECT agent_id, median(days_on_market) AS median_days_on_market
+      FROM book JOIN s USING (listing_id) GROUP BY agent_id)
+SELECT agent_id, name, listings, sold, sold * 100.0 / listings AS sell_through, median_days_on_market
+FROM c JOIN a USING (agent_id) LEFT JOIN m USING (agent_id)
+ORDER BY sell_through DESC, agent_id
+"""
+
+
+def city_yearly_median_price(listings: DataFrame) -> DataFrame:
+    """Per city and year listed: listings rows, mean and exact median list price.
+
+    The median is the ordinary one over known prices (mean of the two middle
+    values for an even count), computed without sorting a city in one task.
+    """
+    dated = (listings.where(F.col("date_listed").isNotNull())
+             .select("city", F.year("date_listed").cast("long").alias("year"), "price"))
+    stats = dated.groupBy("city", "year").agg(
+        F.count(F.lit(1)).alias("listings"), F.avg("price").alias("avg_price"))
+    median = exact_median(dated, ["city", "year"], "price").select(
+        "city", "year", F.col("median").alias("median_price"))
+    return (join_null_safe(stats, median, ["city", "year"])
+            .select("city", "year", "listings", "avg_price", "median_price")
+            .orderBy(F.col("city").asc_nulls_first(), "year"))
+
+
+CITY_YEARLY_MEDIAN_PRICE_SQL = CLEAN_TABLES + """
+SELECT city, CAST(year(date_listed) AS BIGINT) AS year, count(*) AS listings, avg(price) AS avg_price,
+       median(price) AS median_price
+FROM l WHERE date_listed IS NOT NULL GROUP BY city, year(date_listed)
+ORDER BY city NULLS FIRST, year
+"""

@@ -29,8 +29,11 @@ CASES = {
     "price_outliers_by_city": (jobs.price_outliers_by_city, reports.PRICE_OUTLIERS_BY_CITY_SQL),
     "agent_city_share": (jobs.agent_city_share, reports.AGENT_CITY_SHARE_SQL),
     "listing_hotspots_grid": (jobs.listing_hotspots_grid, reports.LISTING_HOTSPOTS_GRID_SQL),
+    "agent_sell_through": (jobs.agent_sell_through, reports.AGENT_SELL_THROUGH_SQL),
+    "city_yearly_median_price": (jobs.city_yearly_median_price, reports.CITY_YEARLY_MEDIAN_PRICE_SQL),
 }
-ORDERED = {"agent_scorecard", "monthly_market_trend", "listing_inventory_by_month"}
+ORDERED = {"agent_scorecard", "monthly_market_trend", "listing_inventory_by_month", "agent_sell_through",
+           "city_yearly_median_price"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
