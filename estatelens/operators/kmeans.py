@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from estatelens.operators.lineage import cut_lineage
 from pyspark.sql import types as T
 
 
@@ -50,7 +52,7 @@ def kmeans_by_group(points: DataFrame, group: str, k: int = 5, iterations: int =
     scale = points.groupBy(group).agg(F.cos(F.radians(F.avg("lat"))).alias("_cos"))
     pts = (points.join(scale, group)
            .withColumn("_x", F.col("lon") * F.col("_cos")).withColumn("_y", F.col("lat"))
-           .checkpoint(eager=True))
+           .transform(cut_lineage))
     probs = [(i + 0.5) / k for i in range(k)]
     seed_rows = (pts.groupBy(group)
                  .agg(F.percentile_approx("_x", probs, 1000).alias("qx"),

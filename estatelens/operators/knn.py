@@ -27,6 +27,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelens.operators.lineage import cut_lineage
+
 from estatelens.functions.columns import EARTH_RADIUS_KM, haversine_km
 
 MAX_LEVELS = 8
@@ -61,8 +63,8 @@ def k_nearest(points: DataFrame, group: str, k: int = 5, sites_per_cell: float =
     """
     pts = (points.select("id", group, "lat", "lon").distinct()
            .withColumn("_pk", F.monotonically_increasing_id())
-           .checkpoint(eager=True))
-    sites = _smallest_ids_per_site(pts, group, k + 1).checkpoint(eager=True)
+           .transform(cut_lineage))
+    sites = _smallest_ids_per_site(pts, group, k + 1).transform(cut_lineage)
     stats = sites.groupBy(group).agg(
         F.count(F.lit(1)).alias("_sites"),
         (F.max("lat") - F.min("lat")).alias("_dlat"), (F.max("lon") - F.min("lon")).alias("_dlon"))
@@ -106,7 +108,7 @@ def k_nearest(points: DataFrame, group: str, k: int = 5, sites_per_cell: float =
                   .withColumn("_done", ((F.col("_found") >= k)
                                         & (F.col("_kth") < _outside_bound_km(F.col("lat"), F.col("_cell"))))
                               | (F.col("_cell") >= F.col("_extent")))
-                  .checkpoint(eager=True))
+                  .transform(cut_lineage))
         answers.append(judged.where("_done").select("_pk", "rank", "neighbor_id", "distance_km"))
         # A point whose block spans its group is final even with no candidate.
         spanned = open_pts.where(size >= F.col("_extent")).select("_pk")

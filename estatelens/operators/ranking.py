@@ -24,6 +24,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelens.operators.lineage import cut_lineage
+
 _PART = "_range_part"
 
 
@@ -48,7 +50,7 @@ def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str,
     ranged = (counts
               .repartitionByRange(*[F.col(g).asc_nulls_first() for g in group_cols], vorder)
               .withColumn(_PART, F.spark_partition_id())
-              .checkpoint(eager=True))
+              .transform(cut_lineage))
     slice_w = (Window.partitionBy(_PART, *group_cols).orderBy(vorder)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranged = ranged.withColumn("_cum", F.sum("cnt").over(slice_w))

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelens.operators.lineage import cut_lineage
+
 _PART = "_seq_part"
 
 
@@ -30,7 +32,7 @@ def with_previous(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
     order = list(order)
     ranged = (df.repartitionByRange(*[F.col(g).asc_nulls_first() for g in group_cols], *order)
               .withColumn(_PART, F.spark_partition_id())
-              .checkpoint(eager=True))
+              .transform(cut_lineage))
     slice_w = Window.partitionBy(_PART, *group_cols).orderBy(*order)
     pos = F.row_number().over(slice_w)
     local = ranged.withColumn("_pos", pos)

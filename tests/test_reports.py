@@ -94,3 +94,9 @@ def test_inventory_sale_before_listing_never_counts(spark):
     assert len(got) == 102
     assert got[dt.date(2019, 2, 1)] == 0 and got[dt.date(2019, 3, 1)] == 1
     assert got[dt.date(2019, 4, 1)] == 1 and got[dt.date(2019, 5, 1)] == 0
+
+
+def test_checkpoint_folder_is_set_only_when_missing(spark):
+    from estatelens.operators.lineage import ensure_checkpoint_dir
+    before = spark.sparkContext.getCheckpointDir()
+    assert ensure_checkpoint_dir(spark) == before
