@@ -483,16 +483,14 @@ def approx_days_on_market_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 # Table maintenance and the price index
 
 def merge_sales_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the home_sales export into the keyed sales table as one increment."""
+    """Merge the home_sales export into the keyed sales table as one increment.
+
+    The table lives at ``<output root>/tables/sales_by_key``; rerunning applies
+    the same increment again and leaves the same table.
+    """
     root = output_root(spark) + "/tables"
     increment = open_tables(spark, tables_dir).home_sales
-    current = current_table(spark, "sales_by_key") if spark.catalog.tableExists("sales_by_key") else None
-    quarantined = (current_table(spark, "sales_quarantine")
-                   if spark.catalog.tableExists("sales_quarantine") else None)
-    merged, undated = mt.merge_sales(current, increment)
-    replace_table(mt.merge_quarantine(quarantined, undated), "sales_quarantine", root)
-    replace_table(merged, "sales_by_key", root)
-    return current_table(spark, "sales_by_key")
+    return mt.merge_sales_into(spark, increment, f"{root}/sales_by_key", f"{root}/sales_quarantine")
 
 
 def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,12 @@ many records is reduced before the shuffle rather than sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.operators.lineage import cut_lineage
+
 from estatelens.plans.sqlbase import CLEAN_TABLES
 from estatelens.schemas import HOME_SALES, LISTINGS
 
@@ -44,6 +47,52 @@ def merge_quarantine(current: DataFrame | None, undated: DataFrame) -> DataFrame
     return rows.distinct()
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+    (df.write.mode("overwrite").partitionBy(partition)
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
+def merge_sales_into(spark: SparkSession, increment: DataFrame, table_path: str,
+                     quarantine_path: str) -> DataFrame:
+    """Merge one increment into the keyed sales table stored at ``table_path``.
+
+    The table is partitioned by month of sale and only the months the
+    increment touches are rewritten (dynamic partition overwrite): their
+    current rows and the increment are reduced to one winner per key, cut from
+    the table's lineage by a checkpoint, then written over those months. The
+    undated rows go to the quarantine, partitioned by month recorded, the same
+    way. Re-applying an increment rewrites the same months with the same rows.
+    Returns the whole table.
+    """
+    month = F.trunc("date_sold", "month").alias("sale_month")
+    dated = increment.where(F.col("date_sold").isNotNull()).select(*MERGED_SALE_COLUMNS)
+    months = dated.select(month).distinct()
+    rows = dated
+    if _path_exists(spark, table_path):
+        current = spark.read.parquet(table_path).join(months, "sale_month", "left_semi")
+        rows = rows.unionByName(current.select(*MERGED_SALE_COLUMNS))
+    merged = latest_sale_per_key(rows).withColumn("sale_month", month).transform(cut_lineage)
+    _overwrite_partitions(merged, table_path, "sale_month")
+
+    recorded = F.trunc(F.col("recorded_at").cast("date"), "month").alias("recorded_month")
+    undated = (increment.where(F.col("date_sold").isNull()).select(*HOME_SALES.fieldNames())
+               .withColumn("recorded_month", recorded))
+    if _path_exists(spark, quarantine_path):
+        touched = undated.select("recorded_month").distinct()
+        held = spark.read.parquet(quarantine_path).join(touched, "recorded_month", "left_semi")
+        undated = undated.unionByName(held.select(*undated.columns))
+    _overwrite_partitions(undated.distinct().transform(cut_lineage), quarantine_path, "recorded_month")
+    return spark.read.parquet(table_path).select(*MERGED_SALE_COLUMNS)
+
+
 MERGE_SALES_INCREMENT_SQL = CLEAN_TABLES + """
 , r AS (SELECT *, row_number() OVER (PARTITION BY listing_id, date_sold
                                       ORDER BY recorded_at DESC, sale_price DESC NULLS LAST,

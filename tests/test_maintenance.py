@@ -94,3 +94,23 @@ def test_merge_job_is_rerunnable(spark, sf_dir):
     upserted = jobs.upsert_listings(spark, sf_dir)
     assert upserted.count() == upserted.select("listing_id").distinct().count()
     assert F is not None
+
+
+def test_partition_scoped_merge_keeps_untouched_months(spark, scratch_dir):
+    import os
+    t = dt.datetime
+    first = spark.createDataFrame([("L1", 100.0, dt.date(2020, 1, 5), 1.0, t(2020, 1, 6)),
+                                   ("L2", 200.0, dt.date(2020, 2, 5), 1.0, t(2020, 2, 6)),
+                                   ("L3", 50.0, None, 1.0, t(2020, 2, 7))], HOME_SALES)
+    second = spark.createDataFrame([("L2", 210.0, dt.date(2020, 2, 5), 2.0, t(2020, 3, 1)),
+                                    ("L4", 300.0, dt.date(2020, 2, 9), 1.0, t(2020, 3, 2))], HOME_SALES)
+    table, quarantine = os.path.join(scratch_dir, "keyed"), os.path.join(scratch_dir, "quarantine")
+    mt.merge_sales_into(spark, first, table, quarantine)
+    mt.merge_sales_into(spark, second, table, quarantine)
+    again = mt.merge_sales_into(spark, second, table, quarantine)
+    got = sorted((r.listing_id, r.sale_price) for r in again.collect())
+    assert got == [("L1", 100.0), ("L2", 210.0), ("L4", 300.0)]
+    mt.merge_sales_into(spark, first, table, quarantine)
+    assert spark.read.parquet(quarantine).count() == 1
+    whole, _ = mt.merge_sales(None, first.unionByName(second))
+    assert _rows(spark.read.parquet(table).select(*whole.columns)) == _rows(whole)
