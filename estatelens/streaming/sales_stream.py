@@ -136,3 +136,37 @@ def append_rows(rows: DataFrame, paths: StreamPaths, available_now: bool = True)
               .option("checkpointLocation", paths.checkpoint).option("path", paths.output))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def run_sales_streams(spark: SparkSession, source_dir: str, root: str, listings: DataFrame,
+                      agents: DataFrame, delay: str = DEFAULT_DELAY, files_per_trigger: int = 100,
+                      available_now: bool = True) -> list[StreamingQuery]:
+    """Start every sales stream over the landing folder ``source_dir``.
+
+    Ingest appends to ``<root>/home_sales_stream``; the totals are kept in the
+    catalog tables stream_monthly_sales, stream_late_sales,
+    stream_agent_revenue and stream_daily_city_sales, late rows in
+    ``<root>/late_sales``. Progress lives under ``<root>/_checkpoints``, one
+    folder per query, so restarting with the same ``root`` resumes each.
+    ``available_now`` processes what has landed and stops; otherwise the
+    queries keep running on a one-minute trigger.
+    """
+    ck = f"{root.rstrip('/')}/_checkpoints"
+    tables = f"{root.rstrip('/')}/tables"
+
+    def distinct() -> DataFrame:
+        return distinct_sales(arriving_sales(spark, source_dir, files_per_trigger), delay)
+
+    raw = arriving_sales(spark, source_dir, files_per_trigger)
+    return [
+        ingest_sales(raw, StreamPaths(f"{ck}/ingest", f"{root}/home_sales_stream"), delay, available_now),
+        maintain_table(monthly_sales_totals(distinct()), "stream_monthly_sales", tables, f"{ck}/monthly",
+                       available_now),
+        maintain_table(late_sales_totals(distinct()), "stream_late_sales", tables, f"{ck}/late", available_now),
+        append_rows(late_sales_rows(distinct()), StreamPaths(f"{ck}/late_rows", f"{root}/late_sales"),
+                    available_now),
+        maintain_table(agent_revenue_totals(distinct(), listings, agents), "stream_agent_revenue", tables,
+                       f"{ck}/agents", available_now),
+        maintain_table(daily_city_totals(distinct(), listings), "stream_daily_city_sales", tables,
+                       f"{ck}/daily_city", available_now),
+    ]

@@ -55,3 +55,21 @@ def test_ingest_and_totals_survive_restart(spark, scratch_dir):
     late = {r.month: (r.on_time_sales, r.late_sales) for r in current_table(spark, "t_late").collect()}
     assert late == {dt.date(2020, 1, 1): (2, 1), dt.date(2020, 3, 1): (1, 0)}
     assert [r.listing_id for r in spark.read.parquet(late_paths.output).collect()] == ["L4"]
+
+
+def test_run_sales_streams_starts_everything(spark, scratch_dir):
+    from estatelens.schemas import AGENTS, LISTINGS
+    source = os.path.join(scratch_dir, "landing")
+    first, second = _rows()
+    spark.createDataFrame(first + second, HOME_SALES).coalesce(1).write.parquet(source)
+    listings = spark.createDataFrame(
+        [(f"L{i}", "C", "House", 1.0, 1.0, "A1", dt.date(2019, 1, 1), None, None) for i in range(1, 6)], LISTINGS)
+    agents = spark.createDataFrame([("A1", "Ann", None, None, 2.0, 1, 4.0, 1, 3)], AGENTS)
+    root = os.path.join(scratch_dir, "streams")
+    for q in st.run_sales_streams(spark, source, root, listings, agents):
+        q.awaitTermination()
+    assert spark.read.parquet(os.path.join(root, "home_sales_stream")).count() == 5
+    agent = current_table(spark, "stream_agent_revenue").collect()[0]
+    assert (agent.sales, agent.revenue) == (5, 300.0)
+    daily = current_table(spark, "stream_daily_city_sales").collect()
+    assert sum(r.sales for r in daily) == 4
