@@ -18,17 +18,15 @@ from pyspark.sql import functions as F
 
 
 def top_k_with_ties(df: DataFrame, group_cols: Sequence[str], value_col: str, k: int,
-                    identity_cols: Sequence[str], salts: int = 64,
                     rank_col: str = "rank") -> DataFrame:
     """Rows whose rank by ``value_col`` descending within their group is <= k.
 
     rank = 1 + number of rows of the group with a strictly larger value; rows
-    with a null value are not ranked. ``identity_cols`` spread a group's rows
-    over ``salts`` sub-groups.
+    with a null value are not ranked.
     """
     group_cols = list(group_cols)
     ranked = df.where(F.col(value_col).isNotNull())
-    salt = F.pmod(F.xxhash64(*identity_cols), F.lit(salts))
+    salt = F.spark_partition_id()
     local = Window.partitionBy(*group_cols, "_salt").orderBy(F.col(value_col).desc())
     candidates = (ranked.withColumn("_salt", salt)
                   .withColumn("_local", F.rank().over(local))

@@ -198,7 +198,7 @@ def top_agents_by_city(listings: DataFrame, sales: DataFrame, agents: DataFrame,
                        sales.select("listing_id", "sale_price"))
     revenue = pairs.groupBy("city", "agent_id").agg(F.sum("sale_price").alias("revenue"))
     named = revenue.join(agents.select("agent_id", "name"), "agent_id")
-    top = top_k_with_ties(named, ["city"], "revenue", k, identity_cols=["agent_id"])
+    top = top_k_with_ties(named, ["city"], "revenue", k)
     return top.select("city", "agent_id", "name", "revenue", "rank")
 
 

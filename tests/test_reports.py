@@ -72,7 +72,7 @@ def test_top_k_keeps_ties(spark):
     rows = [("c", "a1", 10.0), ("c", "a2", 9.0), ("c", "a3", 9.0), ("c", "a4", 8.0), ("c", "a5", 7.0),
             ("d", "b1", None), ("d", "b2", 1.0)]
     df = spark.createDataFrame(rows, "city string, agent string, revenue double")
-    got = sorted((r.city, r.agent, r.rank) for r in top_k_with_ties(df, ["city"], "revenue", 3, ["agent"], 4).collect())
+    got = sorted((r.city, r.agent, r.rank) for r in top_k_with_ties(df.repartition(3), ["city"], "revenue", 3).collect())
     assert got == [("c", "a1", 1), ("c", "a2", 2), ("c", "a3", 2), ("d", "b2", 1)]
 
 
