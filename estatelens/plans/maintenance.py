@@ -55,8 +55,10 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").partitionBy(partition)
+def _overwrite_partitions(df: DataFrame, path: str, partition: str, order: str) -> None:
+    # Range-partitioning on (partition, order) gives each task a contiguous run
+    # of months, so the write makes about tasks + months files, not tasks x months.
+    (df.repartitionByRange(partition, order).write.mode("overwrite").partitionBy(partition)
      .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
@@ -80,7 +82,7 @@ def merge_sales_into(spark: SparkSession, increment: DataFrame, table_path: str,
         current = spark.read.parquet(table_path).join(months, "sale_month", "left_semi")
         rows = rows.unionByName(current.select(*MERGED_SALE_COLUMNS))
     merged = latest_sale_per_key(rows).withColumn("sale_month", month).transform(cut_lineage)
-    _overwrite_partitions(merged, table_path, "sale_month")
+    _overwrite_partitions(merged, table_path, "sale_month", "listing_id")
 
     recorded = F.trunc(F.col("recorded_at").cast("date"), "month").alias("recorded_month")
     undated = (increment.where(F.col("date_sold").isNull()).select(*HOME_SALES.fieldNames())
@@ -89,7 +91,8 @@ def merge_sales_into(spark: SparkSession, increment: DataFrame, table_path: str,
         touched = undated.select("recorded_month").distinct()
         held = spark.read.parquet(quarantine_path).join(touched, "recorded_month", "left_semi")
         undated = undated.unionByName(held.select(*undated.columns))
-    _overwrite_partitions(undated.distinct().transform(cut_lineage), quarantine_path, "recorded_month")
+    _overwrite_partitions(undated.distinct().transform(cut_lineage), quarantine_path, "recorded_month",
+                          "listing_id")
     return spark.read.parquet(table_path).select(*MERGED_SALE_COLUMNS)
 
 
