@@ -13,8 +13,10 @@ Work is bounded without emitting all pairs of a group:
 * points at identical coordinates form one site, represented by its
   ``k + 1`` smallest ids (taken per input partition first, so even a site
   holding a third of all rows is never ranked in one task);
-* the first cell size per group targets a few sites per cell, so a block
-  holds a few dozen sites and most points settle at the first level;
+* the first cell size per group is small (half a site per cell on average),
+  so a point in a dense spot settles with a small block, and a point in a
+  sparse area moves up a level: the work per point follows the local density
+  rather than the group's average;
 * a point whose block already spans its whole group is final at once (a
   group with fewer than k + 1 points settles with what it has);
 * each level runs only on the points still open, checkpointed in between.
@@ -56,7 +58,7 @@ def _outside_bound_km(lat: Column, cell_deg: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.greatest(F.cos(reach), F.lit(0.0)) * F.sin(c / 2))
 
 
-def k_nearest(points: DataFrame, group: str, k: int = 5, sites_per_cell: float = 1.5) -> DataFrame:
+def k_nearest(points: DataFrame, group: str, k: int = 5, sites_per_cell: float = 0.5) -> DataFrame:
     """For each point (``id``, ``group``, ``lat``, ``lon``), its k nearest other
     points of the same group with a different id, by great-circle distance then
     neighbour id. Output: group, id, lat, lon, rank, neighbor_id, distance_km.
