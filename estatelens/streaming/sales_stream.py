@@ -12,8 +12,11 @@ Records arrive as files in recorded_at order. Every job here:
   committed micro-batch and neither loses nor doubles a row.
 
 Ingest appends through the file sink, whose commit log makes each batch land
-exactly once. Totals are stateful aggregations in complete mode; each batch
-replaces the totals table atomically, so replaying a batch is harmless. Late
+exactly once. Totals are stateful aggregations. Small ones (per month) run in
+complete mode and each batch swaps the whole table atomically; large ones (per
+agent, per day and city) run in update mode and each batch rewrites only the
+keys and partitions it changed. Values are absolute either way, so replaying
+a batch is harmless. Late
 sales (recorded long after the sale) are never dropped: lateness is measured
 against date_sold, while the watermark follows arrival time.
 """
@@ -22,11 +25,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from estatelens.functions import month_start
+from estatelens.operators.lineage import cut_lineage
 from estatelens.schemas import HOME_SALES
 from estatelens.sources import conform, replace_table
 
@@ -130,6 +135,65 @@ def maintain_table(totals: DataFrame, table: str, root: str, checkpoint: str,
     return writer.start()
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(right[k])
+        cond = term if cond is None else cond & term
+    return left.join(right, cond, "left_anti")
+
+
+def upsert_totals(totals: DataFrame, keys: list[str], partition: Column, path: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Keep the Parquet table at ``path`` equal to the running ``totals``, per key.
+
+    Update mode hands each micro-batch only the keys whose totals changed,
+    with their new absolute values. The batch replaces those keys in the
+    partitions (of ``partition``) it touches and leaves the rest of the table
+    alone, so a batch costs what it changed, not the size of the table. The
+    values are absolute, so a replayed batch writes the same rows again.
+    """
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.withColumn("_part", partition)
+        rows = fresh
+        if _path_exists(spark, path):
+            touched = fresh.select("_part").distinct()
+            held = spark.read.parquet(path).join(touched, "_part", "left_semi")
+            rows = _null_safe_anti(held, fresh, keys).unionByName(fresh)
+        (rows.transform(cut_lineage).repartitionByRange("_part", *keys)
+         .write.mode("overwrite").partitionBy("_part")
+         .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+    writer = (totals.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The table kept by ``upsert_totals``, without its partition column."""
+    return spark.read.parquet(path).drop("_part")
+
+
+def agent_partition() -> Column:
+    """Spread per-agent totals over 64 partitions by a hash of the agent."""
+    return F.pmod(F.xxhash64("agent_id"), F.lit(64)).cast("int")
+
+
+def month_partition(date_col: str = "date_sold") -> Column:
+    return month_start(date_col)
+
+
 def append_rows(rows: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Append stream rows exactly once to the Parquet folder ``paths.output``."""
     writer = (rows.writeStream.format("parquet").outputMode("append")
@@ -143,10 +207,11 @@ def run_sales_streams(spark: SparkSession, source_dir: str, root: str, listings:
                       available_now: bool = True) -> list[StreamingQuery]:
     """Start every sales stream over the landing folder ``source_dir``.
 
-    Ingest appends to ``<root>/home_sales_stream``; the totals are kept in the
-    catalog tables stream_monthly_sales, stream_late_sales,
-    stream_agent_revenue and stream_daily_city_sales, late rows in
-    ``<root>/late_sales``. Progress lives under ``<root>/_checkpoints``, one
+    Ingest appends to ``<root>/home_sales_stream``; monthly totals are kept in
+    the catalog tables stream_monthly_sales and stream_late_sales, per-agent
+    and per-day-and-city totals in ``<root>/stream_agent_revenue`` and
+    ``<root>/stream_daily_city_sales`` (read them with ``read_totals``), late
+    rows in ``<root>/late_sales``. Progress lives under ``<root>/_checkpoints``, one
     folder per query, so restarting with the same ``root`` resumes each.
     ``available_now`` processes what has landed and stops; otherwise the
     queries keep running on a one-minute trigger.
@@ -165,8 +230,8 @@ def run_sales_streams(spark: SparkSession, source_dir: str, root: str, listings:
         maintain_table(late_sales_totals(distinct()), "stream_late_sales", tables, f"{ck}/late", available_now),
         append_rows(late_sales_rows(distinct()), StreamPaths(f"{ck}/late_rows", f"{root}/late_sales"),
                     available_now),
-        maintain_table(agent_revenue_totals(distinct(), listings, agents), "stream_agent_revenue", tables,
-                       f"{ck}/agents", available_now),
-        maintain_table(daily_city_totals(distinct(), listings), "stream_daily_city_sales", tables,
-                       f"{ck}/daily_city", available_now),
+        upsert_totals(agent_revenue_totals(distinct(), listings, agents), ["agent_id"], agent_partition(),
+                      f"{root}/stream_agent_revenue", f"{ck}/agents", available_now),
+        upsert_totals(daily_city_totals(distinct(), listings), ["date_sold", "city"], month_partition(),
+                      f"{root}/stream_daily_city_sales", f"{ck}/daily_city", available_now),
     ]
