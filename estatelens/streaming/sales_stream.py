@@ -12,11 +12,12 @@ Records arrive as files in recorded_at order. Every job here:
   committed micro-batch and neither loses nor doubles a row.
 
 Ingest appends through the file sink, whose commit log makes each batch land
-exactly once. Totals are stateful aggregations. Small ones (per month) run in
-complete mode and each batch swaps the whole table atomically; large ones (per
-agent, per day and city) run in update mode and each batch rewrites only the
-keys and partitions it changed. Values are absolute either way, so replaying
-a batch is harmless. Late
+exactly once. Totals are stateful aggregations. Totals that nearly every batch
+touches throughout (per month, per agent) run in complete mode and each batch
+swaps the whole table atomically. Totals keyed by day (per day and city) run
+in update mode: a batch changes recent days only, so it rewrites just the
+keys it changed in the months they fall in. Values are absolute either way,
+so replaying a batch is harmless. Late
 sales (recorded long after the sale) are never dropped: lateness is measured
 against date_sold, while the watermark follows arrival time.
 """
@@ -162,6 +163,8 @@ def upsert_totals(totals: DataFrame, keys: list[str], partition: Column, path: s
     values are absolute, so a replayed batch writes the same rows again.
     """
     def write(batch: DataFrame, _batch_id: int) -> None:
+        if batch.isEmpty():  # a batch that only moved the watermark changes no total
+            return
         spark = batch.sparkSession
         fresh = batch.withColumn("_part", partition)
         rows = fresh
@@ -185,11 +188,6 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("_part")
 
 
-def agent_partition() -> Column:
-    """Spread per-agent totals over 64 partitions by a hash of the agent."""
-    return F.pmod(F.xxhash64("agent_id"), F.lit(64)).cast("int")
-
-
 def month_partition(date_col: str = "date_sold") -> Column:
     return month_start(date_col)
 
@@ -207,9 +205,9 @@ def run_sales_streams(spark: SparkSession, source_dir: str, root: str, listings:
                       available_now: bool = True) -> list[StreamingQuery]:
     """Start every sales stream over the landing folder ``source_dir``.
 
-    Ingest appends to ``<root>/home_sales_stream``; monthly totals are kept in
-    the catalog tables stream_monthly_sales and stream_late_sales, per-agent
-    and per-day-and-city totals in ``<root>/stream_agent_revenue`` and
+    Ingest appends to ``<root>/home_sales_stream``; monthly and per-agent
+    totals are kept in the catalog tables stream_monthly_sales,
+    stream_late_sales and stream_agent_revenue, per-day-and-city totals in
     ``<root>/stream_daily_city_sales`` (read them with ``read_totals``), late
     rows in ``<root>/late_sales``. Progress lives under ``<root>/_checkpoints``, one
     folder per query, so restarting with the same ``root`` resumes each.
@@ -230,8 +228,8 @@ def run_sales_streams(spark: SparkSession, source_dir: str, root: str, listings:
         maintain_table(late_sales_totals(distinct()), "stream_late_sales", tables, f"{ck}/late", available_now),
         append_rows(late_sales_rows(distinct()), StreamPaths(f"{ck}/late_rows", f"{root}/late_sales"),
                     available_now),
-        upsert_totals(agent_revenue_totals(distinct(), listings, agents), ["agent_id"], agent_partition(),
-                      f"{root}/stream_agent_revenue", f"{ck}/agents", available_now),
+        maintain_table(agent_revenue_totals(distinct(), listings, agents), "stream_agent_revenue", tables,
+                       f"{ck}/agents", available_now),
         upsert_totals(daily_city_totals(distinct(), listings), ["date_sold", "city"], month_partition(),
                       f"{root}/stream_daily_city_sales", f"{ck}/daily_city", available_now),
     ]
