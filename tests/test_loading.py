@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 import os
 
 import pytest
@@ -83,7 +82,7 @@ def test_json_round_trip_with_nan_and_unicode(spark, scratch_dir):
     ]
     with open(path, "w", encoding="utf-8") as fh:
         for r in records:
-            fh.write(json.dumps(r).replace("NaN", "NaN") + "\n")
+            fh.write(json.dumps(r) + "\n")  # json.dumps writes NaN, which Spark's reader accepts
     df = read_json(spark, path, "listings")
     rows = df.orderBy(F.col("price").asc_nulls_last()).collect()
     assert rows[0].city == " São Veridiano" and rows[0].sqft is None
@@ -200,4 +199,3 @@ def test_audit_counts_on_small_tables(spark):
 
 def test_tables_listed_once():
     assert list(TABLES) == ["listings", "property_attributes", "agents", "home_sales", "buyers"]
-    assert not math.isnan(0.0)

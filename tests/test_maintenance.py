@@ -93,7 +93,7 @@ def test_merge_job_is_rerunnable(spark, sf_dir):
     assert a == b
     upserted = jobs.upsert_listings(spark, sf_dir)
     assert upserted.count() == upserted.select("listing_id").distinct().count()
-    assert F is not None
+    assert upserted.where(F.col("listing_id").isNull()).count() == 0
 
 
 def test_partition_scoped_merge_keeps_untouched_months(spark, scratch_dir):
