@@ -494,12 +494,14 @@ def merge_sales_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold the listings export into the one-row-per-listing table."""
+    """Fold the listings export into the one-row-per-listing table.
+
+    The table lives at ``<output root>/tables/listings_current``, bucketed by
+    listing_id; rerunning applies the same export again and leaves it unchanged.
+    """
     root = output_root(spark) + "/tables"
     export = open_tables(spark, tables_dir).listings
-    current = current_table(spark, "listings_current") if spark.catalog.tableExists("listings_current") else None
-    replace_table(mt.upsert_listings(current, export), "listings_current", root)
-    return current_table(spark, "listings_current")
+    return mt.upsert_listings_into(spark, export, f"{root}/listings_current")
 
 
 def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,3 +132,26 @@ def upsert_listings(current: DataFrame | None, export: DataFrame) -> DataFrame:
     """Merge one listings export into the current-listings rows."""
     rows = export if current is None else current.unionByName(export.select(*current.columns))
     return current_listing_versions(rows)
+
+
+LISTING_BUCKETS = 256  # hash buckets of listing_id in the current-listings table
+
+
+def upsert_listings_into(spark: SparkSession, export: DataFrame, table_path: str,
+                         buckets: int = LISTING_BUCKETS) -> DataFrame:
+    """Fold one listings export into the current-listings table at ``table_path``.
+
+    The table is partitioned by a hash bucket of listing_id; only the buckets
+    holding ids of this export are read, merged with it and rewritten, so a
+    partial export costs what it touches. A full snapshot touches every
+    bucket. Re-applying an export leaves the same table. Returns the table.
+    """
+    bucket = F.pmod(F.xxhash64("listing_id"), F.lit(buckets)).cast("int").alias("listing_bucket")
+    rows = export.select(*LISTINGS.fieldNames())
+    if _path_exists(spark, table_path):
+        touched = rows.select(bucket).distinct()
+        held = spark.read.parquet(table_path).join(touched, "listing_bucket", "left_semi")
+        rows = rows.unionByName(held.select(*LISTINGS.fieldNames()))
+    current = current_listing_versions(rows).withColumn("listing_bucket", bucket).transform(cut_lineage)
+    _overwrite_partitions(current, table_path, "listing_bucket", "listing_id")
+    return spark.read.parquet(table_path).select(*LISTINGS.fieldNames())

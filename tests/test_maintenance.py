@@ -114,3 +114,14 @@ def test_partition_scoped_merge_keeps_untouched_months(spark, scratch_dir):
     assert spark.read.parquet(quarantine).count() == 1
     whole, _ = mt.merge_sales(None, first.unionByName(second))
     assert _rows(spark.read.parquet(table).select(*whole.columns)) == _rows(whole)
+
+
+def test_bucketed_upsert_matches_whole_upsert(spark, odd_dir, scratch_dir):
+    import os
+    lst = open_tables(spark, odd_dir).listings
+    path = os.path.join(scratch_dir, "current")
+    first, second = lst.randomSplit([0.5, 0.5], seed=3)
+    mt.upsert_listings_into(spark, first, path, buckets=8)
+    mt.upsert_listings_into(spark, second, path, buckets=8)
+    again = mt.upsert_listings_into(spark, second, path, buckets=8)
+    assert _rows(again) == _rows(mt.upsert_listings(None, lst))
