@@ -169,3 +169,14 @@ def test_invariants_on_real_tables(spark, sf_dir):
     assert sum(r.percentage for r in explorer.search_type_distribution(matches).collect()) == pytest.approx(100.0)
     sold = t.listings.join(t.home_sales.select("listing_id").distinct(), "listing_id", "left_semi").count()
     assert sales.unsold_listings(t.listings, t.home_sales).count() + sold == n
+
+
+def test_city_variants_case_spaces_and_dotless_i(mk):
+    from estatelens.plans import quality
+    rows = [listing("L1", city="Çamlıkent"), listing("L2", city="ÇAMLIKENT"), listing("L3", city="çamlikent "),
+            listing("L4", city="Belmora"), listing("L5", city=" belmora"), listing("L6", city="Belmora"),
+            listing("L7", city=None), listing("L8", city="Halvik")]
+    got = {r.city: (r.normalized_city, r.listings) for r in quality.city_name_variants(mk(rows, LISTINGS)).collect()}
+    # 'ÇAMLIKENT' lower-cases to 'çamlikent' (dotted i), so it pairs with 'çamlikent ', not 'Çamlıkent'.
+    assert got == {"ÇAMLIKENT": ("çamlikent", 1), "çamlikent ": ("çamlikent", 1),
+                   "Belmora": ("belmora", 2), " belmora": ("belmora", 1)}
