@@ -106,3 +106,22 @@ def test_adding_a_filter_never_adds_rows(spark, sf_dir):
     one = explorer.search_listings(*args, property_type="House").count()
     two = explorer.search_listings(*args, property_type="House", cities=["Belmora"]).count()
     assert base >= one >= two > 0
+
+
+def test_refresh_panels_agree_with_standalone_queries(spark, sf_dir):
+    import os
+    matches = jobs.explorer_refresh(spark, sf_dir)
+    folder = os.path.dirname(os.path.dirname(matches.inputFiles()[0].replace("file://", "")))
+    panels = {
+        "points": jobs.active_listing_points,
+        "avg_price_by_city": jobs.search_avg_price_by_city,
+        "type_distribution": jobs.search_type_distribution,
+        "monthly_sales": jobs.search_monthly_sales,
+        "facets": jobs.facet_values,
+        "bounds": jobs.price_bounds,
+    }
+    for name, job in panels.items():
+        written = spark.read.parquet(os.path.join(folder, name)).collect()
+        assert_same_rows(written, job(spark, sf_dir).collect())
+    exported = spark.read.option("header", True).csv(os.path.join(folder, "matches_csv"))
+    assert exported.count() == matches.count()
