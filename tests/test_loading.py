@@ -199,3 +199,21 @@ def test_audit_counts_on_small_tables(spark):
 
 def test_tables_listed_once():
     assert list(TABLES) == ["listings", "property_attributes", "agents", "home_sales", "buyers"]
+
+
+def test_reload_all_survives_a_failed_run(spark, odd_dir, scratch_dir):
+    from estatelens.plans.loading import RawExport, reload_all_tables
+
+    def sources(broken: bool):
+        out = {t: RawExport(os.path.join(odd_dir, f"{t}.parquet"), "parquet") for t in TABLES}
+        if broken:
+            out["buyers"] = RawExport(os.path.join(scratch_dir, "missing.parquet"), "parquet")
+        return out
+
+    root = os.path.join(scratch_dir, "warehouse")
+    with pytest.raises(Exception):
+        reload_all_tables(spark, sources(broken=True), root, database=None).collect()
+    first = {r.table_name: r.rows_written for r in reload_all_tables(spark, sources(False), root).collect()}
+    second = {r.table_name: r.rows_written for r in reload_all_tables(spark, sources(False), root).collect()}
+    expected = {t: spark.read.parquet(os.path.join(odd_dir, f"{t}.parquet")).count() for t in TABLES}
+    assert first == second == expected
