@@ -23,6 +23,8 @@ def _rows():
         ("L4", 70.0, dt.date(2020, 1, 2), 9.0, ts(2020, 4, 1)),
         ("L4", 70.0, dt.date(2020, 1, 2), 9.0, ts(2020, 4, 1)),
         ("L5", 80.0, dt.date(2020, 3, 30), 1.0, ts(2020, 4, 2)),
+        # a repeat of a first-wave record that arrives again with the second wave
+        ("L3", 50.0, None, 2.0, ts(2020, 1, 22)),
     ]
 
 
