@@ -30,6 +30,13 @@ def _checked(name: str) -> str:
     return name
 
 
+def _qualified(spark: SparkSession, name: str) -> str:
+    """``database.name`` for an unqualified name, so a temporary view of the
+    same name (as ``run_sql`` registers) never shadows the catalog table."""
+    _checked(name)
+    return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+
+
 def _quote_path(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -43,13 +50,13 @@ def new_version_path(root: str, table: str) -> str:
 def create_table(spark: SparkSession, name: str, table: str, location: str) -> None:
     """Create an empty typed table ``name`` at ``location`` unless it exists."""
     ddl = schema_of(table).toDDL()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_checked(name)} ({ddl}) USING parquet "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_qualified(spark, name)} ({ddl}) USING parquet "
               f"LOCATION '{_quote_path(location)}'")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop the catalog entry if present. The files of an external table stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {_checked(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {_qualified(spark, name)}")
 
 
 def replace_table(df: DataFrame, name: str, root: str) -> str:
@@ -61,7 +68,7 @@ def replace_table(df: DataFrame, name: str, root: str) -> str:
     with the same table. Returns the new location.
     """
     spark = df.sparkSession
-    _checked(name)
+    name = _qualified(spark, name)
     location = new_version_path(root, name.split(".")[-1])
     df.write.mode("errorifexists").format("parquet").save(location)
     quoted = _quote_path(location)
@@ -84,13 +91,14 @@ def current_table(spark: SparkSession, name: str) -> DataFrame:
     A table swapped by another session (a streaming job's micro-batches run
     in a cloned session) may still be cached here; refresh before reading.
     """
-    spark.catalog.refreshTable(_checked(name))
+    name = _qualified(spark, name)
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Columns of a table: table_name, column_name, data_type, position (1-based)."""
-    schema = spark.table(_checked(name)).schema
+    schema = spark.table(_qualified(spark, name)).schema
     return describe_schema(spark, name.split(".")[-1], schema)
 
 
