@@ -6,12 +6,13 @@ one operator to a whole table and returns its result.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import licenses, mixing, sharding, url_filter
+from estatelens.llm import bpe, licenses, lm_score, mixing, quality, sharding, toxicity, url_filter
 
 #: The rules that ``judge_urls`` applies: host, path and verdict.
 URL_RULES = (
@@ -26,6 +27,47 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def ranks_file(folder: str | None = None) -> str:
+    """The token ranks for many languages, in ``folder`` or else in ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document and decode it again; digests of both tell if anything changed."""
+    codec = bpe.TextCodec(spark, ranks_file())
+    encoded = (_table(spark, tables_dir, "documents")
+               .select("doc_id", codec.encode_and_decode(F.col("text")).alias("both")).select("doc_id", "both.*"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def score_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document reads like those that were labelled as good."""
+    docs = _table(spark, tables_dir, "documents")
+    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+    return lm_score.score_documents(docs.select("doc_id", "text"), docs.join(good, "doc_id", "left_semi"), docs).drop("text")
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are fit to train on, by the quality rules."""
+    docs = _table(spark, tables_dir, "documents")
+    return quality.judge_quality(docs, quality.learn_references(docs)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic. A third of the documents, by a checksum of
+    their id, gives no labels to the classifier and can tell how well it does."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    third = F.crc32(F.col("doc_id").cast("string")) % 3
+    labels = _table(spark, tables_dir, "labels").where(third != 1).select("doc_id", "toxic")
+    model = toxicity.fit(docs, docs.join(labels, "doc_id"))
+    return (docs.select("doc_id", (third == 1).alias("held_out"), model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")))
+
+
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages may be used, by their URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

@@ -97,7 +97,8 @@ def mix_sources(docs: DataFrame, *, block_words: int = BLOCK_WORDS) -> tuple[Dat
              .select("source_no", "slot", (F.col("slot") % F.col("blocks")).alias("index"),
                      F.expr("slot div blocks").alias("used"),
                      F.pmod(F.xxhash64("source_no", "slot", F.lit(_SEED)), "shards").alias("shard")))
-    mix = (slots.join(blocks, ["source_no", "index"])
+    # Spark takes the slots for as few rows as the sources they come from, and would broadcast them.
+    mix = (slots.hint("merge").join(blocks, ["source_no", "index"]).hint("merge")
            .join(pieces.drop("_opens"), ["source_no", "block"])
            .select("shard", "source_no", "slot", "used", "row_id", "first_word", "end_word"))
     return documents, mix
