@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import bpe, licenses, lm_score, mixing, quality, sharding, toxicity, url_filter
+from estatelens.llm import bpe, jaccard, licenses, lm_score, mixing, quality, sharding, toxicity, url_filter
 
 #: The rules that ``judge_urls`` applies: host, path and verdict.
 URL_RULES = (
@@ -68,6 +68,11 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")))
 
 
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages may be used, by their URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
