@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import bpe, jaccard, licenses, lm_score, mixing, quality, sharding, toxicity, url_filter
+from estatelens.llm import bpe, fingerprints, jaccard, licenses, lm_score, mixing, quality, sharding, toxicity, url_filter
 
 #: The rules that ``judge_urls`` applies: host, path and verdict.
 URL_RULES = (
@@ -73,6 +73,13 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
 
 
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike they are."""
+    return fingerprints.compare_with_edits(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages may be used, by their URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
