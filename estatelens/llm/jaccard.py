@@ -8,11 +8,11 @@ be equal (pigeonhole): sets of similar size are joined on their cells, and all
 candidates are verified on the shingles themselves.
 
 Copies and large families of near copies don't lead to all pairs. Equal sets count as
-one. Each set is first compared with one other that shares most of its cells, and what
-that links is one component; only sets that share a cell across components are compared
-after that. Cells are more than the bound by a margin, so that a pair of links shares
-several. A cell that many sets share (from a common passage, say) can then be left out
-for a set, unless it has so many of them that it may share no other.
+one. Each set is first compared with the most central of those it shares cells with, and
+what that links is one component; only sets that share a cell across components are
+compared after that. There are more cells than the bound by a margin, so that linked sets
+share several, and each set can leave out some of those that most sets have (from a
+common passage, say).
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from estatelens.llm.components import connected_components
 from estatelens.operators.lineage import cut_lineage
@@ -31,8 +32,8 @@ from estatelens.operators.lineage import cut_lineage
 SHINGLE_WORDS = 5
 #: Links need a similarity of NUMERATOR / DENOMINATOR or more.
 NUMERATOR, DENOMINATOR = 4, 5
-#: A cell is crowded if more sets than this share it.
-CROWDED = 50
+#: Bits of the finer sketch for each shingle.
+BITS = 4
 #: Up to this many rows of two numbers are broadcast (about 64 MB); more are shuffled.
 BROADCAST_ROWS = 2_000_000
 #: Words that are hashed together.
@@ -116,7 +117,8 @@ def sketch(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
         filled, starts = np.unique(place[order], return_index=True)
         content = np.zeros(cells, np.uint64)
         content[filled] = np.bitwise_xor.reduceat(shingles[order], starts)
-        spare = len(filled) - apart - 1
+        # What two linked sets don't share is at most a quarter of either's size.
+        spare = len(filled) - min(apart, n // 4) - 1
         kept = filled if spare >= 0 else np.arange(cells, dtype=np.uint64)
         yield _mix(content[kept] + _mix(kept)) & ~np.uint64(63) | np.uint64(number), spare
 
@@ -160,20 +162,59 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["set_id", "shingles"])
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """Mark a written table for broadcasting if it has few enough rows."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _sized(table: DataFrame, width: int = 1) -> DataFrame:
+    """Mark a written table for broadcasting if it has few enough rows, a row being as
+    large as ``width`` rows of two numbers."""
+    return F.broadcast(table) if table.count() * width <= BROADCAST_ROWS else table
+
+
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A finer sketch for each band of a set: BITS bits for each shingle that a set of
+    the band may have, each the parity of the shingles that fall on it."""
+    for batch in batches:
+        rows = []
+        for s in shingle_sets(batch.column(0).to_pylist()):
+            for number, (first, last, *_) in enumerate(_BANDS):
+                if first <= len(s) <= last:
+                    odd = np.bincount((_mix(s) % np.uint64(BITS * last)).astype(np.int64), minlength=BITS * last) & 1
+                    rows.append((set_id(s), number, len(s), np.packbits(odd.astype(bool)).tobytes()))
+        columns = list(zip(*rows, strict=True)) or [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
+            ["set_id", "band", "size", "bits"])
+
+
+@F.arrow_udf(LongType())
+def _differing(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Bits in which two sketches differ."""
+    return pa.array([(int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+                     for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.int64())
 
 
 def _verified(docs: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those ``pairs`` of sets that are similar enough. Shingles are made again from the
-    one document that stands for each set, as they would take more room than the texts."""
+    """Those ``pairs`` of sets that are similar enough.
+
+    The finer sketches rule out most others, as they differ in no more bits than the
+    sets do in shingles. Both are made again from the one document that
+    stands for each set, as keeping them would take more room than the texts."""
     pairs = cut_lineage(pairs)
-    asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    chosen = _sized(cut_lineage(distinct.join(asked, "set_id", "left_semi").select("doc_id")))
-    sets = docs.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(_shingles, "set_id long, shingles array<long>")
-    first = sets.toDF("a", "_a").join(_sized(pairs), "a")
-    both = first.join(sets.toDF("b", "_b").hint("merge"), "b")
+
+    def chosen(pairs: DataFrame) -> DataFrame:
+        asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+        ids = _sized(cut_lineage(distinct.join(asked, "set_id", "left_semi").select("doc_id")))
+        return docs.join(ids, "doc_id", "left_semi").select("text")
+
+    fine = _sized(cut_lineage(chosen(pairs).mapInArrow(
+        _parities, "set_id long, band long, size long, bits binary").dropDuplicates(["set_id", "band"])), 16)
+    near = cut_lineage(
+        pairs.join(fine.toDF("a", "band", "_size_a", "_a"), ["a", "band"])
+        .join(fine.toDF("b", "band", "_size_b", "_b"), ["b", "band"])
+        .where((DENOMINATOR + NUMERATOR) * _differing("_a", "_b")
+               <= (DENOMINATOR - NUMERATOR) * (F.col("_size_a") + F.col("_size_b")))
+        .select("a", "b").distinct())
+
+    sets = chosen(near).mapInArrow(_shingles, "set_id long, shingles array<long>")
+    both = sets.toDF("a", "_a").join(_sized(near), "a").join(sets.toDF("b", "_b").hint("merge"), "b")
     common = F.size(F.array_intersect("_a", "_b"))
     return cut_lineage(
         both.where(DENOMINATOR * common >= NUMERATOR * (F.size("_a") + F.size("_b") - common)).select("a", "b").distinct())
@@ -190,17 +231,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = cut_lineage(docs.mapInArrow(_identify, "doc_id long, n_shingles long, set_id long"))
     distinct = sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    per_cell = Window.partitionBy("cell")
+    per_cell, per_set = Window.partitionBy("cell"), Window.partitionBy("set_id", "band")
+    shared = F.min("set_id").over(per_cell) != F.max("set_id").over(per_cell)
+    # A set that shares too few cells with all others together has no link.
     shared = cut_lineage(
         docs.where("doc_id is not null").select("text").mapInArrow(_cells, "cell long, set_id long, spare int")
-        .withColumns({"least": F.min("set_id").over(per_cell), "most": F.max("set_id").over(per_cell),
-                      "crowded": F.count(F.lit(1)).over(per_cell) > CROWDED})
-        .where("least <> most").drop("most").distinct())
-
-    # One other set for each: the one that is the least in most of its cells.
-    nearest = (shared.where("set_id <> least").groupBy("set_id", "least").count()
-               .groupBy("set_id").agg(F.max_by("least", F.struct("count", "least")).alias("b"))
-               .select(F.col("set_id").alias("a"), "b"))
+        .withColumn("shared", shared).where("shared").withColumn("band", F.pmod("cell", F.lit(64)))
+        .repartition("set_id", "band").distinct()
+        .withColumn("cells", F.count(F.lit(1)).over(per_set)).where("cells > spare")
+        .withColumns({"shared": shared, "crowd": F.count(F.lit(1)).over(per_cell)})
+        .where("shared").drop("shared", "cells"))
+
+    # First, each set is compared with one other. In a family of near copies that is the
+    # one whose cells are the commonest, which is the least changed.
+    central = F.max(F.struct("common", "set_id")).over(per_cell)["set_id"]
+    nearest = (shared.withColumn("common", F.sum("crowd").over(per_set)).withColumn("b", central).where("set_id <> b")
+               .groupBy("set_id", "band", "b").count()
+               .groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("count", "b", "band")).alias("best"))
+               .select("best.band", "a", "best.b"))
     links = _verified(docs, distinct, nearest)
     links = links.unionByName(_verified(docs, distinct, _across(shared, connected_components(links))))
 
@@ -213,23 +261,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """Drop all but one document of each component: the one with the smallest ``doc_id``.
+    Of rows that repeat a ``doc_id`` one stays. Rows without a ``doc_id`` all stay."""
+    groups = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("component_id").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    groups = cut_lineage(groups.where("doc_id <> kept or rows > 1"))
+    left = docs.join(_sized(groups.where("doc_id <> kept").select("doc_id")), "doc_id", "left_anti")
+    repeated = groups.where("doc_id = kept").select("doc_id")
+    if not repeated.isEmpty():
+        left = left.join(repeated, "doc_id", "left_anti").unionByName(
+            left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return left.select(*docs.columns)
+
+
 def _across(shared: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs of sets in different components that share as many cells as linked sets must."""
-    band = F.pmod("cell", F.lit(64))
-    crowds = (shared.groupBy("set_id", band.alias("band"))
-              .agg(F.count_if("crowded").alias("crowds"), F.min("spare").alias("spare")))
-    # A set leaves out its crowded cells if it can; two sets that can't meet in those as well.
-    placed = (shared.select("cell", "set_id", "crowded", band.alias("band")).join(crowds, ["set_id", "band"])
-              .withColumn("full", F.col("crowds") > F.col("spare"))
-              .where("not crowded or full")
+    """Pairs of sets in different components that may be linked, and the band they meet in.
+
+    Linked sets share more than ``spare`` cells, so they still meet when each leaves out
+    that many of its cells, if all leave out those that most sets have."""
+    commonest = Window.partitionBy("set_id", "band").orderBy(F.desc("crowd"), "cell")
+    placed = (shared.withColumn("place", F.row_number().over(commonest)).where("place > spare")
               .join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .select("cell", "band", "set_id", F.coalesce("component", "set_id").alias("component"),
-                      F.when(~F.col("full"), F.col("spare") - F.col("crowds")).alias("without"), "spare"))
+              .select("cell", "band", "set_id", F.coalesce("component", "set_id").alias("component")))
     split = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     left = cut_lineage(placed.join(split.select("cell"), "cell"))
-    right = left.select("cell", *[F.col(c).alias(f"_{c}") for c in ("set_id", "component", "without", "spare")])
+    right = left.select("cell", F.col("set_id").alias("b"), F.col("component").alias("_component"))
     return (left.join(right, "cell").where("component < _component")
-            .groupBy("band", F.col("set_id").alias("a"), F.col("_set_id").alias("b"))
-            .agg(F.count(F.lit(1)).alias("cells"),
-                 F.first(F.coalesce(F.greatest("without", "_without"), F.greatest("spare", "_spare"))).alias("beyond"))
-            .where("cells > beyond").select("a", "b").distinct())
+            .select("band", F.col("set_id").alias("a"), "b").distinct())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.llm.rows import numbered, running_start
-from estatelens.llm.text import count_words
+from estatelens.llm.text import WORD, count_words
 
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -110,3 +110,28 @@ def words_taken(documents: DataFrame, mix: DataFrame) -> DataFrame:
     taken = mix.groupBy("row_id").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
     return (documents.join(taken, "row_id", "left")
             .withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")))
+
+
+def mixed_documents(docs: DataFrame, *, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix as documents: the columns of ``docs``, with a row for each document and
+    each time over that the mix uses it.
+
+    ``text`` has the parts of the document that were drawn, in their order, with the white space
+    behind each word as it was; ``n_chars`` is its length. Rows that share ``doc_id``,
+    ``source`` and number of words are taken for copies of one document.
+    """
+    documents, mix = mix_sources(docs, block_words=block_words)
+    piece = F.struct(F.col("first_word").cast("int").alias("first"), F.col("end_word").cast("int").alias("end"))
+    drawn = (mix.groupBy("row_id", "used").agg(F.sort_array(F.collect_list(piece)).alias("_pieces"))
+             .join(documents.select("row_id", "doc_id", "source", "size"), "row_id"))
+    whole = (docs.withColumn("_size", count_words(F.col("text"))).where("_size > 0")
+             .dropDuplicates(["doc_id", "source", "_size"]))
+    words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+    text = F.transform(F.array(words), lambda all_words: F.array_join(F.transform(
+        "_pieces", lambda p: F.array_join(F.slice(all_words, p["first"] + 1, p["end"] - p["first"]), "")), ""))[0]
+    same = [whole["doc_id"].eqNullSafe(drawn["doc_id"]), whole["source"].eqNullSafe(drawn["source"]),
+            whole["_size"] == drawn["size"]]
+    return (whole.join(drawn.select("doc_id", "source", "size", "_pieces"), same)
+            .select(*[whole[c] for c in docs.columns], "_pieces")
+            .withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
+            .select(*docs.columns))
