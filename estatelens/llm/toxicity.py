@@ -44,7 +44,8 @@ _FOLDS = 5
 _SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]([ .\-_*])(?:[^\W_]\1){2,}[^\W_])(?![^\W_])")
 _TOKEN = re.compile(r"\S+")
 _EDGES = ".,;:?!\"'()[]{}<>#%&*|=-_~`/\\"
-_DISGUISE = re.compile(r"[01345789@$!|+€*.\-_]|(.)\1")
+#: What gives a disguised word away: a sign among its letters, or a letter drawn out.
+_DISGUISE = re.compile(r"[01345789@$!|+€*.\-_]|(.)\1\1")
 
 
 @dataclass
@@ -76,9 +77,9 @@ class Restorer:
         # A lattice column for each run of one character: what it may stand for.
         columns = []
         for sign, run in groupby(c for c in bare if c not in ".-_"):
-            letters = LOOKALIKES.get(sign, sign)
-            double = sum(1 for _ in run) > 1
-            columns.append([c * n for c in letters for n in ((1, 2) if double else (1,))])
+            length = sum(1 for _ in run)
+            lengths = (length,) if length < 3 else (1, 2)
+            columns.append([c * n for c in LOOKALIKES.get(sign, sign) for n in lengths])
         return self._likeliest(columns)
 
     def _likeliest(self, columns: list[list[str]]) -> str:
@@ -147,7 +148,7 @@ class ToxicityModel:
 def fit(texts: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn spelling from every row of ``texts`` (a ``text`` column), and what is toxic
     from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1), of which the
-    ``max_labelled`` rows with the smallest hash of their ``doc_id`` are used.
+    ``max_labelled`` documents with the smallest hash of their ``doc_id`` are used.
 
     To weigh the evidence fairly, each fifth of the labelled documents is looked at
     with word weights learned from the others. Without documents of both kinds, every
@@ -168,8 +169,10 @@ def fit(texts: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED)
         return pa.array([list({b for w in words for b in beginnings(w)}) for words in columns.to_pylist()],
                         pa.list_(pa.string()))
 
+    labelled = labelled.where(F.col("toxic").isNotNull())
+    chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     sample = cut_lineage(
-        labelled.where(F.col("toxic").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+        labelled.join(F.broadcast(cut_lineage(chosen)), "doc_id")
         .select(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(_FOLDS)).cast("int").alias("fold"),
                 F.col("toxic").cast("int").alias("toxic"), restored("text").alias("words")))
     kinds = np.zeros((_FOLDS, 2))
