@@ -22,7 +22,8 @@ from estatelens.sources import clean_buyers, current_table, read_raw, replace_ta
 
 @dataclass(frozen=True)
 class RawExport:
-    """Where one raw export lives and in which format (json, csv or parquet)."""
+    """Where one raw export lives and in which format: json (a record
+    a line), json-array, csv or parquet."""
 
     path: str | list[str]
     fmt: str

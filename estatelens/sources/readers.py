@@ -9,7 +9,6 @@ the exports are pandas-style and NaN there means "missing".
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +23,10 @@ class SchemaMismatch(ValueError):
     """A raw export lacks a column or carries one with another type."""
 
 
-def _first_record_keys(spark: SparkSession, path: str | list[str]) -> list[str]:
-    """Field names of the first JSON Lines record (reads one line, not the input)."""
-    paths = [path] if isinstance(path, str) else list(path)
-    first = (spark.read.text(paths).where(F.length(F.trim("value")) > 0).limit(1).collect())
-    if not first:
-        return []
-    record = json.loads(first[0].value)
-    return list(record) if isinstance(record, dict) else []
+def _field_names(spark: SparkSession, path: str | list[str], multi_line: bool) -> list[str]:
+    """Every field name that occurs in any record of a JSON export."""
+    return (spark.read.option("multiLine", multi_line).option("primitivesAsString", True)
+            .option("dropFieldIfAllNull", False).json(path).columns)
 
 
 def read_json(spark: SparkSession, path: str | list[str], table: str,
@@ -42,13 +37,16 @@ def read_json(spark: SparkSession, path: str | list[str], table: str,
     tasks; ``multi_line=True`` reads files that each hold one JSON array, which
     Spark cannot split, so give it many files rather than one large one.
     Spark matches JSON field names by case, so the fields are spelled as in
-    the export: ``source_names`` if given, else the keys of the first record
-    (JSON Lines) or the known export spellings (arrays). Types are always ours.
+    the export: ``source_names`` if given, else the names found in all of its
+    records. A column that no record has raises ``SchemaMismatch``; one that
+    only some records have is null in the others. Types are always ours.
     """
-    if source_names is None:
-        source_names = (EXPORT_NAMES[table] if multi_line else _first_record_keys(spark, path)) \
-            or EXPORT_NAMES[table]
-    schema = source_schema(table, source_names)
+    names = _field_names(spark, path, multi_line) if source_names is None else source_names
+    present = {n.lower() for n in names or EXPORT_NAMES[table]}  # an empty export has no names
+    missing = [c for c in schema_of(table).fieldNames() if c not in present]
+    if missing:
+        raise SchemaMismatch(f"{table}: no record has {', '.join(missing)}")
+    schema = source_schema(table, names)
     df = (spark.read.schema(schema)
           .option("mode", "FAILFAST")
           .option("multiLine", multi_line)
@@ -84,11 +82,16 @@ def read_parquet(spark: SparkSession, path: str | list[str], table: str) -> Data
     return conform(spark.read.parquet(*paths), table)
 
 
-_READERS = {"json": read_json, "csv": read_csv, "parquet": read_parquet}
+def read_json_array(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+    """Read files that each hold one JSON array of records."""
+    return read_json(spark, path, table, multi_line=True)
+
+
+_READERS = {"json": read_json, "json-array": read_json_array, "csv": read_csv, "parquet": read_parquet}
 
 
 def read_raw(spark: SparkSession, path: str | list[str], table: str, fmt: str) -> DataFrame:
-    """Read one raw export in ``fmt`` (json, csv or parquet) and conform it."""
+    """Read one raw export in ``fmt`` (json, json-array, csv or parquet) and conform it."""
     try:
         reader = _READERS[fmt]
     except KeyError:

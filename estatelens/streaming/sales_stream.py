@@ -1,13 +1,10 @@
 """Home sales as an arriving stream: deduplicated ingest and running totals.
 
-Records arrive as files in recorded_at order. Every job here:
+Records arrive as files in any order. Every job here:
 
 * reads them with the home_sales schema and turns NaN into null;
-* drops exact repeats (all five columns equal, nulls equal) with
-  ``dropDuplicates`` under a watermark on recorded_at, so the dedup state
-  holds only the last ``delay`` of arrivals instead of every row ever seen
-  (a repeat carries the same recorded_at, so it is always inside that window
-  while input arrives in recorded_at order);
+* drops exact repeats (all five columns equal, nulls equal), however late one
+  arrives, and keeps every new sale, however late it arrives;
 * keeps its progress in a checkpoint folder: a restart resumes from the last
   committed micro-batch and neither loses nor doubles a row.
 
@@ -17,9 +14,7 @@ touches throughout (per month, per agent) run in complete mode and each batch
 swaps the whole table atomically. Totals keyed by day (per day and city) run
 in update mode: a batch changes recent days only, so it rewrites just the
 keys it changed in the months they fall in. Values are absolute either way,
-so replaying a batch is harmless. Late
-sales (recorded long after the sale) are never dropped: lateness is measured
-against date_sold, while the watermark follows arrival time.
+so replaying a batch is harmless.
 """
 
 from __future__ import annotations
@@ -37,8 +32,6 @@ from estatelens.schemas import HOME_SALES
 from estatelens.sources import conform, replace_table
 
 SALE_COLUMNS = HOME_SALES.fieldNames()
-EVENT_TIME = "_arrived"
-DEFAULT_DELAY = "3 days"
 
 
 @dataclass(frozen=True)
@@ -51,21 +44,23 @@ class StreamPaths:
 
 def arriving_sales(spark: SparkSession, source_dir: str, files_per_trigger: int = 1,
                    raw_schema=None) -> DataFrame:
-    """Home-sale files appearing in ``source_dir``, typed, with an event-time column."""
+    """Home-sale files appearing in ``source_dir``, typed."""
     reader = spark.readStream.schema(raw_schema or HOME_SALES).option("maxFilesPerTrigger", files_per_trigger)
-    typed = conform(reader.parquet(source_dir), "home_sales")
-    return typed.withColumn(EVENT_TIME, F.col("recorded_at").cast("timestamp"))
+    return conform(reader.parquet(source_dir), "home_sales")
 
 
-def distinct_sales(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Exact repeats dropped across the whole stream (bounded state via the watermark)."""
-    return stream.withWatermark(EVENT_TIME, delay).dropDuplicates(SALE_COLUMNS + [EVENT_TIME])
+def distinct_sales(stream: DataFrame) -> DataFrame:
+    """Exact repeats dropped across the whole stream, however late either arrives.
 
+    There is no watermark, as it would also drop new sales that arrive out of
+    order. So the state has a key for each distinct sale; keep it in RocksDB."""
+    return stream.dropDuplicates(SALE_COLUMNS)
 
-def ingest_sales(stream: DataFrame, paths: StreamPaths, delay: str = DEFAULT_DELAY,
+
+def ingest_sales(stream: DataFrame, paths: StreamPaths,
                  available_now: bool = True) -> StreamingQuery:
     """Append each distinct sale once to the Parquet table at ``paths.output``."""
-    writer = (distinct_sales(stream, delay).select(*SALE_COLUMNS).writeStream
+    writer = (distinct_sales(stream).select(*SALE_COLUMNS).writeStream
               .format("parquet")
               .outputMode("append")
               .option("checkpointLocation", paths.checkpoint)
@@ -163,7 +158,7 @@ def upsert_totals(totals: DataFrame, keys: list[str], partition: Column, path: s
     values are absolute, so a replayed batch writes the same rows again.
     """
     def write(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():  # a batch that only moved the watermark changes no total
+        if batch.isEmpty():  # a batch of repeats changes no total
             return
         spark = batch.sparkSession
         fresh = batch.withColumn("_part", partition)
@@ -201,7 +196,7 @@ def append_rows(rows: DataFrame, paths: StreamPaths, available_now: bool = True)
 
 
 def run_sales_streams(spark: SparkSession, source_dir: str, root: str, listings: DataFrame,
-                      agents: DataFrame, delay: str = DEFAULT_DELAY, files_per_trigger: int = 100,
+                      agents: DataFrame, files_per_trigger: int = 100,
                       available_now: bool = True) -> list[StreamingQuery]:
     """Start every sales stream over the landing folder ``source_dir``.
 
@@ -218,11 +213,11 @@ def run_sales_streams(spark: SparkSession, source_dir: str, root: str, listings:
     tables = f"{root.rstrip('/')}/tables"
 
     def distinct() -> DataFrame:
-        return distinct_sales(arriving_sales(spark, source_dir, files_per_trigger), delay)
+        return distinct_sales(arriving_sales(spark, source_dir, files_per_trigger))
 
     raw = arriving_sales(spark, source_dir, files_per_trigger)
     return [
-        ingest_sales(raw, StreamPaths(f"{ck}/ingest", f"{root}/home_sales_stream"), delay, available_now),
+        ingest_sales(raw, StreamPaths(f"{ck}/ingest", f"{root}/home_sales_stream"), available_now),
         maintain_table(monthly_sales_totals(distinct()), "stream_monthly_sales", tables, f"{ck}/monthly",
                        available_now),
         maintain_table(late_sales_totals(distinct()), "stream_late_sales", tables, f"{ck}/late", available_now),

@@ -217,3 +217,32 @@ def test_reload_all_survives_a_failed_run(spark, odd_dir, scratch_dir):
     second = {r.table_name: r.rows_written for r in reload_all_tables(spark, sources(False), root).collect()}
     expected = {t: spark.read.parquet(os.path.join(odd_dir, f"{t}.parquet")).count() for t in TABLES}
     assert first == second == expected
+
+
+def _json_lines(folder, records):
+    path = os.path.join(folder, "export.jsonl")
+    with open(path, "w") as out:
+        out.writelines(json.dumps(r) + "\n" for r in records)
+    return path
+
+
+def test_json_field_missing_from_the_first_record_keeps_its_values(spark, scratch_dir):
+    from estatelens.schemas import EXPORT_NAMES
+    whole = dict.fromkeys(EXPORT_NAMES["agents"]) | {"Agent_ID": "A2", "Name": "Made-up Name"}
+    path = _json_lines(scratch_dir, [{"Agent_ID": "A1"}, whole])
+    assert {r.agent_id: r.name for r in read_json(spark, path, "agents").collect()} == {"A1": None, "A2": "Made-up Name"}
+
+
+def test_json_column_that_no_record_has_is_an_error(spark, scratch_dir):
+    path = _json_lines(scratch_dir, [{"Agent_ID": "A1", "Name": "Made-up Name"}])
+    with pytest.raises(SchemaMismatch):
+        read_json(spark, path, "agents")
+
+
+def test_json_array_export_loads(spark, scratch_dir):
+    from estatelens.plans.loading import RawExport, typed_rows
+    from estatelens.schemas import EXPORT_NAMES
+    path = os.path.join(scratch_dir, "agents.json")
+    with open(path, "w") as out:
+        json.dump([dict.fromkeys(EXPORT_NAMES["agents"]) | {"Agent_ID": a} for a in ("A1", "A2")], out)
+    assert typed_rows(spark, "agents", RawExport(path, "json-array")).count() == 2

@@ -75,3 +75,20 @@ def test_run_sales_streams_starts_everything(spark, scratch_dir):
     assert (agent.sales, agent.revenue) == (5, 300.0)
     daily = st.read_totals(spark, os.path.join(root, "stream_daily_city_sales")).collect()
     assert sum(r.sales for r in daily) == 4 and len(daily) == 4
+
+
+def test_new_sale_a_month_out_of_order_is_kept_and_a_late_repeat_dropped(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "arrivals")
+    paths = st.StreamPaths(os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "sales"))
+
+    def sale(listing, day):
+        return (listing, 10.0, dt.date(2020, 1, 1), 1.0, dt.datetime(2020, 3, 31) - dt.timedelta(days=day))
+    for wave in ([sale("L1", 40)], [sale("L2", 0)], [sale("L3", 35), sale("L1", 40)]):
+        spark.createDataFrame(wave, HOME_SALES).coalesce(1).write.mode("append").parquet(source)
+        stream = st.arriving_sales(spark, source)
+        totals = st.maintain_table(st.monthly_sales_totals(st.distinct_sales(stream)), "t_out_of_order",
+                                   os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "ck_totals"))
+        for query in (st.ingest_sales(stream, paths), totals):
+            query.awaitTermination()
+    assert sorted(r.listing_id for r in spark.read.parquet(paths.output).collect()) == ["L1", "L2", "L3"]
+    assert current_table(spark, "t_out_of_order").first().sales == 3
