@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 QUANTILE_ACCURACY = 10000  # rank error at most n / 10000 (0.01%)
-DISTINCT_RSD = 0.01        # 1% relative standard deviation
+DISTINCT_LOG2_K = 14       # under 1% relative standard deviation; small counts are exact
 
 
 def approx_median_price_by_city(listings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -32,11 +32,11 @@ def approx_price_deciles_by_type(listings: DataFrame, accuracy: int = QUANTILE_A
         F.percentile_approx("price", probs, accuracy).alias("deciles"))
 
 
-def approx_distinct_listings_by_agent(listings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_listings_by_agent(listings: DataFrame, log2_k: int = DISTINCT_LOG2_K) -> DataFrame:
     """Approximate distinct listing ids per listing agent (agents need not exist)."""
     return (listings.where(F.col("agent_id").isNotNull())
             .groupBy("agent_id")
-            .agg(F.approx_count_distinct("listing_id", rsd).alias("distinct_listings")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("listing_id", log2_k)).alias("distinct_listings")))
 
 
 def approx_days_on_market_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -217,14 +217,9 @@ def median_price_by_city(listings: DataFrame) -> DataFrame:
 
 
 MEDIAN_PRICE_BY_CITY_SQL = CLEAN_TABLES + f"""
-, ranked AS (
-  SELECT city, price,
-         row_number() OVER (PARTITION BY city ORDER BY price ASC NULLS FIRST) AS rn,
-         count(*) OVER (PARTITION BY city) AS n
-  FROM l)
-SELECT city, {round2('avg(price)')} AS median_price
-FROM ranked WHERE rn BETWEEN (n + 1) // 2 AND (n + 2) // 2
-GROUP BY city ORDER BY median_price DESC NULLS LAST, city NULLS FIRST
+, sorted AS (SELECT city, list(price ORDER BY price NULLS FIRST) AS prices FROM l GROUP BY city)
+SELECT city, {round2('list_avg([prices[(len(prices) + 1) // 2], prices[len(prices) // 2 + 1]])')} AS median_price
+FROM sorted ORDER BY median_price DESC NULLS LAST, city NULLS FIRST
 """
 
 

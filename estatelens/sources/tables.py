@@ -146,10 +146,17 @@ def run_sql(spark: SparkSession, sql: str, params: Sequence[object] | Mapping[st
 
 def _plain_double(name: str) -> Column:
     """A double column as text without exponent notation; null stays null."""
-    s = F.col(f"`{name}`").cast("string")
-    dec = F.expr(f"try_cast(`{name}` AS DECIMAL(38, 20))").cast("string")
-    dec = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", "")
-    return F.when(F.instr(s, "E") > 0, F.coalesce(dec, s)).otherwise(s)
+    printed = F.col(f"`{name}`").cast("string")
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(printed, r"^(-?)(\d)\.(\d+)E(-?\d+)$", group)
+    # Shift the point within the printed digits, so that none is lost.
+    digits = F.concat(part(2), F.regexp_replace(part(3), "0+$", ""))
+    whole = part(4).try_cast("int") + 1
+    shifted = (F.when(whole <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits))
+               .when(F.length(digits) <= whole, F.rpad(digits, whole, "0"))
+               .otherwise(F.concat(F.left(digits, whole), F.lit("."), F.substring(digits, whole + 1, F.length(digits)))))
+    return F.when(F.contains(printed, F.lit("E")), F.concat(part(1), shifted)).otherwise(printed)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -64,3 +64,10 @@ def test_approx_days_on_market_quantiles(spark, sf_dir):
     assert row.n == n
     for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
         assert _rank_ok(vals, v, q * n, 0.005 * n)
+
+
+def test_distinct_counts_below_a_hundred_are_exact_to_within_two(spark):
+    from estatelens.plans.approx import approx_distinct_listings_by_agent
+    listings = spark.range(95 * 2000).selectExpr("concat('A', id div 95) AS agent_id", "concat('L', id) AS listing_id")
+    off = approx_distinct_listings_by_agent(listings).where("abs(distinct_listings - 95) > 2")
+    assert off.count() == 0

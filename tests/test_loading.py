@@ -246,3 +246,13 @@ def test_json_array_export_loads(spark, scratch_dir):
     with open(path, "w") as out:
         json.dump([dict.fromkeys(EXPORT_NAMES["agents"]) | {"Agent_ID": a} for a in ("A1", "A2")], out)
     assert typed_rows(spark, "agents", RawExport(path, "json-array")).count() == 2
+
+
+def test_csv_writes_every_digit_without_an_exponent(spark, scratch_dir):
+    values = [1e20, 1e-25, 1.2345678901234567e-5, -123456789.125, 1.5, 0.0, 1.7976931348623157e308, None]
+    path = os.path.join(scratch_dir, "numbers")
+    export_csv(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double"), path)
+    text = {r.i: r.v for r in read_csv_export(spark, path, "i int, v string").collect()}
+    assert [v if v is None else float(v) for _, v in sorted(text.items())] == values
+    assert text[0] == "1" + "0" * 20 and text[1] == "0." + "0" * 24 + "1"
+    assert not any("E" in v for v in text.values() if v)
