@@ -483,23 +483,21 @@ def approx_days_on_market_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 # Table maintenance and the price index
 
 def merge_sales_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the home_sales export into the keyed sales table as one increment.
+    """Build the keyed sales table of one home_sales export, in a folder of its own.
 
-    The table lives at ``<output root>/tables/sales_by_key``; rerunning applies
-    the same increment again and leaves the same table.
+    To keep a table current over many exports, call ``merge_sales_into`` with its path.
     """
-    root = output_root(spark) + "/tables"
+    root = run_folder(spark, "merge_sales_increment")
     increment = open_tables(spark, tables_dir).home_sales
     return mt.merge_sales_into(spark, increment, f"{root}/sales_by_key", f"{root}/sales_quarantine")
 
 
 def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold the listings export into the one-row-per-listing table.
+    """Build the one-row-per-listing table of one listings export, in a folder of its own.
 
-    The table lives at ``<output root>/tables/listings_current``, bucketed by
-    listing_id; rerunning applies the same export again and leaves it unchanged.
+    To keep a table current over many exports, call ``upsert_listings_into`` with its path.
     """
-    root = output_root(spark) + "/tables"
+    root = run_folder(spark, "upsert_listings")
     export = open_tables(spark, tables_dir).listings
     return mt.upsert_listings_into(spark, export, f"{root}/listings_current")
 

@@ -125,3 +125,10 @@ def test_bucketed_upsert_matches_whole_upsert(spark, odd_dir, scratch_dir):
     mt.upsert_listings_into(spark, second, path, buckets=8)
     again = mt.upsert_listings_into(spark, second, path, buckets=8)
     assert _rows(again) == _rows(mt.upsert_listings(None, lst))
+
+
+def test_each_input_folder_gets_its_own_tables(spark, sf_dir, odd_dir):
+    for job in (jobs.merge_sales_increment, jobs.upsert_listings):
+        alone = _rows(job(spark, odd_dir))
+        job(spark, sf_dir)
+        assert _rows(job(spark, odd_dir)) == alone
