@@ -24,6 +24,8 @@ PARAGRAPH = r"(?<![^\n])[^\n]{1,32}|[^\n]+"
 CELLS = 8
 #: Peeling ends sooner in all but rare cases; a larger sketch follows those.
 _PEELINGS = 16
+#: Larger sketches follow until nothing is left to take apart, long before this many.
+_TRIES = 24
 #: Up to this many rows of three numbers are broadcast; more are shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -39,11 +41,11 @@ def paragraphs(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _dealt(digests: Column, cells: Column) -> Column:
-    """Each digest with its check and its place in each part of a sketch."""
+def _dealt(digests: Column) -> Column:
+    """Each digest with its check and its cell in each part of a sketch."""
     return F.transform(digests, lambda d: F.struct(
         d.alias("digest"), F.xxhash64(d).alias("check"),
-        *[F.pmod(F.xxhash64(d, F.lit(k), cells), cells).alias(f"p{k}") for k in range(3)]))
+        *[F.pmod(F.xxhash64(d, F.lit(k)), F.lit(CELLS)).cast("int").alias(f"p{k}") for k in range(3)]))
 
 
 def _xor(cell: Column, other: Column) -> Column:
@@ -51,54 +53,73 @@ def _xor(cell: Column, other: Column) -> Column:
                     cell["check"].bitwiseXOR(other["check"]).alias("check"))
 
 
-def _sketch(digests: Column, cells: Column) -> Column:
-    """Three parts of ``cells`` cells, one after another."""
+def _sketch(dealt: Column) -> Column:
+    """Three parts of CELLS cells, one after another."""
     empty = F.struct(F.lit(0).cast("long").alias("digest"), F.lit(0).cast("long").alias("check"))
 
-    def part(dealt: Column, k: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), cells - 1), lambda i: F.aggregate(
+    def part(k: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda i: F.aggregate(
             F.filter(dealt, lambda d: d[f"p{k}"] == i), empty, _xor))
-    return _let(_dealt(digests, cells), lambda dealt: F.concat(*[part(dealt, k) for k in range(3)]))
+    return F.concat(*[part(k) for k in range(3)])
 
 
-def _peel(sketch: Column, cells: Column) -> Column:
+def _peel(sketch: Column) -> Column:
     """How many digests a sketch holds; null if it can't be taken apart."""
     def step(state: Column, _: Column) -> Column:
         alone = F.filter(state["sketch"], lambda c: (c["digest"] != 0) & (c["check"] == F.xxhash64(c["digest"])))
 
         def without(found: Column) -> Column:
             def left(cell: Column, at: Column) -> Column:
-                here = F.filter(found, lambda d: (d["p0"] == at) | (d["p1"] + cells == at) | (d["p2"] + 2 * cells == at))
+                here = F.filter(found, lambda d: (d["p0"] == at) | (d["p1"] + CELLS == at) | (d["p2"] + 2 * CELLS == at))
                 return F.aggregate(here, cell, _xor)
-            return F.struct(F.transform(state["sketch"], left).alias("sketch"), (state["found"] + F.size(found)).alias("found"))
-        return _let(_dealt(F.array_distinct(F.transform(alone, lambda c: c["digest"])), cells),
-                    lambda found: F.when(F.size(found) == 0, state).otherwise(without(found)))
-
+            return F.struct(F.transform(state["sketch"], left).alias("sketch"),
+                            (state["found"] + F.size(found)).alias("found"), F.lit(False).alias("stuck"))
+        stuck = F.struct(state["sketch"].alias("sketch"), state["found"].alias("found"), F.lit(True).alias("stuck"))
+        return F.when(state["stuck"], state).otherwise(
+            _let(_dealt(F.array_distinct(F.transform(alone, lambda c: c["digest"]))),
+                 lambda found: F.when(F.size(found) == 0, stuck).otherwise(without(found))))
+
+    start = F.struct(sketch.alias("sketch"), F.lit(0).alias("found"), F.lit(False).alias("stuck"))
     return F.aggregate(
-        F.sequence(F.lit(1), F.lit(_PEELINGS)), F.struct(sketch.alias("sketch"), F.lit(0).alias("found")), step,
+        F.sequence(F.lit(1), F.lit(_PEELINGS)), start, step,
         lambda end: F.when(~F.exists(end["sketch"], lambda c: (c["digest"] != 0) | (c["check"] != 0)), end["found"]))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """1 less the share of paragraph digests that only one of two texts has; 1 for two
-    texts without any. Takes what ``paragraphs`` gives."""
+    texts without any. Takes what ``paragraphs`` gives.
+
+    Where a sketch can't be taken apart, the next try has four times as many cells: the
+    digests are dealt over four sketches. So a try costs no more for a
+    long text than its number of paragraphs, and only what failed is tried again."""
     total = F.size(one) + F.size(other)
-    # Four times as many cells at each try, until they are far more than all digests.
-    tries = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(total + 2.0) / 2).cast("int") + 1),
-                        lambda n: (CELLS * F.pow(F.lit(4), n)).cast("int"))
 
-    def attempt(apart: Column, cells: Column) -> Column:
-        return F.when(apart.isNotNull(), apart).otherwise(
-            _peel(F.zip_with(_sketch(one, cells), _sketch(other, cells), _xor), cells))
-    apart = F.aggregate(tries, F.lit(None).cast("int"), attempt)
-    return F.when(total == 0, 1.0).otherwise(1 - F.coalesce(apart, total) / total)
+    def attempt(state: Column, number: Column) -> Column:
+        tried = F.transform(state["left"], lambda pair: F.struct(
+            _peel(F.zip_with(_sketch(pair["one"]), _sketch(pair["other"]), _xor)).alias("apart"), pair.alias("pair")))
+
+        def quarter(digests: Column, k: Column) -> Column:
+            return F.filter(digests, lambda d: F.pmod(F.xxhash64(d["digest"], number), F.lit(4)) == k)
+
+        def split(failed: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: F.struct(
+                quarter(failed["pair"]["one"], k).alias("one"), quarter(failed["pair"]["other"], k).alias("other")))
+
+        return _let(tried, lambda tried: F.struct(
+            F.aggregate(tried, state["apart"], lambda n, t: n + F.coalesce(t["apart"], F.lit(0))).alias("apart"),
+            F.flatten(F.transform(F.filter(tried, lambda t: t["apart"].isNull()), split)).alias("left")))
+
+    start = F.struct(F.lit(0).alias("apart"), F.array(F.struct(_dealt(one).alias("one"), _dealt(other).alias("other"))).alias("left"))
+    apart = F.aggregate(F.sequence(F.lit(1), F.lit(_TRIES)), start, attempt, lambda end: end["apart"])
+    return F.when(total == 0, 1.0).otherwise(1 - apart / total)
 
 
 def fingerprint(digests: Column) -> Column:
     """The stored form of a sketch: its cells in hexadecimal. Equal texts have equal ones."""
     def digits(n: Column) -> Column:
         return F.lpad(F.lower(F.hex(n)), 16, "0")
-    return F.array_join(F.transform(_sketch(digests, F.lit(CELLS)), lambda c: F.concat(digits(c["digest"]), digits(c["check"]))), "")
+    return F.array_join(_let(_dealt(digests), lambda dealt: F.transform(
+        _sketch(dealt), lambda c: F.concat(digits(c["digest"]), digits(c["check"])))), "")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:

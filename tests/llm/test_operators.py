@@ -160,6 +160,14 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert scores[0] < 0.3 and min(scores[1:]) > 0.7
 
 
+def test_fingerprints_of_long_texts(spark):
+    lines = [f"line {i}" for i in range(20_000)]
+    changed = ["new " + line if i % 10 == 0 else line for i, line in enumerate(lines)]
+    texts = spark.createDataFrame([("\n".join(lines), "\n".join(changed))], "one string, other string")
+    alike = fingerprints.likeness(fingerprints.paragraphs(F.col("one")), fingerprints.paragraphs(F.col("other")))
+    assert texts.select(alike).first()[0] == pytest.approx(0.9)
+
+
 def test_fingerprints_recover_what_differs(spark):
     texts = ["\n".join(f"{_words(12, 100 * i + k)}" for k in range(i % 7 + 1)) for i in range(20)] + [None, "", "é🙂" * 9]
     docs = _documents(spark, texts)
