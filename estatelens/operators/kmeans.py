@@ -15,9 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estatelens.operators.lineage import cut_lineage
-from pyspark.sql import types as T
+
+#: Up to this many centres are broadcast (a few MB); more are joined by a shuffle.
+BROADCAST_CENTRES = 100_000
 
 
 def _nearest(centres: Column) -> Column:
@@ -34,8 +37,9 @@ def _centre_table(spark, group_type: T.DataType, group: str, centres: dict) -> D
     return spark.createDataFrame(rows, schema)
 
 
-def _assign(pts: DataFrame, centre_df: DataFrame, group: str) -> DataFrame:
+def _assign(pts: DataFrame, centre_df: DataFrame, group: str, centres: int) -> DataFrame:
     packed = centre_df.groupBy(group).agg(F.collect_list(F.struct("cluster", "x", "y")).alias("_centres"))
+    packed = F.broadcast(packed) if centres <= BROADCAST_CENTRES else packed.hint("merge")
     return pts.join(packed, group).withColumn("cluster", _nearest(F.col("_centres"))).drop("_centres")
 
 
@@ -69,7 +73,7 @@ def kmeans_by_group(points: DataFrame, group: str, k: int = 5, iterations: int =
                 seen.add(xy)
                 centres[(r[group], len(seen) - 1)] = xy
     for _ in range(iterations):
-        assigned = _assign(pts, _centre_table(spark, group_type, group, centres), group)
+        assigned = _assign(pts, _centre_table(spark, group_type, group, centres), group, len(centres))
         means = assigned.groupBy(group, "cluster").agg(F.avg("_x").alias("x"), F.avg("_y").alias("y")).collect()
         shift = 0.0
         for r in means:
@@ -80,7 +84,7 @@ def kmeans_by_group(points: DataFrame, group: str, k: int = 5, iterations: int =
         if shift <= tolerance_deg:
             break
     centre_df = _centre_table(spark, group_type, group, centres)
-    assigned = _assign(pts, centre_df, group).drop("_x", "_y")
+    assigned = _assign(pts, centre_df, group, len(centres)).drop("_x", "_y")
     sizes = assigned.groupBy(group, "cluster").agg(F.count(F.lit(1)).alias("points"))
     centre_rows = (centre_df.join(scale, group).join(sizes, [group, "cluster"], "left")
                    .select(group, "cluster", F.col("y").alias("center_lat"),

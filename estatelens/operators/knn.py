@@ -19,7 +19,8 @@ Work is bounded without emitting all pairs of a group:
   rather than the group's average;
 * a point whose block already spans its whole group is final at once (a
   group with fewer than k + 1 points settles with what it has);
-* each level runs only on the points still open, checkpointed in between.
+* each level runs only on the points still open, checkpointed in between, and once
+  these are few, the last level follows at once.
 """
 
 from __future__ import annotations
@@ -29,12 +30,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.operators.lineage import cut_lineage
-
 from estatelens.functions.columns import EARTH_RADIUS_KM, haversine_km
+from estatelens.operators.lineage import cut_lineage
 
 MAX_LEVELS = 8
 GROWTH = 3  # cell size factor between levels
+#: Open points are compared with all sites of their groups once that makes no more pairs.
+FEW_PAIRS = 5_000_000
 
 
 def _smallest_ids_per_site(points: DataFrame, group: str, k: int) -> DataFrame:
@@ -46,6 +48,28 @@ def _smallest_ids_per_site(points: DataFrame, group: str, k: int) -> DataFrame:
             .agg(F.slice(F.array_sort(F.collect_list("id")), 1, k).alias("ids")))
 
 
+def _typical_extent(coordinate: str) -> Column:
+    """How far a group would reach if its sites lay everywhere as close as they mostly do.
+
+    Twentieths of the sites span gaps; a far-off site or an empty stretch between two
+    towns widens one of them and leaves the lower quartile as it is."""
+    marks = F.percentile_approx(coordinate, [i / 20 for i in range(21)], 1000)
+    gaps = F.transform(F.sequence(F.lit(0), F.lit(19)), lambda i: F.get(marks, i + 1) - F.get(marks, i))
+    return 20 * F.get(F.array_sort(gaps), F.lit(5))
+
+
+def _cell_sizes(sites: DataFrame, group: str, sites_per_cell: float) -> DataFrame:
+    """Per group, the width of the first cells (``_c0``) and of the whole group
+    (``_extent``), in degrees, and its number of sites."""
+    stats = sites.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_sites"),
+        _typical_extent("lat").alias("_dlat"), _typical_extent("lon").alias("_dlon"),
+        F.greatest(F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon")).alias("_extent"))
+    area = F.greatest(F.col("_dlat"), F.lit(1e-4)) * F.greatest(F.col("_dlon"), F.lit(1e-4))
+    base_cell = F.greatest(F.lit(1e-4), F.sqrt(area / F.greatest(F.col("_sites") / sites_per_cell, F.lit(1.0))))
+    return stats.select(group, base_cell.alias("_c0"), "_extent", "_sites")
+
+
 def _outside_bound_km(lat: Column, cell_deg: Column) -> Column:
     """Lower bound on the distance from a point to any point outside its 3 x 3 block.
 
@@ -58,7 +82,8 @@ def _outside_bound_km(lat: Column, cell_deg: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.greatest(F.cos(reach), F.lit(0.0)) * F.sin(c / 2))
 
 
-def k_nearest(points: DataFrame, group: str, k: int = 5, sites_per_cell: float = 0.5) -> DataFrame:
+def k_nearest(points: DataFrame, group: str, k: int = 5, sites_per_cell: float = 0.5,
+              few_pairs: int = FEW_PAIRS) -> DataFrame:
     """For each point (``id``, ``group``, ``lat``, ``lon``), its k nearest other
     points of the same group with a different id, by great-circle distance then
     neighbour id. Output: group, id, lat, lon, rank, neighbor_id, distance_km.
@@ -67,20 +92,14 @@ def k_nearest(points: DataFrame, group: str, k: int = 5, sites_per_cell: float =
            .withColumn("_pk", F.monotonically_increasing_id())
            .transform(cut_lineage))
     sites = _smallest_ids_per_site(pts, group, k + 1).transform(cut_lineage)
-    stats = sites.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_sites"),
-        (F.max("lat") - F.min("lat")).alias("_dlat"), (F.max("lon") - F.min("lon")).alias("_dlon"))
-    base_cell = F.greatest(F.lit(1e-4), F.sqrt(
-        F.greatest(F.col("_dlat"), F.lit(1e-4)) * F.greatest(F.col("_dlon"), F.lit(1e-4))
-        / F.greatest(F.col("_sites") / sites_per_cell, F.lit(1.0))))
-    cells = stats.select(group, base_cell.alias("_c0"),
-                         F.greatest("_dlat", "_dlon").alias("_extent"))
+    cells = _cell_sizes(sites, group, sites_per_cell)
     open_pts = pts.select("_pk", group, "lat", "lon").join(cells, group)
     sites = sites.join(cells.select(group, "_c0"), group)
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     answers = []
+    pairs = math.inf
     for level in range(MAX_LEVELS + 1):
-        last = level == MAX_LEVELS
+        last = level == MAX_LEVELS or pairs <= few_pairs
         size = F.lit(360.0) if last else F.col("_c0") * float(GROWTH ** level)
         site_cells = sites.select(group, "ids", F.col("lat").alias("_slat"), F.col("lon").alias("_slon"),
                                   F.floor(F.col("lon") / size).alias("_cx"),
@@ -115,9 +134,9 @@ def k_nearest(points: DataFrame, group: str, k: int = 5, sites_per_cell: float =
         # A point whose block spans its group is final even with no candidate.
         spanned = open_pts.where(size >= F.col("_extent")).select("_pk")
         settled = judged.where("_done").select("_pk").unionByName(spanned).distinct()
-        # The open set's lineage is at most MAX_LEVELS anti-joins against checkpointed results.
-        open_pts = open_pts.join(settled, "_pk", "left_anti")
-        if open_pts.isEmpty():
+        open_pts = open_pts.join(settled, "_pk", "left_anti").transform(cut_lineage)
+        pairs = open_pts.agg(F.sum("_sites")).first()[0]
+        if pairs is None:  # no point is open
             break
     out = answers[0]
     for a in answers[1:]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from estatelens import jobs
 from estatelens.operators.kmeans import kmeans_by_group
-from estatelens.operators.knn import k_nearest
+from estatelens.operators.knn import _cell_sizes, k_nearest
 from estatelens.plans import geo
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -34,6 +34,15 @@ def test_knn_duplicates_sparse_and_lonely_points(spark):
     assert math.isclose(sorted(got["Q1"])[0][2], 0.1111949, rel_tol=1e-4)
 
 
+def test_far_points_dont_widen_the_cells(spark):
+    # Made-up points: a dense town, and one wrong coordinate far away.
+    town = [(f"P{i}", "c", 10 + (i * 37 % 101) / 5000, 20 + (i * 53 % 103) / 5000) for i in range(3000)]
+    pts = spark.createDataFrame([*town, ("Far", "c", -60.0, 150.0)], "id string, city string, lat double, lon double")
+    size = _cell_sizes(pts.withColumn("ids", F.array("id")), "city", 0.5).first()
+    assert size["_c0"] < 0.001
+    assert size["_extent"] > 100
+
+
 def test_kmeans_separates_obvious_groups(spark):
     rows = [("a", 10.0 + i * 1e-3, 20.0) for i in range(20)] + [("a", 30.0 + i * 1e-3, 50.0) for i in range(20)]
     pts = spark.createDataFrame([(f"L{i}", c, lat, lon) for i, (c, lat, lon) in enumerate(rows)],
