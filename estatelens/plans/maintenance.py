@@ -9,14 +9,13 @@ many records is reduced before the shuffle rather than sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators.lineage import cut_lineage
-
 from estatelens.plans.sqlbase import CLEAN_TABLES
 from estatelens.schemas import HOME_SALES, LISTINGS
+from estatelens.sources.partitions import read_partitions, replace_partitions
 
 SALE_KEY = ["listing_id", "date_sold"]
 MERGED_SALE_COLUMNS = ["listing_id", "date_sold", "sale_price", "days_on_market", "recorded_at"]
@@ -47,53 +46,39 @@ def merge_quarantine(current: DataFrame | None, undated: DataFrame) -> DataFrame
     return rows.distinct()
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _overwrite_partitions(df: DataFrame, path: str, partition: str, order: str) -> None:
-    # Range-partitioning on (partition, order) gives each task a contiguous run
-    # of months, so the write makes about tasks + months files, not tasks x months.
-    (df.repartitionByRange(partition, order).write.mode("overwrite").partitionBy(partition)
-     .option("partitionOverwriteMode", "dynamic").parquet(path))
-
-
 def merge_sales_into(spark: SparkSession, increment: DataFrame, table_path: str,
                      quarantine_path: str) -> DataFrame:
     """Merge one increment into the keyed sales table stored at ``table_path``.
 
     The table is partitioned by month of sale and only the months the
-    increment touches are rewritten (dynamic partition overwrite): their
-    current rows and the increment are reduced to one winner per key, cut from
-    the table's lineage by a checkpoint, then written over those months. The
-    undated rows go to the quarantine, partitioned by month recorded, the same
-    way. Re-applying an increment rewrites the same months with the same rows.
-    Returns the whole table.
+    increment touches are replaced: their current rows and the increment are
+    reduced to one winner per key, cut from the table's lineage by a
+    checkpoint, then written as the new version of those months. The undated
+    rows go to the quarantine, partitioned by month recorded, the same way.
+    Re-applying an increment, also after a stop at any point, ends with the
+    same rows. Returns the whole table; ``read_partitions`` reads it later.
     """
     month = F.trunc("date_sold", "month").alias("sale_month")
     dated = increment.where(F.col("date_sold").isNotNull()).select(*MERGED_SALE_COLUMNS)
     months = dated.select(month).distinct()
     rows = dated
-    if _path_exists(spark, table_path):
-        current = spark.read.parquet(table_path).join(months, "sale_month", "left_semi")
-        rows = rows.unionByName(current.select(*MERGED_SALE_COLUMNS))
+    current = read_partitions(spark, table_path, "sale_month")
+    if current is not None:
+        rows = rows.unionByName(current.join(months, "sale_month", "left_semi").select(*MERGED_SALE_COLUMNS))
     merged = latest_sale_per_key(rows).withColumn("sale_month", month).transform(cut_lineage)
-    _overwrite_partitions(merged, table_path, "sale_month", "listing_id")
+    replace_partitions(merged, table_path, "sale_month", "listing_id")
 
     recorded = F.trunc(F.col("recorded_at").cast("date"), "month").alias("recorded_month")
     undated = (increment.where(F.col("date_sold").isNull()).select(*HOME_SALES.fieldNames())
                .withColumn("recorded_month", recorded))
-    if _path_exists(spark, quarantine_path):
-        touched = undated.select("recorded_month").distinct()
-        held = spark.read.parquet(quarantine_path).join(touched, "recorded_month", "left_semi")
+    held = read_partitions(spark, quarantine_path, "recorded_month")
+    if held is not None:
+        touched = undated.select(F.col("recorded_month").alias("_touched")).distinct()
+        held = held.join(touched, F.col("recorded_month").eqNullSafe(F.col("_touched")), "left_semi")
         undated = undated.unionByName(held.select(*undated.columns))
-    _overwrite_partitions(undated.distinct().transform(cut_lineage), quarantine_path, "recorded_month",
-                          "listing_id")
-    return spark.read.parquet(table_path).select(*MERGED_SALE_COLUMNS)
+    replace_partitions(undated.distinct().transform(cut_lineage), quarantine_path, "recorded_month", "listing_id")
+    table = read_partitions(spark, table_path, "sale_month")
+    return (merged if table is None else table).select(*MERGED_SALE_COLUMNS)
 
 
 MERGE_SALES_INCREMENT_SQL = CLEAN_TABLES + """
@@ -148,10 +133,11 @@ def upsert_listings_into(spark: SparkSession, export: DataFrame, table_path: str
     """
     bucket = F.pmod(F.xxhash64("listing_id"), F.lit(buckets)).cast("int").alias("listing_bucket")
     rows = export.select(*LISTINGS.fieldNames())
-    if _path_exists(spark, table_path):
+    held = read_partitions(spark, table_path, "listing_bucket")
+    if held is not None:
         touched = rows.select(bucket).distinct()
-        held = spark.read.parquet(table_path).join(touched, "listing_bucket", "left_semi")
-        rows = rows.unionByName(held.select(*LISTINGS.fieldNames()))
+        rows = rows.unionByName(held.join(touched, "listing_bucket", "left_semi").select(*LISTINGS.fieldNames()))
     current = current_listing_versions(rows).withColumn("listing_bucket", bucket).transform(cut_lineage)
-    _overwrite_partitions(current, table_path, "listing_bucket", "listing_id")
-    return spark.read.parquet(table_path).select(*LISTINGS.fieldNames())
+    replace_partitions(current, table_path, "listing_bucket", "listing_id")
+    table = read_partitions(spark, table_path, "listing_bucket")
+    return (current if table is None else table).select(*LISTINGS.fieldNames())

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +29,7 @@ from estatelens.functions import month_start
 from estatelens.operators.lineage import cut_lineage
 from estatelens.schemas import HOME_SALES
 from estatelens.sources import conform, replace_table
+from estatelens.sources.partitions import read_partitions, replace_partitions
 
 SALE_COLUMNS = HOME_SALES.fieldNames()
 
@@ -131,14 +131,6 @@ def maintain_table(totals: DataFrame, table: str, root: str, checkpoint: str,
     return writer.start()
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     cond = None
     for k in keys:
@@ -155,7 +147,8 @@ def upsert_totals(totals: DataFrame, keys: list[str], partition: Column, path: s
     with their new absolute values. The batch replaces those keys in the
     partitions (of ``partition``) it touches and leaves the rest of the table
     alone, so a batch costs what it changed, not the size of the table. The
-    values are absolute, so a replayed batch writes the same rows again.
+    values are absolute, so a replayed batch, also one that was stopped while
+    it wrote, ends with the same rows.
     """
     def write(batch: DataFrame, _batch_id: int) -> None:
         if batch.isEmpty():  # a batch of repeats changes no total
@@ -163,13 +156,11 @@ def upsert_totals(totals: DataFrame, keys: list[str], partition: Column, path: s
         spark = batch.sparkSession
         fresh = batch.withColumn("_part", partition)
         rows = fresh
-        if _path_exists(spark, path):
-            touched = fresh.select("_part").distinct()
-            held = spark.read.parquet(path).join(touched, "_part", "left_semi")
-            rows = _null_safe_anti(held, fresh, keys).unionByName(fresh)
-        (rows.transform(cut_lineage).repartitionByRange("_part", *keys)
-         .write.mode("overwrite").partitionBy("_part")
-         .option("partitionOverwriteMode", "dynamic").parquet(path))
+        held = read_partitions(spark, path, "_part")
+        if held is not None:
+            touched = held.join(fresh.select("_part").distinct(), "_part", "left_semi")
+            rows = _null_safe_anti(touched, fresh, keys).unionByName(fresh)
+        replace_partitions(rows.transform(cut_lineage), path, "_part", *keys)
 
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -180,7 +171,7 @@ def upsert_totals(totals: DataFrame, keys: list[str], partition: Column, path: s
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """The table kept by ``upsert_totals``, without its partition column."""
-    return spark.read.parquet(path).drop("_part")
+    return read_partitions(spark, path, "_part").drop("_part")
 
 
 def month_partition(date_col: str = "date_sold") -> Column:

@@ -14,6 +14,7 @@ from estatelens.plans import maintenance as mt
 from estatelens.plans import price_index as pi
 from estatelens.schemas import HOME_SALES, LISTINGS
 from estatelens.sources import open_tables
+from estatelens.sources.partitions import read_partitions, replace_partitions
 from tests.compare import assert_same_rows, duckdb_rows
 
 
@@ -111,9 +112,9 @@ def test_partition_scoped_merge_keeps_untouched_months(spark, scratch_dir):
     got = sorted((r.listing_id, r.sale_price) for r in again.collect())
     assert got == [("L1", 100.0), ("L2", 210.0), ("L4", 300.0)]
     mt.merge_sales_into(spark, first, table, quarantine)
-    assert spark.read.parquet(quarantine).count() == 1
+    assert read_partitions(spark, quarantine, "recorded_month").count() == 1
     whole, _ = mt.merge_sales(None, first.unionByName(second))
-    assert _rows(spark.read.parquet(table).select(*whole.columns)) == _rows(whole)
+    assert _rows(read_partitions(spark, table, "sale_month").select(*whole.columns)) == _rows(whole)
 
 
 def test_bucketed_upsert_matches_whole_upsert(spark, odd_dir, scratch_dir):
@@ -132,3 +133,17 @@ def test_each_input_folder_gets_its_own_tables(spark, sf_dir, odd_dir):
         alone = _rows(job(spark, odd_dir))
         job(spark, sf_dir)
         assert _rows(job(spark, odd_dir)) == alone
+
+
+def test_a_stop_between_writing_and_listing_loses_nothing(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/parts"
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "part int, value string")
+    new = spark.createDataFrame([(2, "B"), (None, "C")], "part int, value string")
+    replace_partitions(old, path, "part")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(type(new), "coalesce", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            replace_partitions(new, path, "part")
+    assert sorted(r.value for r in read_partitions(spark, path, "part").collect()) == ["a", "b", "c"]
+    replace_partitions(new, path, "part")
+    assert sorted(r.value for r in read_partitions(spark, path, "part").collect()) == ["B", "C", "a"]
