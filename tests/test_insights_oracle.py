@@ -49,6 +49,7 @@ CASES = {
 
 # Queries whose final order is part of the answer.
 ORDERED = {
+    "price_by_furnishing", "price_by_amenities", "price_by_year_built",
     "price_by_rooms", "median_price_by_city", "price_buckets_ordered", "fastest_selling_types",
     "slowest_selling_types", "days_on_market_by_metro", "days_on_market_by_metro_direct",
     "monthly_sales", "agent_sales_closed", "agent_revenue", "agent_closing_speed",
