@@ -47,7 +47,7 @@ def score_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document reads like those that were labelled as good."""
     docs = _table(spark, tables_dir, "documents")
     good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
-    return lm_score.score_documents(docs.select("doc_id", "text"), docs.join(good, "doc_id", "left_semi"), docs).drop("text")
+    return lm_score.score_documents(docs.select("doc_id", "text"), docs.join(good, "doc_id", "left_semi")).drop("text")
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -66,6 +68,33 @@ def test_odd_rows_all_get_a_result_and_an_empty_table_gives_none(name, odd, scra
     assert _run(name, odd.where("false"), f"{scratch_dir}/empty").count() == 0
 
 
+def test_likeness_counts_every_word_and_pair(spark, monkeypatch):
+    # Made up for the test; more kinds of characters than a small alphabet has, and a text that occurs twice.
+    texts = ["".join(chr(0x4E00 + 7 * i + k) for k in range(40)) for i in range(30)]
+    texts += [_words(60, i) for i in range(20)] + ["River stone", "stone river", "stone river", "", None]
+    docs = _documents(spark, texts)
+    target = docs.where("doc_id % 3 = 0")
+
+    def grams(text):
+        words = (text or "").lower()
+        words = words.split() if words.isascii() else list(words)
+        return words + list(zip(words, words[1:], strict=False))
+
+    every, good = Counter(g for t in texts for g in grams(t)), Counter(g for t in texts[::3] for g in grams(t))
+
+    def loss(text, counts):
+        found = grams(text)
+        return -sum(math.log2((counts[g] + 1) / (counts.total() + len(every))) for g in found) / len(found) if found else None
+
+    for most in (lm_score.MAX_COMMON, 3):  # common ones that are counted apart
+        monkeypatch.setattr(lm_score, "MAX_COMMON", most)
+        for background in (None, docs):
+            for r in lm_score.score_documents(docs, target, background).collect():
+                assert r.n_tokens == len(grams(texts[r.doc_id]))
+                assert r.target_loss == pytest.approx(loss(texts[r.doc_id], good))
+                assert r.background_loss == pytest.approx(loss(texts[r.doc_id], every))
+
+
 def test_encoding_equals_the_library_and_decodes_to_the_text():
     with open(ranks_file(), "rb") as file:
         codec = bpe.Codec(file.read())
