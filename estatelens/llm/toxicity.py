@@ -28,7 +28,7 @@ from estatelens.operators.lineage import cut_lineage
 #: Letters that a sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
-#: Longest word that is restored; longer ones hold keys, numbers or markup.
+#: Longest word that is restored, a run of one letter counting once; longer ones hold keys, numbers or markup.
 LONGEST = 24
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.7
@@ -41,11 +41,14 @@ MIN_TOXIC = 3
 MIN_SURPRISE = 15.0
 _FOLDS = 5
 
-_SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]([ .\-_*])(?:[^\W_]\1){2,}[^\W_])(?![^\W_])")
+_LETTER = r"(?:[^\W_]|[@$!|+€*])"
+_SPACED = re.compile(rf"(?<![^\W_])(?:{_LETTER}([ .\-_*])(?:{_LETTER}\1){{2,}}{_LETTER})(?![^\W_])")
 _TOKEN = re.compile(r"\S+")
-_EDGES = ".,;:?!\"'()[]{}<>#%&*|=-_~`/\\"
-#: What gives a disguised word away: a sign among its letters, or a letter drawn out.
-_DISGUISE = re.compile(r"[01345789@$!|+€*.\-_]|(.)\1\1")
+_MARKS = ".,;:?\"'()[]{}<>#%&=-_~`/\\"
+#: At the edge of a word these are marks or letters.
+_EITHER = "!|*"
+#: What gives a disguised word away: a sign among its letters, or a letter written more than once.
+_DISGUISE = re.compile(r"[01345789@$!|+€*.\-_]|(.)\1")
 
 
 @dataclass
@@ -56,9 +59,11 @@ class Restorer:
     losses: np.ndarray
     places: np.ndarray
     known: dict[str, str] = field(default_factory=dict)
+    bits: dict[str, float] = field(default_factory=dict)
 
     def words(self, text: str) -> list[str]:
-        """The words of a text, in lower case, without marks at their edges, restored."""
+        """The words of a text, in lower case, without marks at their edges, restored.
+        A word with several readings has them all, with spaces between."""
         text = _SPACED.sub(lambda m: m[0].replace(m[1], ""), text.lower())
         found = []
         for token in _TOKEN.findall(text):
@@ -66,21 +71,19 @@ class Restorer:
             if word is None:
                 if len(self.known) >= 300_000:
                     self.known.clear()
-                word = self.known[token] = self.restore(token)
+                word = self.known[token] = " ".join(dict.fromkeys(map(self.restore, _readings(token))))
             found.append(word)
         return found
 
-    def restore(self, token: str) -> str:
-        bare = token.strip(_EDGES)
-        if len(bare) > LONGEST or not _DISGUISE.search(bare) or not any(c.isalpha() for c in bare):
+    def restore(self, bare: str) -> str:
+        if not _DISGUISE.search(bare) or not any(c.isalpha() for c in bare):
             return bare
         # A lattice column for each run of one character: what it may stand for.
         columns = []
         for sign, run in groupby(c for c in bare if c not in ".-_"):
             length = sum(1 for _ in run)
-            lengths = (length,) if length < 3 else (1, 2)
-            columns.append([c * n for c in LOOKALIKES.get(sign, sign) for n in lengths])
-        return self._likeliest(columns)
+            columns.append([c * n for c in LOOKALIKES.get(sign, sign) for n in range(1, min(length, 2) + 1)])
+        return self._likeliest(columns) if len(columns) <= LONGEST else bare
 
     def _likeliest(self, columns: list[list[str]]) -> str:
         paths = {"  ": (0.0, "")}  # by the last two characters: bits so far, letters so far
@@ -90,21 +93,37 @@ class Restorer:
                 for option in options:
                     cost, end = bits, last
                     for c in option:
-                        cost += self._bits(end + c)
-                        end = end[1] + c
+                        three = end + c
+                        more = self.bits.get(three)
+                        cost += self._bits(three) if more is None else more
+                        end = three[1:]
                     if end not in ahead or cost < ahead[end][0]:
                         ahead[end] = cost, letters + option
             paths = ahead
         return min(paths.values())[1].strip()
 
     def _bits(self, three: str) -> float:
+        if len(self.bits) >= 300_000:
+            self.bits.clear()
         a, b, c = (int(self.places[ord(x)]) for x in three)
-        return float(self.losses[(a * VOCABULARY + b) * VOCABULARY + c])
+        found = self.bits[three] = float(self.losses[(a * VOCABULARY + b) * VOCABULARY + c])
+        return found
+
+
+def _readings(token: str) -> list[str]:
+    """A token without the marks at its edges, and with those that may be letters."""
+    wide = token.strip(_MARKS)
+    bare = wide.strip(_EITHER + _MARKS)
+    if wide == bare or not any(c.isalpha() for c in bare):
+        return [bare]
+    at = wide.index(bare)
+    fronts, backs = ({"": 0, edge.strip(_MARKS): 0} for edge in (wide[:at], wide[at + len(bare):]))
+    return [front + bare + back for front in fronts for back in backs]
 
 
 def beginnings(word: str) -> list[str]:
-    """What a word is known by: itself, and its first 4 to 8 letters."""
-    return [word, *(word[:n] + "-" for n in range(4, min(len(word), 9)))] if len(word) > 2 else []
+    """What a word is known by, in each of its readings: itself, and its first 4 to 8 letters."""
+    return [b for one in word.split(" ") if len(one) > 2 for b in (one, *(one[:n] + "-" for n in range(4, min(len(one), 9))))]
 
 
 def _evidence(words: list[str], weights: dict[str, float], cache: dict[str, float]) -> tuple[float, float, float]:

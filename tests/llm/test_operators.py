@@ -189,6 +189,18 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert scores[0] < 0.3 and min(scores[1:]) > 0.7
 
 
+def test_every_disguise_of_an_insult_is_seen_through(spark):
+    # Mild insults and their disguises, made up for the test.
+    texts = [_words(60, i) + (f" you {('imbecile', 'scoundrel')[i // 4 % 2]}" if i % 4 == 0 else "") for i in range(240)]
+    docs = _documents(spark, texts)
+    model = toxicity.fit(docs, docs.select("doc_id", "text", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    disguised = ["sscounddrel", "scoundr" + "e" * 30 + "l", "$ c o u n d r e l", "! m b e c i l e", "i m b e c ! l e!", "!mbecile", "|mbecile", "(*mbecile)"]
+    asked = _documents(spark, [_words(60, 999), *(f"{_words(60, 998)} you {word}" for word in disguised)])
+    scores = [r.score for r in asked.select("doc_id", model.score(F.col("text")).alias("score")).orderBy("doc_id").collect()]
+    assert scores[0] < 0.3
+    assert {word: score for word, score in zip(disguised, scores[1:], strict=True) if score < 0.7} == {}
+
+
 def test_fingerprints_of_long_texts(spark):
     lines = [f"line {i}" for i in range(20_000)]
     changed = ["new " + line if i % 10 == 0 else line for i, line in enumerate(lines)]
