@@ -7,7 +7,7 @@ alike as asked for. With more cells than this bound, some cells of two such sets
 be equal (pigeonhole): sets of similar size are joined on their cells, and all
 candidates are verified on the shingles themselves.
 
-Copies and large families of near copies don't lead to all pairs. Equal sets count as
+Unless links are to be counted, large families of near copies don't lead to all pairs. Equal sets count as
 one. Each set is first compared with the most central of those it shares cells with, and
 what that links is one component; only sets that share a cell across components are
 compared after that. There are more cells than the bound by a margin, so that linked sets
@@ -220,16 +220,20 @@ def _verified(docs: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFra
         both.where(DENOMINATOR * common >= NUMERATOR * (F.size("_a") + F.size("_b") - common)).select("a", "b").distinct())
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, *, count_links: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that a document is linked with over
     any number of links, or its own. Documents without words link with nothing, nor
     does a row without a ``doc_id``. Repeated rows and copies share a component.
+
+    With ``count_links`` all pairs that may be linked are compared, and ``n_links`` is the number of
+    other documents that a document is linked with itself, copies included.
     """
     docs = docs.select("doc_id", "text")
     sets = cut_lineage(docs.mapInArrow(_identify, "doc_id long, n_shingles long, set_id long"))
-    distinct = sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    distinct = sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), *([F.count_distinct("doc_id").alias("copies")] if count_links else []))
 
     per_cell, per_set = Window.partitionBy("cell"), Window.partitionBy("set_id", "band")
     shared = F.min("set_id").over(per_cell) != F.max("set_id").over(per_cell)
@@ -242,6 +246,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumns({"shared": shared, "crowd": F.count(F.lit(1)).over(per_cell)})
         .where("shared").drop("shared", "cells"))
 
+    links = _verified(docs, distinct, _across(shared)) if count_links else _joining_links(docs, distinct, shared)
+    named = (distinct.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
+             .withColumn("component", F.coalesce("component", "set_id")))
+    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    found = named.join(smallest, "component").select("set_id", "component_id", *(["copies"] if count_links else []))
+    counted = []
+    if count_links:
+        both = links.unionAll(links.select("b", "a")).toDF("set_id", "other").distinct()
+        others = (both.join(distinct.select(F.col("set_id").alias("other"), "copies"), "other")
+                  .groupBy("set_id").agg(F.sum("copies").alias("others")))
+        found = found.join(others, "set_id", "left")
+        counted = [F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(),
+                          F.col("copies") - 1 + F.coalesce("others", F.lit(0))).otherwise(0).alias("n_links")]
+    return (sets.join(found, "set_id", "left")
+            .select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
+                    .otherwise(F.col("doc_id")).alias("component_id"), *counted))
+
+
+def _joining_links(docs: DataFrame, distinct: DataFrame, shared: DataFrame) -> DataFrame:
+    """Enough of the links to tell the components."""
+    per_cell, per_set = Window.partitionBy("cell"), Window.partitionBy("set_id", "band")
     # First, each set is compared with one other. In a family of near copies that is the
     # one whose cells are the commonest, which is the least changed.
     central = F.max(F.struct("common", "set_id")).over(per_cell)["set_id"]
@@ -250,15 +275,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("count", "b", "band")).alias("best"))
                .select("best.band", "a", "best.b"))
     links = _verified(docs, distinct, nearest)
-    links = links.unionByName(_verified(docs, distinct, _across(shared, connected_components(links))))
-
-    named = (distinct.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("component", F.coalesce("component", "set_id")))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = named.join(smallest, "component").select("set_id", "component_id")
-    return (sets.join(found, "set_id", "left")
-            .select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id")))
+    return links.unionByName(_verified(docs, distinct, _across(shared, connected_components(links))))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
@@ -275,15 +292,17 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     return left.select(*docs.columns)
 
 
-def _across(shared: DataFrame, known: DataFrame) -> DataFrame:
+def _across(shared: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Pairs of sets in different components that may be linked, and the band they meet in.
+    Without ``known`` components, each set is one of its own.
 
     Linked sets share more than ``spare`` cells, so they still meet when each leaves out
     that many of its cells, if all leave out those that most sets have."""
     commonest = Window.partitionBy("set_id", "band").orderBy(F.desc("crowd"), "cell")
-    placed = (shared.withColumn("place", F.row_number().over(commonest)).where("place > spare")
-              .join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .select("cell", "band", "set_id", F.coalesce("component", "set_id").alias("component")))
+    placed = shared.withColumn("place", F.row_number().over(commonest)).where("place > spare")
+    placed = (placed.withColumn("component", F.col("set_id")) if known is None
+              else placed.join(known.withColumnRenamed("node", "set_id"), "set_id", "left"))
+    placed = placed.select("cell", "band", "set_id", F.coalesce("component", "set_id").alias("component"))
     split = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     left = cut_lineage(placed.join(split.select("cell"), "cell"))
     right = left.select("cell", F.col("set_id").alias("b"), F.col("component").alias("_component"))

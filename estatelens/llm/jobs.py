@@ -69,8 +69,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near copies that each document belongs to."""
-    return jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
+    """The group of near copies that each document belongs to, and how many it is linked with."""
+    return jaccard.near_duplicates(_table(spark, tables_dir, "documents"), count_links=True)
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

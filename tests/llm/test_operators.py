@@ -119,7 +119,8 @@ def _brute_components(texts):
             for j, b in enumerate(sets):
                 if a and b and 5 * len(a & b) >= 4 * len(a | b):
                     smallest[i] = smallest[j] = min(smallest[i], smallest[j])
-    return {i: (len(s), smallest[i]) for i, s in enumerate(sets)}
+    links = [sum(i != j and bool(a and b) and 5 * len(a & b) >= 4 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)]
+    return {i: (len(s), smallest[i], links[i]) for i, s in enumerate(sets)}
 
 
 def test_near_duplicates_equal_brute_force(spark):
@@ -131,8 +132,11 @@ def test_near_duplicates_equal_brute_force(spark):
             for _ in range(edits * len(words) // 120 + edits % 2):
                 changed[rng.randrange(len(changed))] = f"new{rng.random()}"
             texts.append(" ".join(changed))
+    expected = _brute_components(texts)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(_documents(spark, texts)).collect()}
-    assert got == _brute_components(texts)
+    assert got == {i: (n, component) for i, (n, component, _) in expected.items()}
+    counted = jaccard.near_duplicates(_documents(spark, texts), count_links=True).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in counted} == expected
     kept = jaccard.keep_one_of_each(_documents(spark, texts)).collect()
     assert sorted(r.doc_id for r in kept) == sorted({c for _, c in got.values()})
 
