@@ -60,13 +60,14 @@ def mix_sources(docs: DataFrame, *, block_words: int = BLOCK_WORDS) -> tuple[Dat
     """Mix documents by source; returns the documents' part in it, and the mix.
 
     The first result has a row for each row of ``docs``: ``row_id``, ``doc_id``,
-    ``source``, ``size`` (words in the text), ``source_size`` and ``target``. The
+    ``source``, ``size`` (words in the text), ``text_hash``, ``source_size`` and ``target``. The
     second has a row for each piece of a document in the mix: ``shard``, ``source_no``
     and ``slot``, ``used`` (times its block came before), ``row_id``, and
     ``first_word`` and ``end_word``, counted in the document from 0. Documents without words aren't in
     the mix. A null source is a source of its own. Every run gives the same mix.
     """
-    sized = numbered(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")))
+    sized = numbered(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"),
+                                 F.xxhash64("text").alias("text_hash")))
     targets = mix_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     blocks_in = F.ceil(F.col("source_size") / block_words)
     sources = (targets.withColumn("blocks", blocks_in)
@@ -75,8 +76,10 @@ def mix_sources(docs: DataFrame, *, block_words: int = BLOCK_WORDS) -> tuple[Dat
     documents = sized.alias("d").join(
         sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select("d.*", "source_no", "source_size", "target")
 
-    placed = running_start(documents.where("size > 0").select("row_id", "doc_id", "source_no", "size"),
-                           "source_no", "size", F.xxhash64("doc_id", F.lit(_SEED)), "start")
+    # Rows without a doc_id are spread by their text.
+    order = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_hash")), F.lit(_SEED))
+    placed = running_start(documents.where("size > 0").select("row_id", "doc_id", "source_no", "size", "text_hash"),
+                           "source_no", "size", order, "start")
     block_start = F.col("block") * block_words
     pieces = (placed.withColumn("block", F.explode(F.expr(
                   f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
@@ -118,20 +121,20 @@ def mixed_documents(docs: DataFrame, *, block_words: int = BLOCK_WORDS) -> DataF
 
     ``text`` has the parts of the document that were drawn, in their order, with the white space
     behind each word as it was; ``n_chars`` is its length. Rows that share ``doc_id``,
-    ``source`` and number of words are taken for copies of one document.
+    ``source`` and text are taken for copies of one document.
     """
     documents, mix = mix_sources(docs, block_words=block_words)
     piece = F.struct(F.col("first_word").cast("int").alias("first"), F.col("end_word").cast("int").alias("end"))
     drawn = (mix.groupBy("row_id", "used").agg(F.sort_array(F.collect_list(piece)).alias("_pieces"))
-             .join(documents.select("row_id", "doc_id", "source", "size"), "row_id"))
-    whole = (docs.withColumn("_size", count_words(F.col("text"))).where("_size > 0")
-             .dropDuplicates(["doc_id", "source", "_size"]))
+             .join(documents.select("row_id", "doc_id", "source", "size", "text_hash"), "row_id"))
+    whole = (docs.withColumns({"_size": count_words(F.col("text")), "_hash": F.xxhash64("text")}).where("_size > 0")
+             .dropDuplicates(["doc_id", "source", "_size", "_hash"]))
     words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     text = F.transform(F.array(words), lambda all_words: F.array_join(F.transform(
         "_pieces", lambda p: F.array_join(F.slice(all_words, p["first"] + 1, p["end"] - p["first"]), "")), ""))[0]
     same = [whole["doc_id"].eqNullSafe(drawn["doc_id"]), whole["source"].eqNullSafe(drawn["source"]),
-            whole["_size"] == drawn["size"]]
-    return (whole.join(drawn.select("doc_id", "source", "size", "_pieces"), same)
+            whole["_size"] == drawn["size"], whole["_hash"] == drawn["text_hash"]]
+    return (whole.join(drawn.select("doc_id", "source", "size", "text_hash", "_pieces"), same)
             .select(*[whole[c] for c in docs.columns], "_pieces")
             .withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
             .select(*docs.columns))

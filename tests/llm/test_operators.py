@@ -174,6 +174,12 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert all(set(text.split()) <= set(texts[i].split()) for i, text in mixed.items())
 
 
+def test_mix_keeps_texts_without_an_id_apart(spark):
+    texts = {" ".join(f"w{i}x{k}" for k in range(50)) for i in range(40)}
+    docs = _documents(spark, sorted(texts), ("a",)).withColumn("doc_id", F.lit(None).cast("long"))
+    assert {r.text for r in mixing.mixed_documents(docs, block_words=50).collect()} == texts
+
+
 def test_licence_phrases_are_found_at_their_words(spark):
     filler = " ".join(["word"] * 30)
     texts = [f"{filler} MIT License, {filler} mit-license", "gnu general\npublic LICENSE v3", "general gnu public license", "CC BY-NC 4.0"]
