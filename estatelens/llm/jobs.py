@@ -12,7 +12,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import bpe, fingerprints, jaccard, licenses, lm_score, mixing, quality, sharding, toxicity, url_filter
+from estatelens.llm import (
+    alignment,
+    bpe,
+    fingerprints,
+    jaccard,
+    licenses,
+    lm_score,
+    mixing,
+    quality,
+    sharding,
+    top_scores,
+    toxicity,
+    url_filter,
+)
 
 #: The rules that ``judge_urls`` applies: host, path and verdict.
 URL_RULES = (
@@ -27,9 +40,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder`` or else in ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def ranks_file(folder: str | None = None) -> str:
-    """The token ranks for many languages, in ``folder`` or else in ``TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    """The token ranks for many languages."""
+    return tokenizer_file("byte_bpe_multi_50k.tiktoken", folder)
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +123,20 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_documents(_table(spark, tables_dir, "documents"), folder).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth one, in steps of 1/256."""
+    def step(x):
+        x = x.cast("double")
+        return F.when(~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(256 * x))
+
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.transform("embedding", step).alias("vector"))
+    return top_scores.top_scores(vectors, F.col("vec_id") % 50 == 0)
+
+
+def align_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer fit together in each document."""
+    return alignment.align_tokenizers(
+        _table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    ).withColumnRenamed("groups", "groups_sha256")

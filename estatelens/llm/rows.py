@@ -1,11 +1,13 @@
-"""Row numbers and running totals that need no global sort."""
+"""Row numbers and running totals that need no global sort, and tables kept between steps."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.operators.lineage import cut_lineage
+from estatelens.operators.lineage import cut_lineage, ensure_checkpoint_dir
 
 #: Slices that a group's rows are dealt over for a running total.
 SLICES = 1024
@@ -17,6 +19,14 @@ def numbered(df: DataFrame, name: str = "row_id") -> DataFrame:
     return cut_lineage(df.withColumn(name, F.monotonically_increasing_id()))
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the checkpoint folder and read it back from there:
+    smaller than a checkpoint, and a reader gets only the columns that it needs."""
+    folder = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def running_start(df: DataFrame, group: str, value: str, order: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` over the rows that come before a row in its group.
 
