@@ -1,11 +1,10 @@
 """Exact search for the vectors with the highest inner product.
 
 Each block of vectors keeps one list per component, sorted by that component's value. A
-query reads the tops of all lists together, deeper step by step, and never looks a vector
-up. What it has read of a vector, plus the ends of the lists that it hasn't been seen in,
-bounds the vector's score from below; plus the depth that these lists have reached, from
-above. Reading stops once a vector not yet seen can't be among the best. Those that still
-can are resolved to final scores.
+query reads all lists from the top. What it has read of a vector, plus the depth that the
+other lists have reached, bounds the vector's score from above. The leaders of a first look
+bound the best scores from below. Reading stops once a vector that no list has shown yet
+can't be among the best, and those that still can are resolved to final scores.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from estatelens.llm.rows import numbered
 #: Vectors whose lists are sorted together, and queries that read them in one task.
 BLOCK = 8192
 QUERIES = 4096
-#: How much of each list is read before the bounds are looked at, as shares of its length.
-STEPS = (1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2)
+#: How many vectors that lead after a first look get their final scores at once.
+FIRST = 128
 
 
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -79,43 +78,56 @@ def _search_block(listed: tuple, queries: tuple, k: int) -> pa.RecordBatch:
     width = min(vectors.shape[1], wanted.shape[1])  # what one side lacks adds nothing
     lists = SortedLists(vectors[:, :width])
     found = []
-    for query_row, query_id, query in zip(query_rows, query_ids, wanted[:, :width], strict=True):
-        at = lists.candidates(query, k + 1)  # one more, as the query may find itself
-        at = at[rows[at] != query_row]
-        scores = vectors[at, :width] @ query
-        best = np.lexsort((ids[at], -scores))[:k]
-        found.append((np.full(len(best), query_row), np.full(len(best), query_id), ids[at][best], scores[best]))
+    for query_row, query_id, query in zip(query_rows, query_ids, wanted[:, :width].astype(float), strict=True):
+        at, scores = lists.best(query, k + 1)  # one more, as the query may find itself
+        other = rows[at] != query_row
+        at, scores = at[other], scores[other]
+        first = np.lexsort((ids[at], -scores))[:k]
+        found.append((np.full(len(first), query_row), np.full(len(first), query_id), ids[at][first], scores[first].astype(np.int64)))
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*found, strict=True)],
                                       ["query_row", "query_id", "vec_id", "score"])
 
 
 class SortedLists:
-    """One list per component, by falling value; read from its end, it is the list by rising value."""
+    """Each component's list by falling value, and by rising value for queries that are negative there."""
 
     def __init__(self, vectors: np.ndarray):
-        self.order = np.ascontiguousarray(np.argsort(-vectors, axis=0, kind="stable").T)
-        self.values = np.take_along_axis(vectors.T, self.order, axis=1)
-
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Positions of all vectors that may be among the ``k`` best, ties included."""
-        n = self.order.shape[1]
+        self.vectors = vectors.astype(float)
+        falling = np.argsort(-vectors, axis=0, kind="stable").T
+        self.order = np.stack([falling[:, ::-1], falling])
+        self.values = np.take_along_axis(vectors.T[None], self.order, axis=2).astype(float)
+
+    def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of the ``k`` best vectors, and of all that equal the last of them."""
+        n, first = self.order.shape[2], max(FIRST, k)
         used = np.flatnonzero(query)
-        weights = query[used, None]
-        falling = weights[:, 0] > 0
-        least = np.where(falling, self.values[used, -1], self.values[used, 0]) * weights[:, 0]
-        for depth in (int(n * step) for step in STEPS):
-            if depth < k or not len(used):
-                continue
-            ids = np.where(falling[:, None], self.order[used, :depth], self.order[used, :-depth - 1:-1])
-            gains = np.where(falling[:, None], self.values[used, :depth], self.values[used, :-depth - 1:-1]) * weights
-            reached = gains[:, -1]
-            ids = ids.ravel()
-            lower = least.sum() + np.bincount(ids, (gains - least[:, None]).ravel(), n)
-            kth = np.partition(lower, n - k)[n - k]
-            if reached.sum() >= kth:
-                continue  # a vector that no list has shown yet may still be among the best
-            upper = reached.sum() + np.bincount(ids, (gains - reached[:, None]).ravel(), n)
-            able = np.flatnonzero(upper >= kth)
-            if len(able) <= max(4 * k, n // 16) or depth >= n // 2:
-                return able
-        return np.arange(n)
+        if n <= first or not len(used):
+            return np.arange(n), self.vectors @ query
+        sides, weights = (query[used] > 0).astype(int), query[used]
+
+        # The final scores of those that lead after a first look are a bound for the k-th best.
+        lead = np.argpartition(self._read(sides, used, weights, n // 32 + 1)[0], n - first)[n - first:]
+        kth = np.partition(self.vectors[lead] @ query, first - k)[first - k]
+
+        # Read on until a vector that no list has shown yet would score less.
+        low, high = 1, n
+        while low < high:
+            depth = (low + high) // 2
+            if weights @ self.values[sides, used, depth - 1] < kth:
+                high = depth
+            else:
+                low = depth + 1
+        gains, reached = self._read(sides, used, weights, low)
+        able = np.flatnonzero(reached + gains >= kth)
+        # Reading them all in their order is quicker than picking most of them.
+        scores = (self.vectors @ query)[able] if 2 * len(able) > n else self.vectors[able] @ query
+        high = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+        return able[high], scores[high]
+
+    def _read(self, sides: np.ndarray, used: np.ndarray, weights: np.ndarray, depth: int) -> tuple[np.ndarray, float]:
+        """How much each vector has above the depth that the lists have reached, and the score of that depth:
+        together the most that the vector can score."""
+        gains = self.values[sides, used, :depth] * weights[:, None]
+        reached = gains[:, -1].copy()
+        gains -= reached[:, None]
+        return np.bincount(self.order[sides, used, :depth].ravel(), gains.ravel(), self.order.shape[2]), reached.sum()
