@@ -26,10 +26,12 @@ from tokenizers import Tokenizer
 from estatelens.llm.rows import written
 
 #: Characters whose documents are looked up together.
-SHEET_CHARS = 4_000_000
+SHEET_CHARS = 1_000_000
+#: Characters whose new words are aligned together.
+TOGETHER_CHARS = 100_000
 
 #: How much text of words is remembered by a task before it starts anew.
-REMEMBERED_CHARS = 3_000_000
+REMEMBERED_CHARS = 6_000_000
 
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
@@ -49,16 +51,16 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Alignment(NamedTuple):
-    """Groups as text; how many tokens of each, groups and links; linked ids and how often (a pair may come again)."""
+    """Digest of the groups' ids; how many tokens of each, groups and links; linked ids and how often (a pair may come again)."""
 
-    groups: bytes
+    groups: str
     counts: tuple[int, int, int, int]
     pairs: np.ndarray
     times: np.ndarray
 
 
 #: What a null or empty text has, and one that the tokens don't add up to.
-NOTHING = Alignment(b"", (0, 0, 0, 0), np.array([], np.int64), np.array([], np.int64))
+NOTHING = Alignment("", (0, 0, 0, 0), np.array([], np.int64), np.array([], np.int64))
 
 
 class TokenAligner:
@@ -91,16 +93,23 @@ class TokenAligner:
         self.groups: list[bytes | None] = []
         self.counts, self.links, self.link_ends, self.chars = array("q"), array("q"), array("q", [0]), 0
 
-    def align(self, text: str | None) -> Alignment:
-        """Align a text with a space put before it."""
-        if not text:
-            return NOTHING
+    def align(self, texts: list[str | None]) -> Iterator[Alignment]:
+        """Align each text with a space put before it."""
         if self.chars > REMEMBERED_CHARS:
             self._forget()
+        split = [self.cut.split(f" {text}") if text else [] for text in texts]
+        new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self.known]
+        last = {w for w in new if w[-1].isspace()}  # ends of texts, which can't have words after them
+        if len(new) > len(last):
+            self._learn([w for w in new if w not in last])
+        for word in last:
+            self._learn([word])
+        return map(self._joined, split)
+
+    def _joined(self, words: list[str]) -> Alignment:
+        if not words:
+            return NOTHING
         known = self.known
-        words = self.cut.split(f" {text}")
-        if new := [w for w in dict.fromkeys(words) if w not in known]:
-            self._learn(new)
         places = [*map(known.__getitem__, words)]
         groups = [*map(self.groups.__getitem__, places)]
         if None in groups:
@@ -110,7 +119,7 @@ class TokenAligner:
         first, sizes = ends[kinds], ends[kinds + 1] - ends[kinds]
         at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
         counts = times @ np.frombuffer(self.counts, np.int64).reshape(-1, 4)[kinds]
-        return Alignment(b";".join(groups), tuple(counts.tolist()), np.frombuffer(self.links, np.int64)[at], np.repeat(times, sizes))
+        return Alignment(hashlib.sha256(b";".join(groups)).hexdigest(), tuple(counts.tolist()), np.frombuffer(self.links, np.int64)[at], np.repeat(times, sizes))
 
     def _learn(self, words: list[str]) -> None:
         """Align words, each of which begins with a space, as one text."""
@@ -187,17 +196,21 @@ def align_tokenizers(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
             files.append(sc.broadcast(file.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, ids, found, size = TokenAligner(*(f.value for f in files)), [], [], 0
+        aligner = TokenAligner(*(f.value for f in files))
+        ids, texts, found, waiting, size = [], [], [], 0, 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                text = text.as_py()
                 ids.append(doc_id)
-                found.append(aligner.align(text))
-                size += len(text or "") + 100
-                if size > SHEET_CHARS:
-                    yield _sheet(ids, found)
-                    ids, found, size = [], [], 0
-        if found:
+                texts.append(text.as_py())
+                waiting += len(texts[-1] or "") + 100
+                if waiting > TOGETHER_CHARS:
+                    found += aligner.align(texts)
+                    texts, waiting, size = [], 0, size + waiting
+                    if size > SHEET_CHARS:
+                        yield _sheet(ids, found)
+                        ids, found, size = [], [], 0
+        if ids:
+            found += aligner.align(texts)
             yield _sheet(ids, found)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -234,12 +247,11 @@ def _sheet(ids: list[pa.Scalar], found: list[Alignment]) -> pa.RecordBatch:
     times = np.concatenate([x.times for x in found])
     ends = np.cumsum([0, *(len(x.pairs) for x in found)])
     totals = np.bincount(places, times, len(kinds)).astype(np.int64)
-    digests = [hashlib.sha256(x.groups).hexdigest() if x.groups else "" for x in found]
     return pa.RecordBatch.from_arrays([
         pa.array([*(i.as_py() for i in ids), None], ids[0].type),
         pa.array([uuid.uuid4().hex] * (len(found) + 1)),
         *(pa.array([*x, 0], pa.int64()) for x in zip(*(x.counts for x in found), strict=True)),
-        pa.array([*digests, None]),
+        pa.array([*(x.groups for x in found), None]),
         pa.ListArray.from_arrays(pa.array([*ends, ends[-1]], pa.int32()), pa.array(places, pa.int32())),
         pa.ListArray.from_arrays(pa.array([*ends, ends[-1] + len(kinds)], pa.int32()), pa.array(np.concatenate([times, totals]))),
         pa.array([None] * len(found) + [kinds], pa.list_(pa.int64())),

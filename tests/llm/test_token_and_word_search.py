@@ -73,6 +73,7 @@ def _aligned(text, a, b, letters):
 
 def test_alignment_equals_brute_force_on_all_kinds_of_characters(spark, monkeypatch):
     monkeypatch.setattr(alignment, "SHEET_CHARS", 2_000)  # several sheets
+    monkeypatch.setattr(alignment, "TOGETHER_CHARS", 300)
     monkeypatch.setattr(alignment, "REMEMBERED_CHARS", 500)
     files = [tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     rng = random.Random(8)
