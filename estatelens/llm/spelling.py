@@ -33,8 +33,10 @@ _FAR = 2
 
 def count_words(docs: DataFrame, least_length: int = 7, least_times: int = 2) -> DataFrame:
     """``word`` and ``n``, how often it occurs in the ``text`` of ``docs``. Only A-Z are lower-cased."""
-    words = docs.select(F.explode(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(LETTERS), F.lit(0))).alias("word"))
-    return (words.where(F.length("word") >= least_length).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("word"))
+    # Each spelling is lower-cased once, not each occurrence.
+    spelt = found.where(F.length("word") >= least_length).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return (spelt.groupBy(lower_ascii(F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
             .where(F.col("n") >= least_times))
 
 
