@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -26,10 +27,25 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encodings that a codec remembers, of matches and of their parts.
-_REMEMBERED = 400_000
+_REMEMBERED = 100_000
 _LONGEST_REMEMBERED = 64
 
 
+class _Known(dict):
+    """Ids of the matches met so far; others are encoded when they are looked up."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        self.encode = encode
+
+    def __missing__(self, match: str) -> tuple[int, ...]:
+        ids = self.encode(match)
+        if len(match) <= _LONGEST_REMEMBERED:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[match] = ids
+        return ids
+
+
 class Codec:
     """Encodes and decodes by ranks: the lines of a ``.tiktoken`` file, each a token in
     base64 and its rank, which is also its id."""
@@ -39,26 +55,21 @@ class Codec:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(split)
-        self.known: dict[str | bytes, tuple[int, ...]] = {}
+        self.known = _Known(lambda match: self._match(match.encode()))
+        self.parts: dict[bytes, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> array:
         """The ids of a text, without special tokens."""
-        ids, known = array("i"), self.known
-        for match in self.split.findall(text):
-            part = known.get(match)
-            if part is None:
-                part = self._remember(match, self._match(match.encode()))
-            ids.extend(part)
-        return ids
+        return array("i", [*chain.from_iterable(map(self.known.__getitem__, self.split.findall(text)))])
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def _remember(self, key: str | bytes, ids: tuple[int, ...]) -> tuple[int, ...]:
-        if len(key) <= _LONGEST_REMEMBERED:
-            if len(self.known) >= _REMEMBERED:
-                self.known.clear()
-            self.known[key] = ids
+    def _remember(self, data: bytes, ids: tuple[int, ...]) -> tuple[int, ...]:
+        if len(data) <= _LONGEST_REMEMBERED:
+            if len(self.parts) >= _REMEMBERED:
+                self.parts.clear()
+            self.parts[data] = ids
         return ids
 
     def _match(self, data: bytes) -> tuple[int, ...]:
@@ -69,7 +80,7 @@ class Codec:
         """Encode the halves, then join them."""
         if len(data) == 1:
             return (self.ranks[data],)
-        ids = self.known.get(data)
+        ids = self.parts.get(data)
         if ids is None:
             half = len(data) // 2
             ids = self._remember(data, self._join(self._tree(data[:half]), self._tree(data[half:])))
@@ -79,7 +90,7 @@ class Codec:
         before = after = 1
         while True:
             data = self.decode(left[-before:] + right[:after])
-            window = self.known.get(data) or self._remember(data, self._merge(data))
+            window = self.parts.get(data) or self._remember(data, self._merge(data))
             left_holds = before >= len(left) or window[0] == left[-before]
             right_holds = after >= len(right) or window[-1] == right[after - 1]
             if left_holds and right_holds:
@@ -103,10 +114,17 @@ class Codec:
         return tuple([self.ranks[data[a:b]] for a, b in zip(cuts, cuts[1:], strict=False)])
 
 
-@lru_cache(maxsize=2)
-def _codec(ranks: bytes, split: str) -> Codec:
-    """One codec for all batches that a Python worker gets."""
-    return Codec(ranks, split)
+def _texts(texts: pa.Array) -> Iterator[str]:
+    """One text at a time; an empty one for null."""
+    return (text.as_py() or "" for text in texts)
+
+
+def _id_lists(encoded: Iterable[array]) -> pa.Array:
+    values, offsets = array("i"), array("i", [0])
+    for ids in encoded:
+        values.extend(ids)
+        offsets.append(len(values))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
 
 
 class TextCodec:
@@ -116,20 +134,30 @@ class TextCodec:
         with open(ranks_path, "rb") as file:
             ranks = spark.sparkContext.broadcast(file.read())
 
-        def ids_of(texts: pa.Array) -> pa.Array:
-            codec, values, offsets = _codec(ranks.value, split), array("i"), array("i", [0])
-            for text in texts.to_pylist():
-                values.extend(codec.encode(text or ""))
-                offsets.append(len(values))
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
-
-        def bytes_of(lists: pa.Array) -> pa.Array:
-            codec = _codec(ranks.value, split)
-            return pa.array([ids if ids is None else codec.decode(ids) for ids in lists.to_pylist()], pa.binary())
-
-        def round_trip(texts: pa.Array) -> pa.Array:
-            ids = ids_of(texts)
-            return pa.StructArray.from_arrays([ids, bytes_of(ids)], ["ids", "decoded"])
+        # Each task has a codec of its own, so that nothing stays in memory after it.
+        def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = Codec(ranks.value, split)
+            for texts in batches:
+                yield _id_lists(map(codec.encode, _texts(texts)))
+
+        def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = Codec(ranks.value, split)
+            for lists in batches:
+                yield pa.array([ids if ids is None else codec.decode(ids) for ids in lists.to_pylist()], pa.binary())
+
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = Codec(ranks.value, split)
+            for texts in batches:
+                decoded: list[bytes] = []
+
+                def encoded(texts: pa.Array = texts, decoded: list[bytes] = decoded) -> Iterator[array]:
+                    for text in _texts(texts):
+                        ids = codec.encode(text)
+                        decoded.append(codec.decode(ids))
+                        yield ids
+
+                ids = _id_lists(encoded())
+                yield pa.StructArray.from_arrays([ids, pa.array(decoded, pa.binary())], ["ids", "decoded"])
 
         ids_type = ArrayType(IntegerType())
         self._encode, self._decode = F.arrow_udf(ids_of, ids_type), F.arrow_udf(bytes_of, BinaryType())

@@ -81,7 +81,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     third = F.crc32(F.col("doc_id").cast("string")) % 3
     labels = _table(spark, tables_dir, "labels").where(third != 1).select("doc_id", "toxic")
-    model = toxicity.fit(docs, docs.join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return (docs.select("doc_id", (third == 1).alias("held_out"), model.score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")))
 

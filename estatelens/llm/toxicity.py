@@ -164,18 +164,20 @@ class ToxicityModel:
         return score(text)
 
 
-def fit(texts: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
-    """Learn spelling from every row of ``texts`` (a ``text`` column), and what is toxic
-    from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1), of which the
-    ``max_labelled`` documents with the smallest hash of their ``doc_id`` are used.
+def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
+    """Learn spelling from every row of ``docs`` (``doc_id``, ``text``), and what is toxic from those
+    that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names, of which the ``max_labelled`` with the
+    smallest hash of their ``doc_id`` are used.
+
+    A document with several labels is toxic if one says so; repeated rows of ``docs`` count each time.
 
     To weigh the evidence fairly, each fifth of the labelled documents is looked at
     with word weights learned from the others. Without documents of both kinds, every
     text gets the share of toxic ones, or 0.5 if there are none at all.
     """
-    lower = texts.select(F.lower("text").alias("text"))
+    lower = docs.select(F.lower("text").alias("text"))
     vocabulary = learn_vocabulary(lower)
-    spelling = texts.sparkSession.sparkContext.broadcast((learn_losses(lower, vocabulary), places_of(vocabulary)))
+    spelling = docs.sparkSession.sparkContext.broadcast((learn_losses(lower, vocabulary), places_of(vocabulary)))
 
     @F.arrow_udf(ArrayType(StringType()))
     def restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -188,10 +190,11 @@ def fit(texts: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED)
         return pa.array([list({b for w in words for b in beginnings(w)}) for words in columns.to_pylist()],
                         pa.list_(pa.string()))
 
-    labelled = labelled.where(F.col("toxic").isNotNull())
-    chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    # The ids are chosen before any text is read, so that texts are neither joined by shuffle nor sorted.
+    chosen = (labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     sample = cut_lineage(
-        labelled.join(F.broadcast(cut_lineage(chosen)), "doc_id")
+        docs.select("doc_id", "text").join(F.broadcast(cut_lineage(chosen)), "doc_id")
         .select(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(_FOLDS)).cast("int").alias("fold"),
                 F.col("toxic").cast("int").alias("toxic"), restored("text").alias("words")))
     kinds = np.zeros((_FOLDS, 2))
