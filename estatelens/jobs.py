@@ -9,18 +9,22 @@ tables that come from a catalog or a stream.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatelens.plans import agents as ag
 from estatelens.plans import approx as ap
 from estatelens.plans import buyers as by
 from estatelens.plans import explorer as ex
+from estatelens.plans import financing as fi
 from estatelens.plans import geo
 from estatelens.plans import insights as ins
 from estatelens.plans import loading as lo
 from estatelens.plans import maintenance as mt
 from estatelens.plans import models as md
+from estatelens.plans import price_history as ph
 from estatelens.plans import price_index as pi
 from estatelens.plans import pricing as pr
 from estatelens.plans import quality as qa
@@ -30,6 +34,7 @@ from estatelens.schemas import TABLES
 from estatelens.sources import (
     clean_buyers,
     current_table,
+    describe_table,
     export_csv,
     open_tables,
     preview,
@@ -37,7 +42,8 @@ from estatelens.sources import (
     replace_table,
     run_sql,
 )
-from estatelens.sources.tables import describe_schema, new_version_path
+from estatelens.sources.tables import new_version_path
+from estatelens.streaming import sale_changes as sc
 
 
 # Pricing
@@ -225,6 +231,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return new_version_path(output_root(spark) + "/runs", job)
 
 
+def run_table(name: str) -> str:
+    """A catalog table name that no other run uses."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
 def _details_args(spark: SparkSession, tables_dir: str):
     t = open_tables(spark, tables_dir)
     return t.listings, t.agents, t.home_sales
@@ -344,15 +355,25 @@ def reload_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns of the five typed tables with simple SQL type names and positions."""
-    frames = [describe_schema(spark, name, df.schema)
-              for name, df in open_tables(spark, tables_dir).as_dict().items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    """Columns of the five loaded tables with simple SQL type names and positions."""
+    out = None
+    for name in TABLES:
+        table = run_table(name)
+        lo.load_table(spark, name, _raw(tables_dir, name), output_root(spark) + "/tables", table)
+        columns = describe_table(spark, table).withColumn("table_name", F.lit(name))
+        out = columns if out is None else out.unionByName(columns)
     return out
 
 
+def table_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the five tables from creation to removal, in a database of their own."""
+    database = run_table("lifecycle")
+    spark.sql(f"CREATE DATABASE {database}")
+    report = lo.table_lifecycle(spark, {name: _raw(tables_dir, name) for name in TABLES}, output_root(spark) + "/tables", database)
+    spark.sql(f"DROP DATABASE {database}")  # fails unless all its tables are gone
+    return report
+
+
 def preview_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five cleaned buyers with the smallest buyer_id."""
     return preview(clean_buyers(open_tables(spark, tables_dir).buyers), "buyer_id", 5)
@@ -483,23 +504,22 @@ def approx_days_on_market_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 # Table maintenance and the price index
 
 def merge_sales_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the keyed sales table of one home_sales export, in a folder of its own.
+    """Build the keyed sales table of one home_sales export, as a table of its own.
 
-    To keep a table current over many exports, call ``merge_sales_into`` with its path.
+    To keep a table current over many exports, call ``merge_sales_into`` with its name.
     """
-    root = run_folder(spark, "merge_sales_increment")
     increment = open_tables(spark, tables_dir).home_sales
-    return mt.merge_sales_into(spark, increment, f"{root}/sales_by_key", f"{root}/sales_quarantine")
+    return mt.merge_sales_into(spark, increment, run_table("sales_by_key"), run_table("sales_quarantine"),
+                               output_root(spark) + "/tables")
 
 
 def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the one-row-per-listing table of one listings export, in a folder of its own.
+    """Build the one-row-per-listing table of one listings export, as a table of its own.
 
-    To keep a table current over many exports, call ``upsert_listings_into`` with its path.
+    To keep a table current over many exports, call ``upsert_listings_into`` with its name.
     """
-    root = run_folder(spark, "upsert_listings")
     export = open_tables(spark, tables_dir).listings
-    return mt.upsert_listings_into(spark, export, f"{root}/listings_current")
+    return mt.upsert_listings_into(spark, export, run_table("listings_current"), output_root(spark) + "/tables")
 
 
 def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -513,6 +533,11 @@ def nearest_unsold_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.nearest_unsold_listings(t.listings, t.home_sales)
 
 
+def comparable_sales_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return geo.comparable_sales_estimate(t.listings, t.home_sales)
+
+
 def listing_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     points, _ = geo.listing_location_clusters(t.listings, t.home_sales)
@@ -563,3 +588,37 @@ def agent_sell_through(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_yearly_median_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.city_yearly_median_price(open_tables(spark, tables_dir).listings)
+
+
+# Price history, sale changes and buyers over time
+
+def _parquet(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
+
+
+def listing_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ph.listing_price_revisions(_parquet(spark, tables_dir, "listing_exports"))
+
+
+def price_cut_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ph.price_cut_outcomes(_parquet(spark, tables_dir, "listing_exports"), open_tables(spark, tables_dir).home_sales)
+
+
+def apply_sale_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the stream of sale changes to its end, into a table of its own, and return the current sales.
+
+    To keep a table current, call ``follow_changes`` with its name and a lasting checkpoint."""
+    table, folder = run_table("sales_by_number"), run_folder(spark, "apply_sale_changes")
+    # A stream takes a single file only if its path is a pattern.
+    changes = sc.arriving_changes(spark, f"{tables_dir.rstrip('/')}/sale_changes.parque[t]")
+    sc.follow_changes(changes, table, folder, f"{folder}/_checkpoint").awaitTermination()
+    return sc.current_sales(spark, table)
+
+
+def lender_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fi.lender_exposure(open_tables(spark, tables_dir).buyers, _parquet(spark, tables_dir, "buyer_persons"),
+                              apply_sale_changes(spark, tables_dir))
+
+
+def buyer_repeat_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fi.buyer_repeat_purchases(open_tables(spark, tables_dir).buyers, _parquet(spark, tables_dir, "buyer_persons"))

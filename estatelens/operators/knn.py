@@ -142,3 +142,49 @@ def k_nearest(points: DataFrame, group: str, k: int = 5, sites_per_cell: float =
     for a in answers[1:]:
         out = out.unionByName(a)
     return out.join(pts, "_pk").select(group, "id", "lat", "lon", "rank", "neighbor_id", "distance_km")
+
+
+def k_nearest_of(points: DataFrame, sites: DataFrame, group: str, k: int, tie_order: list[str],
+                 sites_per_cell: float = 2.0) -> DataFrame:
+    """For each of ``points`` (``point_id``, ``group``, ``lat``, ``lon``), the k nearest ``sites`` of its
+    group, which have ``lat``, ``lon`` and the columns ``tie_order`` that equal distances go by.
+
+    Returns ``point_id``, ``distance_km`` and ``tie_order``, up to k rows a point. The search is that of
+    ``k_nearest``: a point looks around its cell, and on a coarser grid if it can't be sure yet.
+    ``point_id`` must be unique. A place keeps the k sites that come first in ``tie_order``.
+    """
+    salted = sites.select(group, "lat", "lon", F.struct(*tie_order).alias("site")).withColumn("_p", F.spark_partition_id())
+    local = Window.partitionBy(group, "lat", "lon", "_p").orderBy("site")
+    places = (salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+              .groupBy(group, "lat", "lon").agg(F.slice(F.array_sort(F.collect_list("site")), 1, k).alias("found"))
+              .transform(cut_lineage))
+    cells = _cell_sizes(places, group, sites_per_cell)
+    places = places.join(cells.select(group, "_c0"), group)
+    open_points = points.select("point_id", group, "lat", "lon").join(cells, group).transform(cut_lineage)
+    around = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    per_point = Window.partitionBy("point_id")
+    answers = None
+    for level in range(MAX_LEVELS + 1):
+        pairs = open_points.agg(F.sum("_sites")).first()[0]
+        if pairs is None and answers is not None:  # no point is open
+            break
+        last = level == MAX_LEVELS or (pairs or 0) <= FEW_PAIRS
+        size = F.lit(720.0) if last else F.col("_c0") * float(GROWTH ** level)
+        cell_x, cell_y = F.floor((F.col("lon") + 180) / size), F.floor((F.col("lat") + 90) / size)
+        listed = places.select(group, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "found", cell_x.alias("_x"), cell_y.alias("_y"))
+        steps = F.array(F.lit(0)) if last else around
+        asked = (open_points.withColumn("_dx", F.explode(steps)).withColumn("_dy", F.explode(steps))
+                 .select("point_id", group, "lat", "lon", (cell_x + F.col("_dx")).alias("_x"), (cell_y + F.col("_dy")).alias("_y")))
+        near = (asked.join(listed, [group, "_x", "_y"])
+                .select("point_id", haversine_km("lat", "lon", "_lat", "_lon").alias("distance_km"), F.explode("found").alias("site"))
+                .withColumn("_rank", F.row_number().over(per_point.orderBy("distance_km", "site"))).where(F.col("_rank") <= k))
+        if not last:
+            judged = (near.withColumn("_kth", F.max("distance_km").over(per_point)).withColumn("_found", F.count(F.lit(1)).over(per_point))
+                      .join(open_points.select("point_id", "lat", size.alias("_cell")), "point_id"))
+            near = judged.where((F.col("_found") >= k) & (F.col("_kth") < _outside_bound_km(F.col("lat"), F.col("_cell"))))
+        near = near.select("point_id", "distance_km", "site.*").transform(cut_lineage)
+        answers = near if answers is None else answers.unionByName(near)
+        if last:
+            break
+        open_points = open_points.join(near.select("point_id").distinct(), "point_id", "left_anti").transform(cut_lineage)
+    return answers

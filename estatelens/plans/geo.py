@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.operators.kmeans import kmeans_by_group
-from estatelens.operators.knn import k_nearest
+from estatelens.operators.knn import k_nearest, k_nearest_of
+from estatelens.operators.lineage import cut_lineage
 from estatelens.plans.sales import unsold_rows
 from estatelens.plans.sqlbase import CLEAN_TABLES
 
@@ -53,6 +54,48 @@ SELECT listing_id, rank, neighbor_id, distance_km FROM ranked WHERE rank <= 5
 """
 
 
+def comparable_sales_estimate(listings: DataFrame, sales: DataFrame, k: int = 5) -> DataFrame:
+    """Estimate each unsold home from the ``k`` nearest sold homes of its city and type.
+
+    The estimate is the home's area times the median price per square foot of these sales.
+    Homes are distinct rows with a city, a type, a positive area and real coordinates; a home
+    sold at several prices gives several comparables. Homes without comparables have none,
+    and a null distance and estimate."""
+    columns = ["listing_id", "city", "property_type", "sqft", "latitude", "longitude"]
+    homes = (listings.select(*columns).dropna().where("sqft > 0 AND NOT (latitude = 0 AND longitude = 0)").distinct()
+             .withColumns({"market": F.struct("city", "property_type"), "lat": F.col("latitude"), "lon": F.col("longitude")}))
+    # A number for each home, kept in a checkpoint so that it stays the same.
+    unsold = (homes.join(sales.select("listing_id").distinct(), "listing_id", "left_anti")
+              .select(F.monotonically_increasing_id().alias("point_id"), "listing_id", "market", "sqft", "lat", "lon")
+              .transform(cut_lineage))
+    sold = homes.join(sales.where("sale_price > 0").select("listing_id", "sale_price").distinct(), "listing_id")
+    near = k_nearest_of(unsold, sold, "market", k, ["listing_id", "sale_price", "sqft"])
+    found = near.groupBy("point_id").agg(
+        F.count(F.lit(1)).alias("comparables"), F.max("distance_km").alias("farthest_km"),
+        F.median(F.col("sale_price") / F.col("sqft")).alias("price_per_sqft"))
+    return unsold.join(found, "point_id", "left").select(
+        "listing_id", F.coalesce("comparables", F.lit(0)).cast("long").alias("comparables"), "farthest_km",
+        (F.col("sqft") * F.col("price_per_sqft")).alias("estimated_price"))
+
+
+COMPARABLE_SALES_ESTIMATE_SQL = CLEAN_TABLES + """
+, h AS (SELECT DISTINCT listing_id, city, property_type, sqft, latitude, longitude FROM l
+        WHERE city IS NOT NULL AND property_type IS NOT NULL AND sqft > 0 AND latitude IS NOT NULL AND longitude IS NOT NULL
+          AND NOT (latitude = 0 AND longitude = 0)),
+sold AS (SELECT DISTINCT h.*, sale_price FROM h JOIN s USING (listing_id) WHERE sale_price > 0),
+unsold AS (SELECT row_number() OVER () AS id, * FROM h WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.listing_id = h.listing_id)),
+pairs AS (
+  SELECT u.id, c.listing_id, c.sale_price, c.sqft,
+         2 * 6371.0088 * asin(least(1, sqrt(pow(sin(radians(c.latitude - u.latitude) / 2), 2)
+           + cos(radians(u.latitude)) * cos(radians(c.latitude)) * pow(sin(radians(c.longitude - u.longitude) / 2), 2)))) AS km
+  FROM unsold u JOIN sold c USING (city, property_type)),
+near AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY id ORDER BY km, listing_id, sale_price, sqft) <= 5)
+SELECT any_value(u.listing_id) AS listing_id, count(near.id) AS comparables, max(km) AS farthest_km,
+       any_value(u.sqft) * median(sale_price / near.sqft) AS estimated_price
+FROM unsold u LEFT JOIN near USING (id) GROUP BY id
+"""
+
+
 def listing_location_clusters(listings: DataFrame, sales: DataFrame, k: int = 5,
                               iterations: int = 15) -> tuple[DataFrame, DataFrame]:
     """Group unsold locations into up to k territories per city by k-means.

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from estatelens.plans.sqlbase import CLEAN_TABLES
 from estatelens.schemas import TABLES
-from estatelens.sources import clean_buyers, current_table, read_raw, replace_table
+from estatelens.sources import clean_buyers, create_table, current_table, drop_table, read_raw, replace_table
+from estatelens.sources.tables import new_version_path
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,40 @@ def reload_all_tables(spark: SparkSession, sources: Mapping[str, RawExport], roo
     return out
 
 
+def table_lifecycle(spark: SparkSession, sources: Mapping[str, RawExport], root: str, database: str) -> DataFrame:
+    """Create, fill, widen and drop the typed tables in ``database``, and report on each stage.
+
+    Stages: ``created`` (empty, only if absent), ``loaded``, ``created_again`` (which leaves the rows as
+    they are), ``widened`` (the same rows with the time of loading) and ``dropped``. One row per stage and
+    table: ``present``, and its ``column_count`` and ``row_count`` while it exists.
+    """
+    names = {table: f"{database}.{table}" for table in TABLES}
+
+    def create() -> None:
+        for table, name in names.items():
+            create_table(spark, name, table, new_version_path(root, table))
+
+    def load() -> None:
+        for table, name in names.items():
+            load_table(spark, table, sources[table], root, name)
+
+    def widen() -> None:
+        for name in names.values():
+            replace_table(current_table(spark, name).withColumn("loaded_at", F.current_timestamp()), name, root)
+
+    def drop() -> None:
+        for name in names.values():
+            drop_table(spark, name)
+
+    report = []
+    for stage, run in {"created": create, "loaded": load, "created_again": create, "widened": widen, "dropped": drop}.items():
+        run()
+        for table, name in names.items():
+            held = current_table(spark, name) if spark.catalog.tableExists(name) else None
+            report.append((stage, table, held is not None, held and len(held.columns), held and held.count()))
+    return spark.createDataFrame(report, "stage string, table_name string, present boolean, column_count bigint, row_count bigint")
+
+
 # What each load writes, as reference SQL over the raw exports.
 LOAD_LISTINGS_SQL = CLEAN_TABLES + "SELECT * FROM l"
 LOAD_PROPERTY_ATTRIBUTES_SQL = CLEAN_TABLES + "SELECT * FROM p"

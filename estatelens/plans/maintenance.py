@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from estatelens.operators.lineage import cut_lineage
 from estatelens.plans.sqlbase import CLEAN_TABLES
 from estatelens.schemas import HOME_SALES, LISTINGS
-from estatelens.sources.partitions import read_partitions, replace_partitions
+from estatelens.sources.partitions import partitioned_table, replace_partitions
 
 SALE_KEY = ["listing_id", "date_sold"]
 MERGED_SALE_COLUMNS = ["listing_id", "date_sold", "sale_price", "days_on_market", "recorded_at"]
@@ -46,39 +46,37 @@ def merge_quarantine(current: DataFrame | None, undated: DataFrame) -> DataFrame
     return rows.distinct()
 
 
-def merge_sales_into(spark: SparkSession, increment: DataFrame, table_path: str,
-                     quarantine_path: str) -> DataFrame:
-    """Merge one increment into the keyed sales table stored at ``table_path``.
+def merge_sales_into(spark: SparkSession, increment: DataFrame, table: str, quarantine: str, root: str) -> DataFrame:
+    """Merge one increment into the keyed catalog table ``table``, whose files lie under ``root``.
 
     The table is partitioned by month of sale and only the months the
     increment touches are replaced: their current rows and the increment are
     reduced to one winner per key, cut from the table's lineage by a
-    checkpoint, then written as the new version of those months. The undated
-    rows go to the quarantine, partitioned by month recorded, the same way.
+    checkpoint, then written as those months' new files. The undated
+    rows go to the table ``quarantine``, partitioned by month recorded, the same way.
     Re-applying an increment, also after a stop at any point, ends with the
-    same rows. Returns the whole table; ``read_partitions`` reads it later.
+    same rows. Returns the whole table.
     """
     month = F.trunc("date_sold", "month").alias("sale_month")
     dated = increment.where(F.col("date_sold").isNotNull()).select(*MERGED_SALE_COLUMNS)
     months = dated.select(month).distinct()
     rows = dated
-    current = read_partitions(spark, table_path, "sale_month")
+    current = partitioned_table(spark, table)
     if current is not None:
         rows = rows.unionByName(current.join(months, "sale_month", "left_semi").select(*MERGED_SALE_COLUMNS))
     merged = latest_sale_per_key(rows).withColumn("sale_month", month).transform(cut_lineage)
-    replace_partitions(merged, table_path, "sale_month", "listing_id")
+    merged_table = replace_partitions(merged, table, root, "sale_month", "listing_id")
 
     recorded = F.trunc(F.col("recorded_at").cast("date"), "month").alias("recorded_month")
     undated = (increment.where(F.col("date_sold").isNull()).select(*HOME_SALES.fieldNames())
                .withColumn("recorded_month", recorded))
-    held = read_partitions(spark, quarantine_path, "recorded_month")
+    held = partitioned_table(spark, quarantine)
     if held is not None:
         touched = undated.select(F.col("recorded_month").alias("_touched")).distinct()
         held = held.join(touched, F.col("recorded_month").eqNullSafe(F.col("_touched")), "left_semi")
         undated = undated.unionByName(held.select(*undated.columns))
-    replace_partitions(undated.distinct().transform(cut_lineage), quarantine_path, "recorded_month", "listing_id")
-    table = read_partitions(spark, table_path, "sale_month")
-    return (merged if table is None else table).select(*MERGED_SALE_COLUMNS)
+    replace_partitions(undated.distinct().transform(cut_lineage), quarantine, root, "recorded_month", "listing_id")
+    return merged_table.select(*MERGED_SALE_COLUMNS)
 
 
 MERGE_SALES_INCREMENT_SQL = CLEAN_TABLES + """
@@ -122,9 +120,9 @@ def upsert_listings(current: DataFrame | None, export: DataFrame) -> DataFrame:
 LISTING_BUCKETS = 256  # hash buckets of listing_id in the current-listings table
 
 
-def upsert_listings_into(spark: SparkSession, export: DataFrame, table_path: str,
+def upsert_listings_into(spark: SparkSession, export: DataFrame, table: str, root: str,
                          buckets: int = LISTING_BUCKETS) -> DataFrame:
-    """Fold one listings export into the current-listings table at ``table_path``.
+    """Fold one listings export into the catalog table ``table``, whose files lie under ``root``.
 
     The table is partitioned by a hash bucket of listing_id; only the buckets
     holding ids of this export are read, merged with it and rewritten, so a
@@ -133,11 +131,9 @@ def upsert_listings_into(spark: SparkSession, export: DataFrame, table_path: str
     """
     bucket = F.pmod(F.xxhash64("listing_id"), F.lit(buckets)).cast("int").alias("listing_bucket")
     rows = export.select(*LISTINGS.fieldNames())
-    held = read_partitions(spark, table_path, "listing_bucket")
+    held = partitioned_table(spark, table)
     if held is not None:
         touched = rows.select(bucket).distinct()
         rows = rows.unionByName(held.join(touched, "listing_bucket", "left_semi").select(*LISTINGS.fieldNames()))
     current = current_listing_versions(rows).withColumn("listing_bucket", bucket).transform(cut_lineage)
-    replace_partitions(current, table_path, "listing_bucket", "listing_id")
-    table = read_partitions(spark, table_path, "listing_bucket")
-    return (current if table is None else table).select(*LISTINGS.fieldNames())
+    return replace_partitions(current, table, root, "listing_bucket", "listing_id").select(*LISTINGS.fieldNames())

@@ -1,60 +1,52 @@
-"""Tables of which single partitions are replaced, so that a stop loses nothing.
-
-Rows are only ever added: each replacement writes its partitions under a version of its
-own, in ``<path>/rows``, and then one small file in ``<path>/live`` that lists them. A
-partition's rows are those of the latest version listed for it. So readers see a whole
-replacement or none of it, and what a stopped run left behind never counts. One writer at a
-time may replace partitions of a table. Earlier versions are kept; removing them is
-a retention decision for the operator.
+"""Catalog tables of which single partitions are replaced, so that a stop loses nothing.
+
+New rows of a partition are written to a new folder first; then the catalog's entry for this
+partition is pointed at it. So ``spark.table`` reads each partition either as it was or as it
+is now. A stop in between leaves some partitions as they were, and running the merge again
+brings them up to date. Earlier folders are kept; removing them is a retention decision for
+the operator. One writer at a time may replace partitions of a table.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = "_version"
-
-
-def _live(spark: SparkSession, path: str, partition: str) -> DataFrame | None:
-    """The version that counts for each partition; None before the first replacement."""
-    try:
-        listed = spark.read.parquet(f"{path}/live")
-    except AnalysisException as error:
-        # A stopped first run can leave the folder without a file in it.
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    return listed.groupBy(partition).agg(F.max(_VERSION).alias(_VERSION))
-
-
-def read_partitions(spark: SparkSession, path: str, partition: str) -> DataFrame | None:
-    """The table's current rows, with the column ``partition``; None if it has none yet."""
-    live = _live(spark, path, partition)
-    if live is None:
-        return None
-    versions = [r[0] for r in live.select(_VERSION).distinct().collect()]  # at most one a partition
-    if not versions:
-        return None
-    rows = (spark.read.parquet(f"{path}/rows").where(F.col(_VERSION).isin(versions))
-            .withColumn(partition, F.col(partition).cast(live.schema[partition].dataType)))
-    live = live.select(F.col(partition).alias("_live_partition"), F.col(_VERSION).alias("_live_version"))
-    current = (F.col(_VERSION) == F.col("_live_version")) & F.col(partition).eqNullSafe(F.col("_live_partition"))
-    return rows.join(live, current, "left_semi").drop(_VERSION)
-
-
-def replace_partitions(rows: DataFrame, path: str, partition: str, *order: str) -> None:
-    """Replace all partitions that ``rows`` has rows of. ``rows`` must not be read from
-    the table lazily in a way that changes between two reads; cut its lineage first."""
-    live = _live(rows.sparkSession, path, partition)
-    last = None if live is None else live.agg(F.max(_VERSION)).first()[0]
-    version = f"v{int(last[1:13]) + 1 if last else 1:012d}-{uuid.uuid4().hex}"
+from estatelens.sources.tables import _qualified, _quote_path, columns_ddl, current_table, new_version_path
+
+
+def partitioned_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """The table's current rows; None if there is no table yet."""
+    return current_table(spark, name) if spark.catalog.tableExists(_qualified(spark, name)) else None
+
+
+def replace_partitions(rows: DataFrame, name: str, root: str, partition: str, *order: str) -> DataFrame:
+    """Replace all partitions of table ``name`` that ``rows`` has rows of, and return the table.
+
+    ``partition`` is a column of dates or whole numbers, or null. ``rows`` may come from
+    the table itself, as its old files stay where they are.
+    """
+    spark, short = rows.sparkSession, name.split(".")[-1]
+    name = _qualified(spark, name)
+    rows = rows.select(*[c for c in rows.columns if c != partition], partition)
+    location = new_version_path(root, short)
     # Range-partitioning gives each task a contiguous run of partitions, so the write makes
     # about tasks + partitions files, not tasks x partitions.
-    (rows.withColumn(_VERSION, F.lit(version)).repartitionByRange(partition, *order)
-     .write.mode("append").partitionBy(_VERSION, partition).parquet(f"{path}/rows"))
-    (rows.select(partition).distinct().withColumn(_VERSION, F.lit(version)).coalesce(1)
-     .write.mode("append").parquet(f"{path}/live"))
+    rows.repartitionByRange(partition, *order).write.partitionBy(partition).parquet(location)
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} ({columns_ddl(rows.schema)}) USING parquet PARTITIONED BY (`{partition}`) "
+                  f"LOCATION '{_quote_path(root.rstrip('/'))}/{short}/unlisted'")
+    written = spark.read.schema(rows.schema).parquet(location).select(F.col(partition).cast("string")).distinct()
+    listed = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    new = []
+    for (value,) in written.collect():  # one short value for each partition
+        folder = f"{partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        part = f"PARTITION (`{partition}` = {'null' if value is None else repr(value)})"
+        place = f"LOCATION '{_quote_path(f'{location}/{folder}')}'"
+        if folder in listed:
+            spark.sql(f"ALTER TABLE {name} {part} SET {place}")
+        else:
+            new.append(f"{part} {place}")
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+    return current_table(spark, name)

@@ -41,6 +41,11 @@ def _quote_path(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def columns_ddl(fields) -> str:
+    """Column definitions for SQL; tables don't enforce that a column has no nulls."""
+    return T.StructType([T.StructField(f.name, f.dataType) for f in fields]).toDDL()
+
+
 def new_version_path(root: str, table: str) -> str:
     """A fresh, never reused folder for one write of ``table`` under ``root``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -60,27 +65,33 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def replace_table(df: DataFrame, name: str, root: str) -> str:
-    """Full refresh of ``name``'s rows and schema, atomically for readers.
+    """Full refresh of ``name``'s rows, atomically for readers; new columns are added.
 
     The rows are written to a new version folder under ``root``; the write job
     commits all its files or none. Only then does the catalog entry move to
-    the new folder (or get created). Rerunning after a stop at any point ends
-    with the same table. Returns the new location.
+    the new folder (or get created). The entry is never dropped in between: columns
+    that it lacks are added first and read as null until it moves, and those that ``df``
+    lacks stay and read as null. A column of another type raises ``ValueError`` before
+    anything is written. Rerunning after a stop at any point ends with the same table.
+    Returns the new location.
     """
     spark = df.sparkSession
     name = _qualified(spark, name)
+    exists = spark.catalog.tableExists(name)
+    held = {f.name.lower(): f.dataType for f in spark.table(name).schema} if exists else {}
+    for f in df.schema:
+        if held.get(f.name.lower(), f.dataType) != f.dataType:
+            raise ValueError(f"{name}: column {f.name!r} is {f.dataType.simpleString()}, "
+                             f"but the table has {held[f.name.lower()].simpleString()}; drop the table first")
     location = new_version_path(root, name.split(".")[-1])
     df.write.mode("errorifexists").format("parquet").save(location)
     quoted = _quote_path(location)
-    if spark.catalog.tableExists(name):
-        if spark.table(name).schema == spark.read.parquet(location).schema:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
-        else:
-            # The schema changed: the entry must be recreated.
-            spark.sql(f"DROP TABLE {name}")
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{quoted}'")
+    if exists:
+        if added := [f for f in df.schema if f.name.lower() not in held]:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns_ddl(added)})")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{quoted}'")
+        spark.sql(f"CREATE TABLE {name} ({columns_ddl(df.schema)}) USING parquet LOCATION '{quoted}'")
     spark.catalog.refreshTable(name)
     return location
 
@@ -102,14 +113,9 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return describe_schema(spark, name.split(".")[-1], schema)
 
 
-def simple_type_name(dtype: T.DataType) -> str:
-    """SQL type name; a wall-clock timestamp is reported as plain 'timestamp'."""
-    return "timestamp" if isinstance(dtype, T.TimestampNTZType) else dtype.simpleString()
-
-
 def describe_schema(spark: SparkSession, table_name: str, schema: T.StructType) -> DataFrame:
     """One (table_name, column_name, data_type, position) row per column."""
-    rows = [(table_name.lower(), f.name.lower(), simple_type_name(f.dataType), pos)
+    rows = [(table_name.lower(), f.name.lower(), f.dataType.simpleString(), pos)
             for pos, f in enumerate(schema.fields, start=1)]
     return spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string, position bigint")

@@ -28,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from estatelens.functions import month_start
 from estatelens.operators.lineage import cut_lineage
 from estatelens.schemas import HOME_SALES
-from estatelens.sources import conform, replace_table
-from estatelens.sources.partitions import read_partitions, replace_partitions
+from estatelens.sources import conform, current_table, replace_table
+from estatelens.sources.partitions import partitioned_table, replace_partitions
 
 SALE_COLUMNS = HOME_SALES.fieldNames()
 
@@ -139,9 +139,9 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(right, cond, "left_anti")
 
 
-def upsert_totals(totals: DataFrame, keys: list[str], partition: Column, path: str, checkpoint: str,
+def upsert_totals(totals: DataFrame, keys: list[str], partition: Column, table: str, root: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Keep the Parquet table at ``path`` equal to the running ``totals``, per key.
+    """Keep the catalog table ``table`` equal to the running ``totals``, per key.
 
     Update mode hands each micro-batch only the keys whose totals changed,
     with their new absolute values. The batch replaces those keys in the
@@ -156,11 +156,11 @@ def upsert_totals(totals: DataFrame, keys: list[str], partition: Column, path: s
         spark = batch.sparkSession
         fresh = batch.withColumn("_part", partition)
         rows = fresh
-        held = read_partitions(spark, path, "_part")
+        held = partitioned_table(spark, table)
         if held is not None:
             touched = held.join(fresh.select("_part").distinct(), "_part", "left_semi")
             rows = _null_safe_anti(touched, fresh, keys).unionByName(fresh)
-        replace_partitions(rows.transform(cut_lineage), path, "_part", *keys)
+        replace_partitions(rows.transform(cut_lineage), table, root, "_part", *keys)
 
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -169,9 +169,9 @@ def upsert_totals(totals: DataFrame, keys: list[str], partition: Column, path: s
     return writer.start()
 
 
-def read_totals(spark: SparkSession, path: str) -> DataFrame:
+def read_totals(spark: SparkSession, table: str) -> DataFrame:
     """The table kept by ``upsert_totals``, without its partition column."""
-    return read_partitions(spark, path, "_part").drop("_part")
+    return current_table(spark, table).drop("_part")
 
 
 def month_partition(date_col: str = "date_sold") -> Column:
@@ -191,11 +191,10 @@ def run_sales_streams(spark: SparkSession, source_dir: str, root: str, listings:
                       available_now: bool = True) -> list[StreamingQuery]:
     """Start every sales stream over the landing folder ``source_dir``.
 
-    Ingest appends to ``<root>/home_sales_stream``; monthly and per-agent
-    totals are kept in the catalog tables stream_monthly_sales,
-    stream_late_sales and stream_agent_revenue, per-day-and-city totals in
-    ``<root>/stream_daily_city_sales`` (read them with ``read_totals``), late
-    rows in ``<root>/late_sales``. Progress lives under ``<root>/_checkpoints``, one
+    Ingest appends to ``<root>/home_sales_stream`` and late rows to
+    ``<root>/late_sales``; totals are kept in the catalog tables stream_monthly_sales,
+    stream_late_sales, stream_agent_revenue and stream_daily_city_sales (read the last
+    with ``read_totals``). Progress lives under ``<root>/_checkpoints``, one
     folder per query, so restarting with the same ``root`` resumes each.
     ``available_now`` processes what has landed and stops; otherwise the
     queries keep running on a one-minute trigger.
@@ -217,5 +216,5 @@ def run_sales_streams(spark: SparkSession, source_dir: str, root: str, listings:
         maintain_table(agent_revenue_totals(distinct(), listings, agents), "stream_agent_revenue", tables,
                        f"{ck}/agents", available_now),
         upsert_totals(daily_city_totals(distinct(), listings), ["date_sold", "city"], month_partition(),
-                      f"{root}/stream_daily_city_sales", f"{ck}/daily_city", available_now),
+                      "stream_daily_city_sales", tables, f"{ck}/daily_city", available_now),
     ]

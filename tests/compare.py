@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["listings", "property_attributes", "agents", "home_sales", "buyers"]
+TABLES = ["listings", "property_attributes", "agents", "home_sales", "buyers", "listing_exports", "sale_changes", "buyer_persons"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

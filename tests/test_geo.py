@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from estatelens import jobs
+from estatelens.operators import knn
 from estatelens.operators.kmeans import kmeans_by_group
 from estatelens.operators.knn import _cell_sizes, k_nearest
 from estatelens.plans import geo
@@ -62,3 +64,24 @@ def test_clusters_cover_every_unsold_point(spark, sf_dir):
     got = jobs.listing_location_clusters(spark, sf_dir)
     assert got.count() == points.count()
     assert got.where(F.col("cluster").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("few_pairs", [100, knn.FEW_PAIRS])
+def test_estimates_from_comparables_match_all_pairs(spark, sf_dir, odd_dir, monkeypatch, few_pairs):
+    monkeypatch.setattr(knn, "FEW_PAIRS", few_pairs)  # also search level by level
+    for tables_dir in (odd_dir, sf_dir) if few_pairs > 100 else (odd_dir,):
+        found = jobs.comparable_sales_estimate(spark, tables_dir)
+        columns, expected = duckdb_rows(tables_dir, geo.COMPARABLE_SALES_ESTIMATE_SQL)
+        assert found.columns == columns
+        assert_same_rows(found.collect(), expected)
+
+
+def test_comparables_at_one_place_go_by_id_and_price(spark):
+    listings = spark.createDataFrame(
+        [("U", "C", "House", 100.0, 10.0, 20.0), ("V", "C", "Villa", 100.0, 10.0, 20.0)]
+        + [(f"S{i}", "C", "House", 10.0, 10.0, 20.0 + (i == 0)) for i in range(7)],
+        "listing_id string, city string, property_type string, sqft double, latitude double, longitude double")
+    sales = spark.createDataFrame([(f"S{i}", 100.0 * i + 10) for i in range(7)] + [("S1", 20.0), ("S1", 20.0)], "listing_id string, sale_price double")
+    found = {r.listing_id: tuple(r)[1:] for r in geo.comparable_sales_estimate(listings, sales).collect()}
+    # S1 at 20 and 110, then S2, S3 and S4.
+    assert found == {"U": (5, 0.0, 100 * 21.0), "V": (0, None, None)}

@@ -15,7 +15,9 @@ from estatelens.schemas import BUYERS, TABLES
 from estatelens.sources import (
     SchemaMismatch,
     clean_buyers,
+    current_table,
     export_csv,
+    open_tables,
     read_csv,
     read_csv_export,
     read_json,
@@ -59,7 +61,7 @@ def test_describe_tables_lists_43_columns(spark, sf_dir):
     assert {k: len(v) for k, v in by_table.items()} == {
         "listings": 9, "property_attributes": 13, "agents": 9, "home_sales": 5, "buyers": 7}
     recorded = [r for r in by_table["home_sales"] if r.column_name == "recorded_at"][0]
-    assert (recorded.data_type, recorded.position) == ("timestamp", 5)
+    assert (recorded.data_type, recorded.position) == ("timestamp_ntz", 5)
 
 
 def test_clean_buyers_rule(spark):
@@ -256,3 +258,34 @@ def test_csv_writes_every_digit_without_an_exponent(spark, scratch_dir):
     assert [v if v is None else float(v) for _, v in sorted(text.items())] == values
     assert text[0] == "1" + "0" * 20 and text[1] == "0." + "0" * 24 + "1"
     assert not any("E" in v for v in text.values() if v)
+
+
+def test_tables_are_created_filled_widened_and_dropped(spark, odd_dir):
+    rows = {(r.stage, r.table_name): tuple(r)[2:] for r in jobs.table_lifecycle(spark, odd_dir).collect()}
+    assert len(rows) == 25
+    for name, df in open_tables(spark, odd_dir).as_dict().items():
+        width, count = len(df.columns), df.count()
+        assert [rows[stage, name] for stage in ("created", "loaded", "created_again", "widened", "dropped")] == [
+            (True, width, 0), (True, width, count), (True, width, count), (True, width + 1, count), (False, None, None)]
+
+
+def test_readers_find_a_whole_table_at_each_step_of_a_schema_change(spark, scratch_dir, monkeypatch):
+    name = jobs.run_table("widened")
+    replace_table(spark.range(3).selectExpr("id AS a"), name, scratch_dir)
+    seen = []
+
+    def reading(self, text, *args, run=type(spark).sql, **kwargs):
+        found = run(self, text, *args, **kwargs)
+        if text.startswith(("ALTER", "CREATE", "DROP")):
+            seen.append(sorted(r.a for r in current_table(self, name).collect()))
+        return found
+
+    monkeypatch.setattr(type(spark), "sql", reading)
+    replace_table(spark.range(5).selectExpr("'x' AS b", "id AS a"), name, scratch_dir)
+    assert seen == [[0, 1, 2], [0, 1, 2, 3, 4]]
+    assert {tuple(r) for r in current_table(spark, name).select("a", "b").collect()} == {(i, "x") for i in range(5)}
+    replace_table(spark.range(1).selectExpr("id AS a"), name, scratch_dir)
+    assert [tuple(r) for r in current_table(spark, name).collect()] == [(0, None)]
+    with pytest.raises(ValueError, match="drop the table first"):
+        replace_table(spark.range(1).selectExpr("'1' AS a"), name, scratch_dir)
+    assert current_table(spark, name).count() == 1

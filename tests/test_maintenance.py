@@ -14,7 +14,7 @@ from estatelens.plans import maintenance as mt
 from estatelens.plans import price_index as pi
 from estatelens.schemas import HOME_SALES, LISTINGS
 from estatelens.sources import open_tables
-from estatelens.sources.partitions import read_partitions, replace_partitions
+from estatelens.sources.partitions import replace_partitions
 from tests.compare import assert_same_rows, duckdb_rows
 
 
@@ -98,33 +98,31 @@ def test_merge_job_is_rerunnable(spark, sf_dir):
 
 
 def test_partition_scoped_merge_keeps_untouched_months(spark, scratch_dir):
-    import os
     t = dt.datetime
     first = spark.createDataFrame([("L1", 100.0, dt.date(2020, 1, 5), 1.0, t(2020, 1, 6)),
                                    ("L2", 200.0, dt.date(2020, 2, 5), 1.0, t(2020, 2, 6)),
                                    ("L3", 50.0, None, 1.0, t(2020, 2, 7))], HOME_SALES)
     second = spark.createDataFrame([("L2", 210.0, dt.date(2020, 2, 5), 2.0, t(2020, 3, 1)),
                                     ("L4", 300.0, dt.date(2020, 2, 9), 1.0, t(2020, 3, 2))], HOME_SALES)
-    table, quarantine = os.path.join(scratch_dir, "keyed"), os.path.join(scratch_dir, "quarantine")
-    mt.merge_sales_into(spark, first, table, quarantine)
-    mt.merge_sales_into(spark, second, table, quarantine)
-    again = mt.merge_sales_into(spark, second, table, quarantine)
+    table, quarantine = jobs.run_table("keyed"), jobs.run_table("quarantine")
+    mt.merge_sales_into(spark, first, table, quarantine, scratch_dir)
+    mt.merge_sales_into(spark, second, table, quarantine, scratch_dir)
+    again = mt.merge_sales_into(spark, second, table, quarantine, scratch_dir)
     got = sorted((r.listing_id, r.sale_price) for r in again.collect())
     assert got == [("L1", 100.0), ("L2", 210.0), ("L4", 300.0)]
-    mt.merge_sales_into(spark, first, table, quarantine)
-    assert read_partitions(spark, quarantine, "recorded_month").count() == 1
+    mt.merge_sales_into(spark, first, table, quarantine, scratch_dir)
+    assert spark.table(quarantine).count() == 1
     whole, _ = mt.merge_sales(None, first.unionByName(second))
-    assert _rows(read_partitions(spark, table, "sale_month").select(*whole.columns)) == _rows(whole)
+    assert _rows(spark.table(table).select(*whole.columns)) == _rows(whole)
 
 
 def test_bucketed_upsert_matches_whole_upsert(spark, odd_dir, scratch_dir):
-    import os
     lst = open_tables(spark, odd_dir).listings
-    path = os.path.join(scratch_dir, "current")
+    table = jobs.run_table("current")
     first, second = lst.randomSplit([0.5, 0.5], seed=3)
-    mt.upsert_listings_into(spark, first, path, buckets=8)
-    mt.upsert_listings_into(spark, second, path, buckets=8)
-    again = mt.upsert_listings_into(spark, second, path, buckets=8)
+    mt.upsert_listings_into(spark, first, table, scratch_dir, buckets=8)
+    mt.upsert_listings_into(spark, second, table, scratch_dir, buckets=8)
+    again = mt.upsert_listings_into(spark, second, table, scratch_dir, buckets=8)
     assert _rows(again) == _rows(mt.upsert_listings(None, lst))
 
 
@@ -135,15 +133,25 @@ def test_each_input_folder_gets_its_own_tables(spark, sf_dir, odd_dir):
         assert _rows(job(spark, odd_dir)) == alone
 
 
-def test_a_stop_between_writing_and_listing_loses_nothing(spark, scratch_dir, monkeypatch):
-    path = f"{scratch_dir}/parts"
+def test_a_stop_while_partitions_are_switched_loses_nothing(spark, scratch_dir, monkeypatch):
+    table = jobs.run_table("parts")
     old = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "part int, value string")
-    new = spark.createDataFrame([(2, "B"), (None, "C")], "part int, value string")
-    replace_partitions(old, path, "part")
+    new = spark.createDataFrame([(2, "B"), (None, "C"), (3, "D")], "part int, value string")
+    replace_partitions(old, table, scratch_dir, "part")
+    ran = []
+
+    def stop_at_second_switch(self, text, *args, run=type(spark).sql, **kwargs):
+        if text.startswith("ALTER"):
+            ran.append(text)
+            if len(ran) == 2:
+                raise InterruptedError
+        return run(self, text, *args, **kwargs)
+
     with monkeypatch.context() as stopped:
-        stopped.setattr(type(new), "coalesce", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        stopped.setattr(type(spark), "sql", stop_at_second_switch)
         with pytest.raises(InterruptedError):
-            replace_partitions(new, path, "part")
-    assert sorted(r.value for r in read_partitions(spark, path, "part").collect()) == ["a", "b", "c"]
-    replace_partitions(new, path, "part")
-    assert sorted(r.value for r in read_partitions(spark, path, "part").collect()) == ["B", "C", "a"]
+            replace_partitions(new, table, scratch_dir, "part")
+    values = [r.value for r in spark.table(table).collect()]
+    assert sorted(v.lower() for v in values) == ["a", "b", "c"] and sum(v.isupper() for v in values) == 1
+    replace_partitions(new, table, scratch_dir, "part")
+    assert sorted(r.value for r in spark.table(table).collect()) == ["B", "C", "D", "a"]

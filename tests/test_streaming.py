@@ -73,7 +73,7 @@ def test_run_sales_streams_starts_everything(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(root, "home_sales_stream")).count() == 5
     agent = current_table(spark, "stream_agent_revenue").collect()[0]
     assert (agent.sales, agent.revenue) == (5, 300.0)
-    daily = st.read_totals(spark, os.path.join(root, "stream_daily_city_sales")).collect()
+    daily = st.read_totals(spark, "stream_daily_city_sales").collect()
     assert sum(r.sales for r in daily) == 4 and len(daily) == 4
 
 
