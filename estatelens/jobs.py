@@ -32,6 +32,7 @@ from estatelens.plans import reports as rp
 from estatelens.plans import sales as sa
 from estatelens.schemas import TABLES
 from estatelens.sources import (
+    Tables,
     clean_buyers,
     current_table,
     describe_table,
@@ -396,6 +397,22 @@ def run_insight(spark: SparkSession, tables_dir: str,
     return read_csv_export(spark, folder, result.schema)
 
 
+def refresh_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the five tables, export all insights as CSV and report how many records each has.
+
+    Each run writes to a new folder. The table ``insight_exports`` is moved to the new files once all
+    are written, so it always lists one whole refresh, and a run that stopped changes nothing."""
+    database, root = run_table("insights"), output_root(spark) + "/tables"
+    spark.sql(f"CREATE DATABASE {database}")
+    lo.reload_all_tables(spark, {name: _raw(tables_dir, name) for name in TABLES}, root, database)
+    tables = Tables(**{name: spark.table(f"{database}.{name}") for name in TABLES})
+    folder = run_folder(spark, "refresh_insights")
+    rows = ins.export_insights(tables, folder)
+    report = spark.createDataFrame([(name, n, f"{folder}/{name}") for name, n in rows.items()], "insight string, row_count bigint, path string")
+    replace_table(report, "insight_exports", root)
+    return report.select("insight", "row_count")
+
+
 def audit_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return qa.audit_keys(t.listings, t.property_attributes, t.agents, t.home_sales, t.buyers)

@@ -7,6 +7,7 @@ export the result as CSV, the way the dashboard's insight page does.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from estatelens.plans import agents as ag
 from estatelens.plans import buyers as by
 from estatelens.plans import pricing as pr
 from estatelens.plans import sales as sa
-from estatelens.sources import Tables, export_csv
+from estatelens.sources import Tables, export_csv, read_csv_export
 
 Insight = Callable[[Tables], DataFrame]
 
@@ -60,6 +61,46 @@ INSIGHTS: dict[str, Insight] = {
 }
 
 
+#: Short names of the insights, for files and reports.
+INSIGHT_NAMES: dict[str, str] = {
+    "avg_price_by_city": "Average listing price by city",
+    "price_per_sqft_by_type": "Price per square foot by property type",
+    "price_by_furnishing": "Price by furnishing status",
+    "price_by_metro_bucket": "Price by distance to metro",
+    "price_by_rented": "Price of rented and vacant properties",
+    "price_by_rooms": "Price by bedrooms and bathrooms",
+    "price_by_amenities": "Price by parking and power backup",
+    "price_by_year_built": "Price by year built",
+    "median_price_by_city": "Median price by city",
+    "price_buckets": "Listings per price band",
+    "days_on_market_by_city": "Days on market by city",
+    "fastest_selling_types": "Fastest selling property types",
+    "pct_sold_above_list": "Share of sales above asking price",
+    "sale_to_list_ratio": "Sale to list price ratio by city",
+    "slow_sales": "Sales that took over 90 days",
+    "days_on_market_by_metro": "Days on market by distance to metro",
+    "monthly_sales": "Monthly sales",
+    "unsold_listings": "Unsold listings",
+    "agent_sales_closed": "Sales closed per agent",
+    "agent_revenue": "Sales revenue per agent",
+    "agent_closing_speed": "Agent closing speed",
+    "deals_by_experience": "Deals closed by years of experience",
+    "agent_rating_vs_speed": "Agent rating and closing speed",
+    "agent_avg_commission": "Average commission per agent",
+    "agent_active_listings": "Active listings per agent",
+    "buyer_type_share": "Buyer type share",
+    "loan_uptake_by_city": "Loan uptake by city",
+    "loan_amount_by_buyer_type": "Average loan amount by buyer type",
+    "payment_mode_usage": "Payment mode usage",
+    "days_on_market_by_loan": "Days on market with and without a loan",
+    "price_per_sqft_by_type_raw": "Price per square foot by type, all listings",
+    "price_by_metro_band": "Price by metro distance band",
+    "price_buckets_ordered": "Listings per price band, in order",
+    "slowest_selling_types": "Slowest selling property types",
+    "days_on_market_by_metro_direct": "Days on market by metro distance, from attributes",
+}
+
+
 def insight_titles() -> list[str]:
     return list(INSIGHTS)
 
@@ -74,3 +115,16 @@ def run_insight(tables: Tables, title: str, export_path: str | None = None) -> D
     if export_path is not None:
         export_csv(result, export_path)
     return result
+
+
+def export_insights(tables: Tables, root: str, at_once: int = 8) -> dict[str, int]:
+    """Write every insight as CSV into a folder of its name under ``root``; how many records each file set has.
+
+    Most insights are small, so several are computed at the same time. Records are counted in the
+    files as they were written."""
+    def export(name: str) -> int:
+        result = run_insight(tables, INSIGHT_NAMES[name], f"{root}/{name}")
+        return read_csv_export(result.sparkSession, f"{root}/{name}", result.schema).count()
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip(INSIGHT_NAMES, pool.map(export, INSIGHT_NAMES), strict=True))

@@ -4,11 +4,13 @@ versions and validation of listings before they feed pricing queries.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.plans.sqlbase import CLEAN_TABLES
-from estatelens.schemas import LISTINGS
+from estatelens.schemas import LISTINGS, TABLES
 
 
 def _key_rules(df: DataFrame, table: str, key: str) -> DataFrame:
@@ -158,3 +160,29 @@ SELECT listing_id, CASE WHEN price IS NULL THEN 'missing_price' WHEN price <= 0
   END AS reason
 FROM l WHERE reason IS NOT NULL
 """
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each table: its rows, non-null values and different non-null values.
+
+    Two loads of the same data have the same profile, so it tells whether one lost a value.
+    Each table is read once; values are first made distinct per column, so no task holds all of them."""
+    profile = None
+    for name, df in tables.items():
+        values = df.select(F.posexplode(F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns])).alias("place", "value"))
+        counts = (values.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("place")
+                  .agg(F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("filled"),
+                       F.count("value").alias("distinct_values")))
+        columns = df.sparkSession.createDataFrame(list(enumerate(map(str.lower, df.columns))), "place int, column_name string")
+        rows = columns.join(counts, "place", "left").select(
+            F.lit(name.lower()).alias("table_name"), "column_name",
+            *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "filled", "distinct_values")))
+        profile = rows if profile is None else profile.unionByName(rows)
+    return profile
+
+
+PROFILE_COLUMNS_SQL = CLEAN_TABLES + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count({column}) AS filled, "
+    f"count(DISTINCT {column}) AS distinct_values FROM {alias}"
+    for alias, table in {"l": "listings", "p": "property_attributes", "a": "agents", "s": "home_sales", "b": "buyers"}.items()
+    for column in TABLES[table].fieldNames())

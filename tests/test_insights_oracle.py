@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from estatelens import jobs
-from estatelens.plans import agents, buyers, pricing, sales
+from estatelens.plans import agents, buyers, insights, pricing, sales
+from estatelens.sources import current_table, open_tables, read_csv_export
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -67,3 +68,16 @@ def test_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
     cols, expected = duckdb_rows(tables_dir, sql)
     assert df.columns == cols
     assert_same_rows(df.collect(), expected, ordered=name in ORDERED)
+
+
+def test_a_refresh_exports_every_insight_with_as_many_records_as_reported(spark, odd_dir):
+    report = {r.insight: r.row_count for r in jobs.refresh_insights(spark, odd_dir).collect()}
+    assert set(report) == set(CASES) and set(insights.INSIGHT_NAMES.values()) == set(insights.INSIGHTS)
+    files = {r.insight: r.path for r in current_table(spark, "insight_exports").collect()}
+    tables = open_tables(spark, odd_dir)
+    for name, (_, sql) in CASES.items():
+        _, expected = duckdb_rows(odd_dir, sql)
+        assert report[name] == len(expected)
+    for name in ("agent_revenue", "slow_sales"):
+        result = insights.run_insight(tables, insights.INSIGHT_NAMES[name])
+        assert_same_rows(read_csv_export(spark, files[name], result.schema).collect(), result.collect())
