@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encodings that a codec remembers, of matches and of their parts.
-_REMEMBERED = 100_000
+_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 64
 
 
