@@ -180,6 +180,13 @@ def test_mix_keeps_texts_without_an_id_apart(spark):
     assert {r.text for r in mixing.mixed_documents(docs, block_words=50).collect()} == texts
 
 
+def test_mix_meets_the_targets_of_small_sources(spark):
+    docs = _documents(spark, [_words(100, n) for n in range(3)], ("a", "b", "c"))
+    taken = {r.source: r for r in mixing.words_taken(*mixing.mix_sources(docs)).collect()}
+    assert {s: r.target for s, r in taken.items()} == {"a": 187.5, "b": 75, "c": 37.5}
+    assert all(abs(r.taken - r.target) <= 0.05 * r.target for r in taken.values())
+
+
 def test_licence_phrases_are_found_at_their_words(spark):
     filler = " ".join(["word"] * 30)
     texts = [f"{filler} MIT License, {filler} mit-license", "gnu general\npublic LICENSE v3", "general gnu public license", "CC BY-NC 4.0"]
@@ -236,6 +243,23 @@ def test_fingerprints_recover_what_differs(spark):
     assert rows[20].fingerprint == rows[21].fingerprint
 
 
+def test_changed_paragraphs_are_recovered(spark):
+    lines = [f"line {i}" for i in range(500)]
+    for step in (1, 7, 499):
+        other = ["new " + line if i % step == 0 else line for i, line in enumerate(lines)]
+        row = spark.createDataFrame([("\n".join(lines), "\n".join(other))], "one string, other string").select(
+            *(fingerprints.paragraphs(F.col(c)).alias(c) for c in ("one", "other"))).select(
+            "*", fingerprints.changed_paragraphs(F.col("one"), F.col("other")).alias("changed")).first()
+        assert sorted(row.changed) == sorted(set(row.one) ^ set(row.other))
+
+
+def test_a_text_without_an_id_has_a_fingerprint(spark):
+    docs = spark.createDataFrame([(None, "one\ntwo"), (None, None), (1, "one\ntwo"), (2, "three")], "doc_id long, text string")
+    rows = fingerprints.compare_with_edits(docs).collect()
+    assert sorted((r.n_chars, r.near_next is None) for r in rows) == [(0, True), (5, False), (7, False), (7, True)]
+    assert len({r.fingerprint for r in rows if r.n_chars == 7}) == 1
+
+
 def test_quality_counts():
     text = "a b c d\na b c x\n\n#a b c d\na b c d"
     assert quality.text_stats(text)[:5] == (16, 17, 1, 1, 14)
@@ -258,6 +282,21 @@ def test_shards_are_even_and_a_grown_map_moves_only_what_it_must(spark, scratch_
     assert all(r.text_crc32 == zlib.crc32(texts[i].encode()) for i, r in before.items())
 
 
+def test_copies_share_a_shard_unless_it_cannot_hold_them(spark, scratch_dir):
+    rng = random.Random(8)
+    texts = [_words(30, i) for i in range(300)]
+    texts += [text for k in range(20) for text in [_words(30, 1000 + k)] * rng.randrange(2, 12)] + [None] * 90 + ["hot " * 60] * 150
+    rows = sharding.shard_documents(_documents(spark, texts), os.path.join(scratch_dir, "maps"), shards=10).collect()
+    shards, sizes = {}, Counter()
+    for r in rows:
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert {text for text, found in shards.items() if len(found) > 1} == {"hot " * 60}
+    assert max(sizes.values()) < 1.1 * min(sizes.values())
+    for shard in range(10):
+        assert sorted(r.position for r in rows if r.shard == shard) == list(range(sum(r.shard == shard for r in rows)))
+
+
 def test_encoded_digests(spark):
     codec = bpe.TextCodec(spark, ranks_file())
     both = _documents(spark, ["héllo", None]).select(codec.encode_and_decode(F.col("text")).alias("b")).select("b.*").collect()
