@@ -20,8 +20,9 @@ from estatelens.llm.text import WORD, count_words
 WEIGHTS = (5, 2, 1)
 #: A source is used at most this many times over.
 MAX_PASSES = 3
-#: Words in a block.
+#: Words in a block. Those of a small source are shorter, so that its target has BLOCKS of them.
 BLOCK_WORDS = 128
+BLOCKS = 32
 #: Slots in an output shard, on average.
 SHARD_SLOTS = 4096
 _CHUNK = 10_000
@@ -69,23 +70,24 @@ def mix_sources(docs: DataFrame, *, block_words: int = BLOCK_WORDS) -> tuple[Dat
     sized = numbered(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"),
                                  F.xxhash64("text").alias("text_hash")))
     targets = mix_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    blocks_in = F.ceil(F.col("source_size") / block_words)
-    sources = (targets.withColumn("blocks", blocks_in)
+    length = F.least(F.lit(block_words), F.greatest(F.lit(1), F.floor(F.least("source_size", "target") / BLOCKS))).cast("long")
+    sources = (targets.withColumn("block_words", length)
+               .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block_words")))
                .withColumn("slots", F.when(F.col("source_size") > 0, F.round(
                    F.col("target") * F.col("blocks") / F.col("source_size"))).otherwise(0).cast("long")))
     documents = sized.alias("d").join(
-        sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select("d.*", "source_no", "source_size", "target")
+        sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select(
+            "d.*", "source_no", "source_size", "target", "block_words")
 
     # Rows without a doc_id are spread by their text.
     order = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_hash")), F.lit(_SEED))
-    placed = running_start(documents.where("size > 0").select("row_id", "doc_id", "source_no", "size", "text_hash"),
+    placed = running_start(documents.where("size > 0").select("row_id", "doc_id", "source_no", "size", "text_hash", "block_words"),
                            "source_no", "size", order, "start")
-    block_start = F.col("block") * block_words
-    pieces = (placed.withColumn("block", F.explode(F.expr(
-                  f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
+    block_start = F.col("block") * F.col("block_words")
+    pieces = (placed.withColumn("block", F.explode(F.expr("sequence(start div block_words, (start + size - 1) div block_words)")))
               .select("row_id", "source_no", "block",
                       F.greatest(block_start - F.col("start"), F.lit(0)).alias("first_word"),
-                      F.least(block_start + block_words - F.col("start"), "size").alias("end_word"),
+                      F.least(block_start + F.col("block_words") - F.col("start"), "size").alias("end_word"),
                       (F.col("start") <= block_start).alias("_opens")))
     blocks = running_start(
         pieces.where("_opens").select("row_id", "source_no", "block", F.lit(1).alias("_one")),
@@ -104,7 +106,7 @@ def mix_sources(docs: DataFrame, *, block_words: int = BLOCK_WORDS) -> tuple[Dat
     mix = (slots.hint("merge").join(blocks, ["source_no", "index"]).hint("merge")
            .join(pieces.drop("_opens"), ["source_no", "block"])
            .select("shard", "source_no", "slot", "used", "row_id", "first_word", "end_word"))
-    return documents, mix
+    return documents.drop("block_words"), mix
 
 
 def words_taken(documents: DataFrame, mix: DataFrame) -> DataFrame:
