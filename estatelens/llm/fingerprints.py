@@ -30,6 +30,10 @@ _TRIES = 24
 BROADCAST_ROWS = 1_000_000
 
 
+def _none() -> Column:
+    return F.array().cast("array<bigint>")
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for all its places in ``use``."""
     return F.transform(F.array(value), use)[0]
@@ -64,7 +68,7 @@ def _sketch(dealt: Column) -> Column:
 
 
 def _peel(sketch: Column) -> Column:
-    """How many digests a sketch holds; null if it can't be taken apart."""
+    """The digests that a sketch holds; null if it can't be taken apart."""
     def step(state: Column, _: Column) -> Column:
         alone = F.filter(state["sketch"], lambda c: (c["digest"] != 0) & (c["check"] == F.xxhash64(c["digest"])))
 
@@ -73,27 +77,25 @@ def _peel(sketch: Column) -> Column:
                 here = F.filter(found, lambda d: (d["p0"] == at) | (d["p1"] + CELLS == at) | (d["p2"] + 2 * CELLS == at))
                 return F.aggregate(here, cell, _xor)
             return F.struct(F.transform(state["sketch"], left).alias("sketch"),
-                            (state["found"] + F.size(found)).alias("found"), F.lit(False).alias("stuck"))
+                            F.concat(state["found"], F.transform(found, lambda d: d["digest"])).alias("found"), F.lit(False).alias("stuck"))
         stuck = F.struct(state["sketch"].alias("sketch"), state["found"].alias("found"), F.lit(True).alias("stuck"))
         return F.when(state["stuck"], state).otherwise(
             _let(_dealt(F.array_distinct(F.transform(alone, lambda c: c["digest"]))),
                  lambda found: F.when(F.size(found) == 0, stuck).otherwise(without(found))))
 
-    start = F.struct(sketch.alias("sketch"), F.lit(0).alias("found"), F.lit(False).alias("stuck"))
+    start = F.struct(sketch.alias("sketch"), _none().alias("found"), F.lit(False).alias("stuck"))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(_PEELINGS)), start, step,
         lambda end: F.when(~F.exists(end["sketch"], lambda c: (c["digest"] != 0) | (c["check"] != 0)), end["found"]))
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """1 less the share of paragraph digests that only one of two texts has; 1 for two
-    texts without any. Takes what ``paragraphs`` gives.
+def changed_paragraphs(one: Column, other: Column) -> Column:
+    """The paragraph digests that only one of two texts has, recovered from the difference of
+    their sketches. Takes what ``paragraphs`` gives.
 
     Where a sketch can't be taken apart, the next try has four times as many cells: the
     digests are dealt over four sketches. So a try costs no more for a
     long text than its number of paragraphs, and only what failed is tried again."""
-    total = F.size(one) + F.size(other)
-
     def attempt(state: Column, number: Column) -> Column:
         tried = F.transform(state["left"], lambda pair: F.struct(
             _peel(F.zip_with(_sketch(pair["one"]), _sketch(pair["other"]), _xor)).alias("apart"), pair.alias("pair")))
@@ -106,12 +108,18 @@ def likeness(one: Column, other: Column) -> Column:
                 quarter(failed["pair"]["one"], k).alias("one"), quarter(failed["pair"]["other"], k).alias("other")))
 
         return _let(tried, lambda tried: F.struct(
-            F.aggregate(tried, state["apart"], lambda n, t: n + F.coalesce(t["apart"], F.lit(0))).alias("apart"),
+            F.concat(state["apart"], F.flatten(F.filter(tried["apart"], lambda found: found.isNotNull()))).alias("apart"),
             F.flatten(F.transform(F.filter(tried, lambda t: t["apart"].isNull()), split)).alias("left")))
 
-    start = F.struct(F.lit(0).alias("apart"), F.array(F.struct(_dealt(one).alias("one"), _dealt(other).alias("other"))).alias("left"))
-    apart = F.aggregate(F.sequence(F.lit(1), F.lit(_TRIES)), start, attempt, lambda end: end["apart"])
-    return F.when(total == 0, 1.0).otherwise(1 - apart / total)
+    start = F.struct(_none().alias("apart"), F.array(F.struct(_dealt(one).alias("one"), _dealt(other).alias("other"))).alias("left"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_TRIES)), start, attempt, lambda end: end["apart"])
+
+
+def likeness(one: Column, other: Column) -> Column:
+    """1 less the share of paragraph digests that only one of two texts has; 1 for two
+    texts without any. Takes what ``paragraphs`` gives."""
+    total = F.size(one) + F.size(other)
+    return F.when(total == 0, 1.0).otherwise(1 - F.size(changed_paragraphs(one, other)) / total)
 
 
 def fingerprint(digests: Column) -> Column:
@@ -130,8 +138,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     the last comes the first. Returns ``doc_id``, ``n_chars``, ``edited``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``. A null text is empty. Where
     rows share a ``doc_id``, the document before is followed by the one with the
-    least text; rows without a ``doc_id`` are left out.
+    least text. Rows without a ``doc_id`` have no place in that order: they get a fingerprint of
+    their own, and null for what needs an edited or next text.
     """
+    unplaced = docs.where("doc_id is null").select(
+        "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        fingerprint(paragraphs(F.col("text"))).alias("fingerprint"))
     texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.char_length("text") / 2)
     ids = cut_lineage(texts.groupBy("doc_id").agg(F.max(half).alias("half")).withColumn("all", F.lit(0)))
@@ -150,10 +162,11 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                  .select(F.col("doc_id").alias("next_id"), F.struct(
                      F.left("text", F.col("wanted")).alias("text"), paragraphs(F.col("text")).alias("digests")).alias("next"))
                  .groupBy("next_id").agg(F.min("next").alias("next")))
-    return (kept.join(following, "next_id")
+    placed = (kept.join(following, "next_id")
             .withColumn("edited", F.concat("head", F.left("next.text", F.col("half"))))
             .withColumn("new", paragraphs(F.col("edited")))
             .select("doc_id", "n_chars", "edited", fingerprint(F.col("own")).alias("fingerprint"),
                     fingerprint(F.col("new")).alias("edited_fingerprint"),
                     likeness(F.col("own"), F.col("new")).alias("near_edited"),
                     likeness(F.col("own"), F.col("next.digests")).alias("near_next")))
+    return placed.unionByName(unplaced, allowMissingColumns=True)
