@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.plans import agent_clients as ac
 from estatelens.plans import agents as ag
 from estatelens.plans import approx as ap
 from estatelens.plans import buyers as by
@@ -43,6 +44,7 @@ from estatelens.sources import (
     replace_table,
     run_sql,
 )
+from estatelens.operators.lineage import cut_lineage
 from estatelens.sources.tables import new_version_path
 from estatelens.streaming import sale_changes as sc
 
@@ -320,6 +322,13 @@ def explorer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches
 
 
+def explorer_summary_cube(spark: SparkSession, tables_dir: str, monthly_table: str | None = None) -> DataFrame:
+    """The explorer's summaries for every choice of filters; monthly sales go to ``monthly_table`` or a table of this run."""
+    cells = cut_lineage(ex.summary_cells(ex.search_listings(*_details_args(spark, tables_dir))))
+    replace_table(ex.explorer_monthly_cube(cells), monthly_table or run_table("explorer_monthly_sales"), output_root(spark) + "/tables")
+    return ex.explorer_summary_cube(cells)
+
+
 # Loading, catalog and data quality
 
 def _raw(tables_dir: str, table: str) -> lo.RawExport:
@@ -639,3 +648,18 @@ def lender_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def buyer_repeat_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fi.buyer_repeat_purchases(open_tables(spark, tables_dir).buyers, _parquet(spark, tables_dir, "buyer_persons"))
+
+
+def agent_client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.agent_client_retention(_parquet(spark, tables_dir, "buyer_persons"), apply_sale_changes(spark, tables_dir),
+                                     open_tables(spark, tables_dir).listings)
+
+
+def agent_commission_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return ac.agent_commission_statements(_parquet(spark, tables_dir, "sale_changes"), t.listings, t.agents)
+
+
+def unsold_share_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return sa.unsold_share_curve(t.listings, t.home_sales)

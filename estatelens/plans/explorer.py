@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -227,6 +228,54 @@ WHERE date_sold IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 
+#: The explorer's drop-down filters.
+CHOICES = ("city", "property_type", "agent_name")
+
+
+def summary_cells(matches: DataFrame) -> DataFrame:
+    """The matches counted per city, type, agent and month of sale, from which both cubes are added up."""
+    sold, placed = F.col("date_sold").isNotNull(), F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return (matches.groupBy(*CHOICES, month_start("date_sold").alias("month"))
+            .agg(F.count(F.lit(1)).alias("matches"), F.sum("price").alias("price"),
+                 F.count_if(~sold & placed).alias("map_points"), F.count_if(sold).alias("sales")))
+
+
+def _per_choice(cells: DataFrame, fixed: Sequence[str], *sums: Column) -> DataFrame:
+    """Sums for every way to fix or leave open each of ``CHOICES``; null means open, so a null value can't be chosen."""
+    sets = [[*chosen, *fixed] for n in range(len(CHOICES) + 1) for chosen in combinations(CHOICES, n)]
+    grouped = cells.groupingSets(sets, *CHOICES, *fixed).agg(*sums, *(F.grouping(c).alias(f"_open_{c}") for c in CHOICES))
+    for c in CHOICES:
+        grouped = grouped.where((F.col(f"_open_{c}") == 1) | F.col(c).isNotNull()).drop(f"_open_{c}")
+    return grouped
+
+
+def explorer_summary_cube(cells: DataFrame) -> DataFrame:
+    """Number of matches, mean price, points on the map and sales for every choice of filters that has a match."""
+    return _per_choice(cells, [], F.sum("matches").alias("matches"), (F.sum("price") / F.sum("matches")).alias("avg_price"),
+                       F.sum("map_points").alias("map_points"), F.sum("sales").alias("sales"))
+
+
+def explorer_monthly_cube(cells: DataFrame) -> DataFrame:
+    """Sales per month for every choice of filters, without empty months."""
+    return _per_choice(cells.where("month IS NOT NULL"), ["month"], F.sum("sales").alias("sales"))
+
+
+_MATCHES = CLEAN_TABLES + f"""
+, m AS ({LISTING_DETAILS_SELECT} {LISTING_DETAILS_FROM} WHERE {_DEFAULT_RANGE})"""
+_CHOSEN = """
+HAVING (grouping(city) = 1 OR city IS NOT NULL) AND (grouping(property_type) = 1 OR property_type IS NOT NULL)
+  AND (grouping(agent_name) = 1 OR agent_name IS NOT NULL)"""
+
+EXPLORER_SUMMARY_CUBE_SQL = _MATCHES + """
+SELECT city, property_type, agent_name, count(*) AS matches, avg(price) AS avg_price,
+       count(*) FILTER (date_sold IS NULL AND latitude IS NOT NULL AND longitude IS NOT NULL) AS map_points, count(date_sold) AS sales
+FROM m GROUP BY CUBE (city, property_type, agent_name)""" + _CHOSEN
+
+EXPLORER_MONTHLY_CUBE_SQL = _MATCHES + """
+SELECT city, property_type, agent_name, CAST(date_trunc('month', date_sold) AS DATE) AS month, count(*) AS sales
+FROM m WHERE date_sold IS NOT NULL GROUP BY CUBE (city, property_type, agent_name), 4""" + _CHOSEN
+
+
 @dataclass(frozen=True)
 class ExplorerPage:
     """Everything one explorer refresh shows, as lazy DataFrames."""

@@ -9,7 +9,7 @@ property attribute join reuses that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.plans.sqlbase import CLEAN_TABLES
@@ -162,3 +162,36 @@ UNSOLD_LISTINGS_SQL = CLEAN_TABLES + """
 SELECT listing_id, city, property_type, price FROM l
 WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.listing_id = l.listing_id)
 """
+
+
+def unsold_share_curve(listings: DataFrame, sales: DataFrame, today: str = "2026-06-30") -> DataFrame:
+    """Per property type, the share of homes still unsold after each number of days at which one sold.
+
+    Homes without a sale count for as long as they have been on the market until ``today``; a mean of
+    days on market leaves them out. Windows run over counts per day, never over homes."""
+    listed = F.min("date_listed").over(Window.partitionBy("listing_id"))
+    homes = (listings.groupBy("listing_id", "property_type").agg(F.min("date_listed").alias("date_listed"))
+             .withColumn("listed", listed))
+    sold = sales.groupBy("listing_id").agg(F.min("date_sold").alias("sold_on"), F.lit(True).alias("recorded"))
+    until = F.when(F.col("recorded"), F.col("sold_on")).otherwise(F.lit(today).cast("date"))
+    per_day = (homes.join(sold, "listing_id", "left").withColumn("days", F.datediff(until, "listed").cast("long")).where("days >= 0")
+               .groupBy("property_type", "days").agg(F.count(F.lit(1)).alias("homes"), F.count("sold_on").alias("sold")))
+    by_day = Window.partitionBy("property_type").orderBy("days")
+    longer = Window.partitionBy("property_type").orderBy(F.desc("days"))
+    return (per_day.withColumn("at_risk", F.sum("homes").over(longer)).where("sold > 0")
+            .select("property_type", "days", "at_risk", "sold",
+                    F.product(1 - F.col("sold") / F.col("at_risk")).over(by_day).alias("unsold_share")))
+
+
+UNSOLD_SHARE_CURVE_SQL = CLEAN_TABLES + """
+, h AS (SELECT DISTINCT listing_id, property_type FROM l),
+f AS (SELECT listing_id, min(date_listed) AS listed FROM l GROUP BY listing_id),
+e AS (SELECT listing_id, min(date_sold) AS sold_on FROM s GROUP BY listing_id),
+d AS (SELECT property_type, e.sold_on IS NOT NULL AS is_sold,
+             CAST((CASE WHEN e.listing_id IS NULL THEN DATE '2026-06-30' ELSE e.sold_on END) - listed AS BIGINT) AS days
+      FROM h JOIN f USING (listing_id) LEFT JOIN e USING (listing_id)),
+n AS (SELECT property_type, days, count(*) AS sold FROM d WHERE is_sold AND days >= 0 GROUP BY ALL),
+r AS (SELECT n.*, (SELECT count(*) FROM d WHERE d.property_type IS NOT DISTINCT FROM n.property_type AND d.days >= n.days) AS at_risk FROM n)
+SELECT property_type, days, at_risk, sold,
+       product(1 - sold / at_risk) OVER (PARTITION BY property_type ORDER BY days) AS unsold_share FROM r
+"""

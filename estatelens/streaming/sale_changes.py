@@ -25,12 +25,13 @@ _COLUMNS = ("sale_no", "change_type", "listing_id", "sale_price", "date_sold", "
 BUCKETS = 64
 
 
-def deciding_changes(changes: DataFrame) -> DataFrame:
-    """One row per ``sale_no``: its latest change. Of changes at the same time a cancellation
-    decides, then a correction, then the greater price, date and listing; nulls are lowest."""
+def deciding_changes(changes: DataFrame, *within: str) -> DataFrame:
+    """One row per ``sale_no``, and per value of the columns ``within``: its latest change. Of changes at
+    the same time a cancellation decides, then a correction, then the greater price, date and listing; nulls are lowest."""
     weight = F.when(F.col("change_type") == "cancel", 2).when(F.col("change_type") == "correct", 1).otherwise(0)
     ranked = F.struct("changed_at", weight.alias("weight"), "sale_price", "date_sold", "listing_id", "change_type")
-    return changes.groupBy("sale_no").agg(F.max(ranked).alias("last")).select("sale_no", *(f"last.{c}" for c in _COLUMNS[1:]))
+    return (changes.groupBy("sale_no", *within).agg(F.max(ranked).alias("last"))
+            .select("sale_no", *within, *(f"last.{c}" for c in _COLUMNS[1:])))
 
 
 def apply_changes(changes: DataFrame, table: str, root: str, buckets: int = BUCKETS) -> DataFrame:
