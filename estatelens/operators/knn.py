@@ -1,26 +1,14 @@
-"""Exact k nearest neighbours per group on a coarsening grid.
-
-Points are bucketed into square cells per group (a city). A point looks at
-the sites (distinct coordinates) in the 3 x 3 block of cells around it. If its
-k-th nearest candidate is closer than a proven lower bound on the distance to
-anything outside the block, its answer is final; otherwise it moves to the
-next level, where cells are twice as large. A last level puts every site of
-the group in one block, so every point ends with an exact answer and no
-candidate is ever cut off.
-
-Work is bounded without emitting all pairs of a group:
-
-* points at identical coordinates form one site, represented by its
-  ``k + 1`` smallest ids (taken per input partition first, so even a site
-  holding a third of all rows is never ranked in one task);
-* the first cell size per group is small (half a site per cell on average),
-  so a point in a dense spot settles with a small block, and a point in a
-  sparse area moves up a level: the work per point follows the local density
-  rather than the group's average;
-* a point whose block already spans its whole group is final at once (a
-  group with fewer than k + 1 points settles with what it has);
-* each level runs only on the points still open, checkpointed in between, and once
-  these are few, the last level follows at once.
+"""Exact k nearest neighbours per group, looked up in small lists of places.
+
+Sites at identical coordinates form one place, which keeps those k that come first. The
+places of a group (a city) are cut into bands of latitude and each band into tiles by
+longitude, at quantiles, so that a tile lists about as many places in a dense town as in
+a sparse area. A point first looks at the list of its own tile. No site farther away than
+the k-th found there can matter, so it is final if everything within that distance lies in
+the tile; else the point looks at the other tiles that this distance reaches.
+
+Candidates are ranked within the row of their point. What is shuffled is a row for each
+point and tile, with at most k neighbours, and never the pairs that were compared.
 """
 
 from __future__ import annotations
@@ -33,19 +21,12 @@ from pyspark.sql import functions as F
 from estatelens.functions.columns import EARTH_RADIUS_KM, haversine_km
 from estatelens.operators.lineage import cut_lineage
 
-MAX_LEVELS = 8
-GROWTH = 3  # cell size factor between levels
-#: Open points are compared with all sites of their groups once that makes no more pairs.
+#: Bands of a group and tiles of a band, at most.
+MOST_CUTS = 500
+#: Groups are left whole if comparing all their places with each other makes no more pairs.
 FEW_PAIRS = 5_000_000
-
-
-def _smallest_ids_per_site(points: DataFrame, group: str, k: int) -> DataFrame:
-    """(group, lat, lon) -> array of the site's k smallest ids, ascending."""
-    salted = points.withColumn("_p", F.spark_partition_id())
-    local = Window.partitionBy(group, "lat", "lon", "_p").orderBy("id")
-    keep = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
-    return (keep.groupBy(group, "lat", "lon")
-            .agg(F.slice(F.array_sort(F.collect_list("id")), 1, k).alias("ids")))
+#: Edges of tiles are broadcast up to this many.
+FEW_EDGES = 1_000_000
 
 
 def _typical_extent(coordinate: str) -> Column:
@@ -58,133 +39,120 @@ def _typical_extent(coordinate: str) -> Column:
     return 20 * F.get(F.array_sort(gaps), F.lit(5))
 
 
+def _edges(coordinate: str, cuts: Column) -> Column:
+    """Values of ``coordinate`` that cut its rows into about ``cuts`` parts of the same size."""
+    marks = F.percentile_approx(coordinate, [i / MOST_CUTS for i in range(1, MOST_CUTS)], 10_000)
+    cuts = F.least(F.ceil(cuts), F.lit(MOST_CUTS)).cast("int")
+    steps = F.filter(F.sequence(F.lit(0), cuts - 1), lambda i: i > 0)
+    return F.array_distinct(F.transform(steps, lambda i: F.get(marks, (i * MOST_CUTS / cuts).cast("int") - 1)))
+
+
+def _part(edges: str, value: Column) -> Column:
+    """Which part ``value`` lies in; an edge belongs to the part above it."""
+    return F.size(F.filter(edges, lambda edge: edge <= value))
+
+
 def _cell_sizes(sites: DataFrame, group: str, sites_per_cell: float) -> DataFrame:
-    """Per group, the width of the first cells (``_c0``) and of the whole group
-    (``_extent``), in degrees, and its number of sites."""
-    stats = sites.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_sites"),
-        _typical_extent("lat").alias("_dlat"), _typical_extent("lon").alias("_dlon"),
-        F.greatest(F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon")).alias("_extent"))
-    area = F.greatest(F.col("_dlat"), F.lit(1e-4)) * F.greatest(F.col("_dlon"), F.lit(1e-4))
-    base_cell = F.greatest(F.lit(1e-4), F.sqrt(area / F.greatest(F.col("_sites") / sites_per_cell, F.lit(1.0))))
-    return stats.select(group, base_cell.alias("_c0"), "_extent", "_sites")
-
-
-def _outside_bound_km(lat: Column, cell_deg: Column) -> Column:
-    """Lower bound on the distance from a point to any point outside its 3 x 3 block.
-
-    Anything outside differs by at least one cell in latitude or in longitude;
-    the longitude case is the smaller one, at the highest latitude reachable
-    within one cell.
-    """
-    c = F.radians(cell_deg)
-    reach = F.least(F.radians(F.abs(lat)) + c, F.lit(math.pi / 2))
-    return 2 * EARTH_RADIUS_KM * F.asin(F.greatest(F.cos(reach), F.lit(0.0)) * F.sin(c / 2))
+    """Per group, the width of a square cell that has so many sites (``_c0``) and of the whole group
+    (``_extent``), in degrees, its number of sites, and the edges of bands about as wide as a cell."""
+    dlat, dlon = (F.greatest(_typical_extent(c), F.lit(1e-4)) for c in ("lat", "lon"))
+    count = F.count(F.lit(1))
+    base_cell = F.greatest(F.lit(1e-4), F.sqrt(dlat * dlon / F.greatest(count / sites_per_cell, F.lit(1.0))))
+    return sites.groupBy(group).agg(
+        base_cell.alias("_c0"), F.greatest(F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon")).alias("_extent"),
+        count.alias("_sites"), _edges("lat", dlat / base_cell).alias("_lats"))
+
+
+def _small(edges: DataFrame, column: str) -> DataFrame:
+    """Marks a table of edges to be broadcast, unless it is large."""
+    return F.broadcast(edges) if (edges.agg(F.sum(F.size(column) + 1)).first()[0] or 0) <= FEW_EDGES else edges
+
 
+def _longitude(c: str = "lon") -> Column:
+    return F.pmod(F.col(c) + 180, F.lit(360.0)) - 180
 
-def k_nearest(points: DataFrame, group: str, k: int = 5, sites_per_cell: float = 0.5,
-              few_pairs: int = FEW_PAIRS) -> DataFrame:
+
+def _reach(km: Column) -> tuple[Column, Column]:
+    """How many degrees of latitude and longitude the places within ``km`` of a point can differ from it.
+
+    Near a pole or the antimeridian any longitude may be within reach."""
+    angle, lat = km / EARTH_RADIUS_KM, F.radians(F.abs("lat"))
+    slack = 1e-9  # far above rounding errors, and a tenth of a millimetre
+    across = F.degrees(F.asin(F.sin(angle) / F.cos(lat))) * (1 + slack) + slack
+    inside = (angle + lat < math.pi / 2 - slack) & (F.abs(_longitude()) + across < 180)
+    return F.degrees(angle) * (1 + slack) + slack, F.when(inside, across).otherwise(F.lit(math.inf))
+
+
+def _closest(k: int, own: str | None, listed: Column) -> Column:
+    """The k nearest sites among the places ``listed`` in the row, by distance, then by site."""
+    def at(place: Column) -> Column:
+        found = place["found"] if own is None else F.array_remove(place["found"], F.col(own))
+        return F.struct(haversine_km("lat", "lon", place["lat"], place["lon"]).alias("distance_km"), found.alias("found"))
+    places = F.filter(F.transform(listed, at), lambda place: F.size(place["found"]) > 0)
+    # A place comes before another one at the same distance if its first site does, so k places are enough.
+    sites = F.transform(F.slice(F.sort_array(places), 1, k), lambda place: F.transform(
+        place["found"], lambda site: F.struct(place["distance_km"].alias("distance_km"), site.alias("site"))))
+    return F.slice(F.sort_array(F.flatten(sites)), 1, k)
+
+
+def k_nearest_of(points: DataFrame, sites: DataFrame, group: str, k: int, site: str, own: str | None = None,
+                 sites_per_tile: int = 32) -> DataFrame:
+    """For each of ``points`` (``group``, ``lat``, ``lon`` and any other columns), the k nearest ``sites`` of its group.
+
+    ``sites`` have ``group``, ``lat``, ``lon`` and the column ``site``, by which equal distances go. Sites equal
+    to the point's column ``own`` are left out. Returns the points with ``near``, an array of up to k
+    (``distance_km``, ``site``), nearest first.
+    """
+    held = k if own is None else k + 1
+    first = Window.partitionBy(group, "lat", "lon").orderBy(site)
+    places = (sites.select(group, "lat", "lon", site).withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= held)
+              .groupBy(group, "lat", "lon").agg(F.sort_array(F.collect_list(site)).alias("found")).transform(cut_lineage))
+    cells = _cell_sizes(places, group, sites_per_tile).transform(cut_lineage)
+    if (cells.agg(F.sum(F.col("_sites") * F.col("_sites"))).first()[0] or 0) <= FEW_PAIRS:
+        cells, sites_per_tile = cells.withColumn("_lats", F.array().cast("array<double>")), math.inf
+    bands = _small(cells.select(group, "_lats"), "_lats")
+    banded = places.join(bands, group).withColumn("_band", _part("_lats", F.col("lat"))).drop("_lats")
+    tiles = _small(banded.select(group, "_band", _longitude().alias("_lon")).groupBy(group, "_band")
+                   .agg(_edges("_lon", F.count(F.lit(1)) / F.lit(sites_per_tile)).alias("_lons")).transform(cut_lineage), "_lons")
+    lists = (banded.join(tiles, [group, "_band"]).withColumn("_tile", _part("_lons", _longitude()))
+             .groupBy(group, "_band", "_tile").agg(F.collect_list(F.struct("lat", "lon", "found")).alias("_places"))
+             .transform(cut_lineage))
+
+    # What lies within the k-th distance found in the point's own tile, or anywhere if it has fewer sites.
+    north, east = _reach(F.when(F.size("near") == k, F.element_at("near", -1)["distance_km"]).otherwise(F.lit(math.inf)))
+    looked = (points.join(bands, group, "left").withColumn("_band", _part("_lats", F.col("lat")))
+              .join(tiles, [group, "_band"], "left").withColumn("_tile", _part("_lons", _longitude()))
+              .join(lists, [group, "_band", "_tile"], "left").withColumn("near", _closest(k, own, F.coalesce("_places", F.array())))
+              .withColumns({"_north": north, "_east": east})
+              .withColumns({"_south_band": _part("_lats", F.col("lat") - F.col("_north")), "_north_band": _part("_lats", F.col("lat") + F.col("_north")),
+                            "_final": (F.col("_south_band") == F.col("_north_band"))
+                            & (_part("_lons", _longitude() - F.col("_east")) == _part("_lons", _longitude() + F.col("_east")))})
+              .select(F.monotonically_increasing_id().alias("_id"), F.struct(*points.columns).alias("_point"), "near", "_band", "_tile",
+                      "_north", "_east", "_south_band", "_north_band", (F.col("_lats").isNull() | F.col("_final")).alias("_final"))
+              .transform(cut_lineage))
+    still = looked.where("NOT _final")
+    others = (still.select("_id", "_point.*", F.col("_band").alias("_own_band"), F.col("_tile").alias("_own_tile"), "_north", "_east",
+                           F.element_at("near", -1)["distance_km"].alias("_kth"), F.size("near").alias("_found"),
+                           F.explode(F.sequence("_south_band", "_north_band")).alias("_band"))
+              .join(tiles, [group, "_band"])
+              .withColumn("_tile", F.explode(F.sequence(_part("_lons", _longitude() - F.col("_east")), _part("_lons", _longitude() + F.col("_east")))))
+              .where("_band != _own_band OR _tile != _own_tile")
+              .join(lists, [group, "_band", "_tile"])
+              .select("_id", F.filter(_closest(k, own, F.filter("_places", lambda place: F.abs(place["lat"] - F.col("lat")) <= F.col("_north"))),
+                                      lambda n: (F.col("_found") < k) | (n["distance_km"] <= F.col("_kth"))).alias("near")))
+    merged = (still.select("_id", "_point", "near").unionByName(others, allowMissingColumns=True).groupBy("_id")
+              .agg(F.first("_point", ignorenulls=True).alias("_point"), F.flatten(F.collect_list("near")).alias("near"))
+              .select("_point", F.slice(F.sort_array("near"), 1, k).alias("near")))
+    return looked.where("_final").select("_point", "near").unionByName(merged).select("_point.*", "near")
+
+
+def k_nearest(points: DataFrame, group: str, k: int = 5) -> DataFrame:
     """For each point (``id``, ``group``, ``lat``, ``lon``), its k nearest other
     points of the same group with a different id, by great-circle distance then
     neighbour id. Output: group, id, lat, lon, rank, neighbor_id, distance_km.
     """
-    pts = (points.select("id", group, "lat", "lon").distinct()
-           .withColumn("_pk", F.monotonically_increasing_id())
-           .transform(cut_lineage))
-    sites = _smallest_ids_per_site(pts, group, k + 1).transform(cut_lineage)
-    cells = _cell_sizes(sites, group, sites_per_cell)
-    open_pts = pts.select("_pk", group, "lat", "lon").join(cells, group)
-    sites = sites.join(cells.select(group, "_c0"), group)
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    answers = []
-    pairs = math.inf
-    for level in range(MAX_LEVELS + 1):
-        last = level == MAX_LEVELS or pairs <= few_pairs
-        size = F.lit(360.0) if last else F.col("_c0") * float(GROWTH ** level)
-        site_cells = sites.select(group, "ids", F.col("lat").alias("_slat"), F.col("lon").alias("_slon"),
-                                  F.floor(F.col("lon") / size).alias("_cx"),
-                                  F.floor(F.col("lat") / size).alias("_cy"))
-        probes = (open_pts
-                  .withColumn("_dx", F.explode(offsets)).withColumn("_dy", F.explode(offsets))
-                  .select("_pk", group, "lat", "lon",
-                          (F.floor(F.col("lon") / size) + F.col("_dx")).alias("_cx"),
-                          (F.floor(F.col("lat") / size) + F.col("_dy")).alias("_cy")))
-        cand = (probes.join(site_cells, [group, "_cx", "_cy"])
-                .select("_pk", "lat", "lon", "_slat", "_slon", F.explode("ids").alias("neighbor_id")))
-        cand = (cand.join(pts.select("_pk", F.col("id").alias("_self")), "_pk")
-                .where(F.col("neighbor_id") != F.col("_self"))
-                .select("_pk", "lat", "neighbor_id",
-                        haversine_km("lat", "lon", "_slat", "_slon").alias("distance_km")))
-        order = Window.partitionBy("_pk").orderBy("distance_km", "neighbor_id")
-        ranked = (cand.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
-        if last:
-            answers.append(ranked.select("_pk", "rank", "neighbor_id", "distance_km"))
-            break
-        per_point = Window.partitionBy("_pk")
-        cell_of = open_pts.select("_pk", size.alias("_cell"), "_extent")
-        judged = (ranked
-                  .withColumn("_kth", F.max("distance_km").over(per_point))
-                  .withColumn("_found", F.count(F.lit(1)).over(per_point))
-                  .join(cell_of, "_pk")
-                  .withColumn("_done", ((F.col("_found") >= k)
-                                        & (F.col("_kth") < _outside_bound_km(F.col("lat"), F.col("_cell"))))
-                              | (F.col("_cell") >= F.col("_extent")))
-                  .transform(cut_lineage))
-        answers.append(judged.where("_done").select("_pk", "rank", "neighbor_id", "distance_km"))
-        # A point whose block spans its group is final even with no candidate.
-        spanned = open_pts.where(size >= F.col("_extent")).select("_pk")
-        settled = judged.where("_done").select("_pk").unionByName(spanned).distinct()
-        open_pts = open_pts.join(settled, "_pk", "left_anti").transform(cut_lineage)
-        pairs = open_pts.agg(F.sum("_sites")).first()[0]
-        if pairs is None:  # no point is open
-            break
-    out = answers[0]
-    for a in answers[1:]:
-        out = out.unionByName(a)
-    return out.join(pts, "_pk").select(group, "id", "lat", "lon", "rank", "neighbor_id", "distance_km")
-
-
-def k_nearest_of(points: DataFrame, sites: DataFrame, group: str, k: int, tie_order: list[str],
-                 sites_per_cell: float = 2.0) -> DataFrame:
-    """For each of ``points`` (``point_id``, ``group``, ``lat``, ``lon``), the k nearest ``sites`` of its
-    group, which have ``lat``, ``lon`` and the columns ``tie_order`` that equal distances go by.
-
-    Returns ``point_id``, ``distance_km`` and ``tie_order``, up to k rows a point. The search is that of
-    ``k_nearest``: a point looks around its cell, and on a coarser grid if it can't be sure yet.
-    ``point_id`` must be unique. A place keeps the k sites that come first in ``tie_order``.
-    """
-    salted = sites.select(group, "lat", "lon", F.struct(*tie_order).alias("site")).withColumn("_p", F.spark_partition_id())
-    local = Window.partitionBy(group, "lat", "lon", "_p").orderBy("site")
-    places = (salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
-              .groupBy(group, "lat", "lon").agg(F.slice(F.array_sort(F.collect_list("site")), 1, k).alias("found"))
-              .transform(cut_lineage))
-    cells = _cell_sizes(places, group, sites_per_cell)
-    places = places.join(cells.select(group, "_c0"), group)
-    open_points = points.select("point_id", group, "lat", "lon").join(cells, group).transform(cut_lineage)
-    around = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    per_point = Window.partitionBy("point_id")
-    answers = None
-    for level in range(MAX_LEVELS + 1):
-        pairs = open_points.agg(F.sum("_sites")).first()[0]
-        if pairs is None and answers is not None:  # no point is open
-            break
-        last = level == MAX_LEVELS or (pairs or 0) <= FEW_PAIRS
-        size = F.lit(720.0) if last else F.col("_c0") * float(GROWTH ** level)
-        cell_x, cell_y = F.floor((F.col("lon") + 180) / size), F.floor((F.col("lat") + 90) / size)
-        listed = places.select(group, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "found", cell_x.alias("_x"), cell_y.alias("_y"))
-        steps = F.array(F.lit(0)) if last else around
-        asked = (open_points.withColumn("_dx", F.explode(steps)).withColumn("_dy", F.explode(steps))
-                 .select("point_id", group, "lat", "lon", (cell_x + F.col("_dx")).alias("_x"), (cell_y + F.col("_dy")).alias("_y")))
-        near = (asked.join(listed, [group, "_x", "_y"])
-                .select("point_id", haversine_km("lat", "lon", "_lat", "_lon").alias("distance_km"), F.explode("found").alias("site"))
-                .withColumn("_rank", F.row_number().over(per_point.orderBy("distance_km", "site"))).where(F.col("_rank") <= k))
-        if not last:
-            judged = (near.withColumn("_kth", F.max("distance_km").over(per_point)).withColumn("_found", F.count(F.lit(1)).over(per_point))
-                      .join(open_points.select("point_id", "lat", size.alias("_cell")), "point_id"))
-            near = judged.where((F.col("_found") >= k) & (F.col("_kth") < _outside_bound_km(F.col("lat"), F.col("_cell"))))
-        near = near.select("point_id", "distance_km", "site.*").transform(cut_lineage)
-        answers = near if answers is None else answers.unionByName(near)
-        if last:
-            break
-        open_points = open_points.join(near.select("point_id").distinct(), "point_id", "left_anti").transform(cut_lineage)
-    return answers
+    points = points.select("id", group, "lat", "lon").distinct().transform(cut_lineage)
+    near = k_nearest_of(points, points, group, k, "id", own="id")
+    return (near.select(group, "id", "lat", "lon", F.posexplode("near").alias("rank", "_near"))
+            .select(group, "id", "lat", "lon", (F.col("rank") + 1).alias("rank"),
+                    F.col("_near.site").alias("neighbor_id"), F.col("_near.distance_km").alias("distance_km")))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from estatelens.operators.kmeans import kmeans_by_group
 from estatelens.operators.knn import k_nearest, k_nearest_of
-from estatelens.operators.lineage import cut_lineage
 from estatelens.plans.sales import unsold_rows
 from estatelens.plans.sqlbase import CLEAN_TABLES
 
@@ -27,8 +26,8 @@ def unsold_points(listings: DataFrame, sales: DataFrame) -> DataFrame:
 def nearest_unsold_listings(listings: DataFrame, sales: DataFrame, k: int = 5) -> DataFrame:
     """For each unsold point, its k nearest unsold points of the same city.
 
-    Ordered by great-circle distance, then neighbour id; exact, computed on a
-    coarsening grid rather than over all pairs of a city.
+    Ordered by great-circle distance, then neighbour id; exact, without comparing
+    all pairs of a city.
     """
     pts = unsold_points(listings, sales).select(
         F.col("listing_id").alias("id"), "city", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
@@ -63,19 +62,17 @@ def comparable_sales_estimate(listings: DataFrame, sales: DataFrame, k: int = 5)
     and a null distance and estimate."""
     columns = ["listing_id", "city", "property_type", "sqft", "latitude", "longitude"]
     homes = (listings.select(*columns).dropna().where("sqft > 0 AND NOT (latitude = 0 AND longitude = 0)").distinct()
-             .withColumns({"market": F.struct("city", "property_type"), "lat": F.col("latitude"), "lon": F.col("longitude")}))
-    # A number for each home, kept in a checkpoint so that it stays the same.
-    unsold = (homes.join(sales.select("listing_id").distinct(), "listing_id", "left_anti")
-              .select(F.monotonically_increasing_id().alias("point_id"), "listing_id", "market", "sqft", "lat", "lon")
-              .transform(cut_lineage))
-    sold = homes.join(sales.where("sale_price > 0").select("listing_id", "sale_price").distinct(), "listing_id")
-    near = k_nearest_of(unsold, sold, "market", k, ["listing_id", "sale_price", "sqft"])
-    found = near.groupBy("point_id").agg(
-        F.count(F.lit(1)).alias("comparables"), F.max("distance_km").alias("farthest_km"),
-        F.median(F.col("sale_price") / F.col("sqft")).alias("price_per_sqft"))
-    return unsold.join(found, "point_id", "left").select(
-        "listing_id", F.coalesce("comparables", F.lit(0)).cast("long").alias("comparables"), "farthest_km",
-        (F.col("sqft") * F.col("price_per_sqft")).alias("estimated_price"))
+             .select("listing_id", F.struct("city", "property_type").alias("market"), "sqft", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
+    unsold = homes.join(sales.select("listing_id").distinct(), "listing_id", "left_anti")
+    sold = (homes.join(sales.where("sale_price > 0").select("listing_id", "sale_price").distinct(), "listing_id")
+            .withColumn("sale", F.struct("listing_id", "sale_price", "sqft")))
+    found = (k_nearest_of(unsold, sold, "market", k, "sale")
+             .withColumns({"comparables": F.size("near"), "rates": F.sort_array(F.transform(
+                 "near", lambda n: n["site"]["sale_price"] / n["site"]["sqft"]))}))
+    # The middle one, or the mean of the middle two; null without any.
+    median = (F.get("rates", F.floor((F.col("comparables") - 1) / 2).cast("int")) + F.get("rates", F.floor(F.col("comparables") / 2).cast("int"))) / 2
+    return found.select("listing_id", F.col("comparables").cast("long").alias("comparables"),
+                        F.get("near", F.col("comparables") - 1)["distance_km"].alias("farthest_km"), (F.col("sqft") * median).alias("estimated_price"))
 
 
 COMPARABLE_SALES_ESTIMATE_SQL = CLEAN_TABLES + """
