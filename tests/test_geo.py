@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatelens import jobs
+from estatelens.functions import haversine_km
 from estatelens.operators import knn
 from estatelens.operators.kmeans import kmeans_by_group
 from estatelens.operators.knn import _cell_sizes, k_nearest
@@ -45,6 +46,32 @@ def test_far_points_dont_widen_the_cells(spark):
     assert size["_extent"] > 100
 
 
+@pytest.mark.parametrize("middle", [20.0, 180.0])
+def test_tiles_lose_no_neighbour(spark, monkeypatch, middle):
+    monkeypatch.setattr(knn, "FEW_PAIRS", 0)
+    # Made-up points: a dense town, a sparse area around it, which may cross the antimeridian, and an id at many places.
+    town = [(f"P{i % 480:03}", "c", 10 + (i * 37 % 101) / 5000, 20 + (i * 53 % 103) / 5000) for i in range(500)]
+    around = [(f"Q{i:03}", "c", 5 + (i * 37 % 101) / 10, 15 + (i * 53 % 103) / 10) for i in range(100)]
+    rows = [(i, c, lat, (lon - 20 + middle + 180) % 360 - 180) for i, c, lat, lon in town + around]
+    points = spark.createDataFrame(rows, "id string, city string, lat double, lon double")
+    found = k_nearest(points, "city", 5).groupBy("id", "lat", "lon").agg(F.sort_array(F.collect_list(F.struct("rank", "distance_km"))).alias("near"))
+    pairs = (points.alias("a").join(points.alias("b"), F.expr("a.id != b.id"))
+             .groupBy("a.id", "a.lat", "a.lon").agg(F.slice(F.sort_array(F.collect_list(haversine_km("a.lat", "a.lon", "b.lat", "b.lon"))), 1, 5).alias("near")))
+    expected = {tuple(r)[:3]: r.near for r in pairs.collect()}
+    got = {tuple(r)[:3]: [n.distance_km for n in r.near] for r in found.collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[key] == pytest.approx(expected[key], abs=1e-9) for key in expected)
+
+
+def test_dense_towns_are_cut_into_short_lists(spark):
+    # Made-up latitudes: 3,000 of a town within a hundredth of a degree, and 100 spread over ten degrees.
+    places = spark.createDataFrame([(10 + i / 300_000,) for i in range(3000)] + [(5 + i / 10,) for i in range(100)], "lat double")
+    edges = places.agg(knn._edges("lat", F.count("lat") / 31).alias("edges"))
+    sizes = [r["count"] for r in places.crossJoin(edges).groupBy(knn._part("edges", F.col("lat"))).count().collect()]
+    assert sum(sizes) == 3100
+    assert max(sizes) <= 45
+
+
 def test_kmeans_separates_obvious_groups(spark):
     rows = [("a", 10.0 + i * 1e-3, 20.0) for i in range(20)] + [("a", 30.0 + i * 1e-3, 50.0) for i in range(20)]
     pts = spark.createDataFrame([(f"L{i}", c, lat, lon) for i, (c, lat, lon) in enumerate(rows)],
