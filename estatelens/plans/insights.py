@@ -120,8 +120,11 @@ def run_insight(tables: Tables, title: str, export_path: str | None = None) -> D
 def export_insights(tables: Tables, root: str, at_once: int = 8) -> dict[str, int]:
     """Write every insight as CSV into a folder of its name under ``root``; how many records each file set has.
 
-    Most insights are small, so several are computed at the same time. Records are counted in the
-    files as they were written."""
+    Most insights are small, so several are computed at the same time. The tables are
+    joined by sorting: as broadcasts, those of all running insights would be in the driver's memory at
+    once. Records are counted in the files as they were written."""
+    tables = Tables(**{name: table.hint("merge") for name, table in tables.as_dict().items()})
+
     def export(name: str) -> int:
         result = run_insight(tables, INSIGHT_NAMES[name], f"{root}/{name}")
         return read_csv_export(result.sparkSession, f"{root}/{name}", result.schema).count()

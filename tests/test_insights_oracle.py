@@ -81,3 +81,18 @@ def test_a_refresh_exports_every_insight_with_as_many_records_as_reported(spark,
     for name in ("agent_revenue", "slow_sales"):
         result = insights.run_insight(tables, insights.INSIGHT_NAMES[name])
         assert_same_rows(read_csv_export(spark, files[name], result.schema).collect(), result.collect())
+
+
+def test_a_refresh_broadcasts_no_growing_table(spark, sf_dir, monkeypatch):
+    results = {}
+
+    def planned(tables, title, path):
+        results[title] = insights.INSIGHTS[title](tables)
+        return results[title]
+    monkeypatch.setattr(insights, "run_insight", planned)
+    monkeypatch.setattr(insights, "read_csv_export", lambda *_: spark.range(0))
+    insights.export_insights(open_tables(spark, sf_dir), "unused")
+    plans = {title: result._jdf.queryExecution().executedPlan().toString() for title, result in results.items()}
+    assert len(plans) == 35
+    # The median broadcasts a few rows for each slice of its sorted prices, but no table.
+    assert {title for title, plan in plans.items() if "Broadcast" in plan} <= {"Median price by city"}
