@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.columns import EARTH_RADIUS_KM, haversine_km
-from estatelens.operators.lineage import cut_lineage
+from estatelens.operators.lineage import cut_lineage, written
 
 #: Bands of a group and tiles of a band, at most.
 MOST_CUTS = 500
@@ -52,6 +52,17 @@ def _part(edges: str, value: Column) -> Column:
     return F.size(F.filter(edges, lambda edge: edge <= value))
 
 
+def _bounds(edges: str, part: str) -> Column:
+    """The edges below and above a part; null where it has none."""
+    return F.struct(F.get(edges, F.col(part) - 1).alias("low"), F.get(edges, F.col(part)).alias("high"))
+
+
+def _within(bounds: str, value: Column, reach: Column) -> Column:
+    """Whether everything within ``reach`` of ``value`` lies in the part with these ``bounds``."""
+    low, high = F.col(bounds)["low"], F.col(bounds)["high"]
+    return F.col(bounds).isNotNull() & (low.isNull() | (low <= value - reach)) & (high.isNull() | (value + reach < high))
+
+
 def _cell_sizes(sites: DataFrame, group: str, sites_per_cell: float) -> DataFrame:
     """Per group, the width of a square cell that has so many sites (``_c0``) and of the whole group
     (``_extent``), in degrees, its number of sites, and the edges of bands about as wide as a cell."""
@@ -106,7 +117,7 @@ def k_nearest_of(points: DataFrame, sites: DataFrame, group: str, k: int, site:
     held = k if own is None else k + 1
     first = Window.partitionBy(group, "lat", "lon").orderBy(site)
     places = (sites.select(group, "lat", "lon", site).withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= held)
-              .groupBy(group, "lat", "lon").agg(F.sort_array(F.collect_list(site)).alias("found")).transform(cut_lineage))
+              .groupBy(group, "lat", "lon").agg(F.sort_array(F.collect_list(site)).alias("found")).transform(written))
     cells = _cell_sizes(places, group, sites_per_tile).transform(cut_lineage)
     if (cells.agg(F.sum(F.col("_sites") * F.col("_sites"))).first()[0] or 0) <= FEW_PAIRS:
         cells, sites_per_tile = cells.withColumn("_lats", F.array().cast("array<double>")), math.inf
@@ -116,24 +127,28 @@ def k_nearest_of(points: DataFrame, sites: DataFrame, group: str, k: int, site:
                    .agg(_edges("_lon", F.count(F.lit(1)) / F.lit(sites_per_tile)).alias("_lons")).transform(cut_lineage), "_lons")
     lists = (banded.join(tiles, [group, "_band"]).withColumn("_tile", _part("_lons", _longitude()))
              .groupBy(group, "_band", "_tile").agg(F.collect_list(F.struct("lat", "lon", "found")).alias("_places"))
+             .join(bands, group).join(tiles, [group, "_band"])
+             .select(group, "_band", "_tile", "_places", _bounds("_lats", "_band").alias("_lat_bounds"), _bounds("_lons", "_tile").alias("_lon_bounds"))
              .transform(cut_lineage))
 
     # What lies within the k-th distance found in the point's own tile, or anywhere if it has fewer sites.
     north, east = _reach(F.when(F.size("near") == k, F.element_at("near", -1)["distance_km"]).otherwise(F.lit(math.inf)))
     looked = (points.join(bands, group, "left").withColumn("_band", _part("_lats", F.col("lat")))
               .join(tiles, [group, "_band"], "left").withColumn("_tile", _part("_lons", _longitude()))
+              # The edges stay behind: there are more of them the more sites a group has, and each point would carry them all.
+              .select(*points.columns, "_band", "_tile", F.col("_lats").isNull().alias("_alone"))
               .join(lists, [group, "_band", "_tile"], "left").withColumn("near", _closest(k, own, F.coalesce("_places", F.array())))
               .withColumns({"_north": north, "_east": east})
-              .withColumns({"_south_band": _part("_lats", F.col("lat") - F.col("_north")), "_north_band": _part("_lats", F.col("lat") + F.col("_north")),
-                            "_final": (F.col("_south_band") == F.col("_north_band"))
-                            & (_part("_lons", _longitude() - F.col("_east")) == _part("_lons", _longitude() + F.col("_east")))})
+              .withColumn("_final", F.col("_alone") | F.coalesce(
+                  _within("_lat_bounds", F.col("lat"), F.col("_north")) & _within("_lon_bounds", _longitude(), F.col("_east")), F.lit(False)))
               .select(F.monotonically_increasing_id().alias("_id"), F.struct(*points.columns).alias("_point"), "near", "_band", "_tile",
-                      "_north", "_east", "_south_band", "_north_band", (F.col("_lats").isNull() | F.col("_final")).alias("_final"))
-              .transform(cut_lineage))
+                      "_north", "_east", "_final")
+              .transform(written))
     still = looked.where("NOT _final")
     others = (still.select("_id", "_point.*", F.col("_band").alias("_own_band"), F.col("_tile").alias("_own_tile"), "_north", "_east",
-                           F.element_at("near", -1)["distance_km"].alias("_kth"), F.size("near").alias("_found"),
-                           F.explode(F.sequence("_south_band", "_north_band")).alias("_band"))
+                           F.element_at("near", -1)["distance_km"].alias("_kth"), F.size("near").alias("_found"))
+              .join(bands, group)
+              .withColumn("_band", F.explode(F.sequence(_part("_lats", F.col("lat") - F.col("_north")), _part("_lats", F.col("lat") + F.col("_north")))))
               .join(tiles, [group, "_band"])
               .withColumn("_tile", F.explode(F.sequence(_part("_lons", _longitude() - F.col("_east")), _part("_lons", _longitude() + F.col("_east")))))
               .where("_band != _own_band OR _tile != _own_tile")
@@ -151,7 +166,7 @@ def k_nearest(points: DataFrame, group: str, k: int = 5) -> DataFrame:
     points of the same group with a different id, by great-circle distance then
     neighbour id. Output: group, id, lat, lon, rank, neighbor_id, distance_km.
     """
-    points = points.select("id", group, "lat", "lon").distinct().transform(cut_lineage)
+    points = points.select("id", group, "lat", "lon").distinct().transform(written)
     near = k_nearest_of(points, points, group, k, "id", own="id")
     return (near.select(group, "id", "lat", "lon", F.posexplode("near").alias("rank", "_near"))
             .select(group, "id", "lat", "lon", (F.col("rank") + 1).alias("rank"),

@@ -63,6 +63,28 @@ def test_tiles_lose_no_neighbour(spark, monkeypatch, middle):
     assert all(got[key] == pytest.approx(expected[key], abs=1e-9) for key in expected)
 
 
+def test_points_leave_the_edges_of_tiles_behind_when_shuffled(spark, monkeypatch, capsys):
+    monkeypatch.setattr(knn, "FEW_PAIRS", 0)
+    kept = knn.written
+
+    def shown(df):
+        df.explain(mode="formatted")
+        return kept(df)
+
+    monkeypatch.setattr(knn, "written", shown)
+    # Made-up points: a town dense enough for several bands and tiles.
+    town = [(f"P{i}", "c", 10 + (i * 37 % 101) / 5000, 20 + (i * 53 % 103) / 5000) for i in range(500)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert k_nearest(spark.createDataFrame(town, "id string, city string, lat double, lon double"), "city", 5).count() == 2500
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffles = [s for s in capsys.readouterr().out.split("\n\n") if ") Exchange" in s and "_tile" in s]
+    assert shuffles
+    assert not any("_lats" in s or "_lons" in s for s in shuffles)
+
+
 def test_dense_towns_are_cut_into_short_lists(spark):
     # Made-up latitudes: 3,000 of a town within a hundredth of a degree, and 100 spread over ten degrees.
     places = spark.createDataFrame([(10 + i / 300_000,) for i in range(3000)] + [(5 + i / 10,) for i in range(100)], "lat double")
