@@ -14,17 +14,25 @@ from estatelens.functions import nan_to_null
 from estatelens.plans.sqlbase import CLEAN_TABLES
 
 
-def _distinct_prices(exports: DataFrame) -> DataFrame:
-    prices = exports.select("listing_id", "exported_on", nan_to_null("price").alias("price"))
-    return prices.where("price IS NOT NULL").distinct()
+#: Rows that a task gets on average, at most: with larger tables there are more tasks, not larger ones.
+ROWS_PER_TASK = 250_000
+
+
+def _dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal ``df`` out by ``keys`` so that tasks stay small. For few ``rows``, Spark's own number of tasks is enough."""
+    tasks = -(-rows // ROWS_PER_TASK)
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+
+
+def _distinct_prices(exports: DataFrame, rows: int) -> DataFrame:
+    prices = exports.select("listing_id", "exported_on", nan_to_null("price").alias("price")).where("price IS NOT NULL")
+    return _dealt(prices, rows, "listing_id", "exported_on").distinct()
 
 
 def _days(prices: DataFrame) -> DataFrame:
-    """Per listing and day: ``first`` (highest) and ``last`` price, their number, and the price before."""
-    in_time = Window.partitionBy("listing_id").orderBy("exported_on")
+    """Per listing and day: ``first`` (highest) and ``last`` price, and their number."""
     return (prices.groupBy("listing_id", "exported_on")
-            .agg(F.max("price").alias("first"), F.min("price").alias("last"), F.count(F.lit(1)).alias("prices"))
-            .withColumn("before", F.lag("last").over(in_time)))
+            .agg(F.max("price").alias("first"), F.min("price").alias("last"), F.count(F.lit(1)).alias("prices")))
 
 
 def listing_price_revisions(exports: DataFrame) -> DataFrame:
@@ -32,10 +40,13 @@ def listing_price_revisions(exports: DataFrame) -> DataFrame:
 
     Listings whose price never changed are left out. ``revision`` counts from 0; ``change_amount`` and
     ``change_pct`` compare with the previous price and are null for the first one."""
-    prices = _distinct_prices(exports)
-    so_far = Window.partitionBy("listing_id").orderBy("exported_on").rowsBetween(Window.unboundedPreceding, -1)
+    rows = exports.count()
+    prices = _distinct_prices(exports, rows)
+    in_time = Window.partitionBy("listing_id").orderBy("exported_on")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, -1)
     repeats = F.coalesce((F.col("first") == F.col("before")).cast("long"), F.lit(0))
-    days = (_days(prices).withColumns({"repeats": repeats, "kept": F.col("prices") - repeats})
+    days = (_dealt(_days(prices), rows, "listing_id").withColumn("before", F.lag("last").over(in_time))
+            .withColumns({"repeats": repeats, "kept": F.col("prices") - repeats})
             .withColumn("revisions_before", F.coalesce(F.sum("kept").over(so_far), F.lit(0)))
             .withColumn("revisions", F.sum("kept").over(Window.partitionBy("listing_id"))).where("revisions > 1"))
     in_day = Window.partitionBy("listing_id", "exported_on").orderBy(F.desc("price"))
@@ -51,23 +62,27 @@ def listing_price_revisions(exports: DataFrame) -> DataFrame:
 def price_cut_outcomes(exports: DataFrame, sales: DataFrame) -> DataFrame:
     """Speed of sale and price reached, by the number of price cuts before the sale.
 
-    Sales and days with exports are put in one sequence per listing, so each sale meets the
+    Days with sales and days with exports are put in one sequence per listing, so each sale meets the
     prices known on its date without being paired with every export."""
-    sales = sales.select("listing_id", "sale_price", "date_sold", "days_on_market", "recorded_at").where("date_sold IS NOT NULL").distinct()
-    days = _days(_distinct_prices(exports).where("price > 0")).select(
-        "listing_id", F.col("exported_on").alias("day"), "first", "last",
-        (F.col("prices") - 1 + F.coalesce((F.col("first") < F.col("before")).cast("long"), F.lit(0))).alias("cuts"))
+    rows = exports.count() + sales.count()
+    sales = sales.select("listing_id", "sale_price", "date_sold", "days_on_market", "recorded_at").where("date_sold IS NOT NULL")
     # A listing's sales of a day share what was known on that day, so they are one event.
-    events = days.unionByName(sales.select("listing_id", F.col("date_sold").alias("day")).distinct(), allowMissingColumns=True)
-    known = Window.partitionBy("listing_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    state = (events.groupBy("listing_id", "day").agg(*(F.max(c).alias(c) for c in ("first", "last", "cuts")))
-             .select("listing_id", F.col("day").alias("date_sold"), F.sum("cuts").over(known).alias("cuts"),
-                     F.first("first", ignorenulls=True).over(known).alias("first"),
-                     F.last("last", ignorenulls=True).over(known).alias("last")).where("first IS NOT NULL"))
-    return (sales.join(state, ["listing_id", "date_sold"]).groupBy("cuts")
-            .agg(F.count(F.lit(1)).alias("sales"), F.avg("days_on_market").alias("avg_days_on_market"),
-                 F.avg(F.col("sale_price") / F.col("first")).alias("sale_to_first_price"),
-                 F.avg(F.col("sale_price") / F.col("last")).alias("sale_to_last_price")))
+    sold = (_dealt(sales, rows, "listing_id", "date_sold").distinct().groupBy("listing_id", F.col("date_sold").alias("day"))
+            .agg(F.count(F.lit(1)).alias("sales"), F.sum("days_on_market").alias("days"), F.count("days_on_market").alias("with_days"),
+                 F.sum("sale_price").alias("paid"), F.count("sale_price").alias("with_price")))
+    days = _days(_distinct_prices(exports, rows).where("price > 0")).withColumnRenamed("exported_on", "day")
+    # One order serves all windows: by day, and a day's prices before its sales.
+    in_time = Window.partitionBy("listing_id").orderBy("day", F.col("sales").isNotNull())
+    before = F.last("last", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    known = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = (_dealt(days.unionByName(sold, allowMissingColumns=True), rows, "listing_id")
+             .withColumn("cuts", F.col("prices") - 1 + F.coalesce((F.col("first") < before).cast("long"), F.lit(0)))
+             .withColumns({"cuts": F.sum("cuts").over(known), "first": F.first("first", ignorenulls=True).over(known),
+                           "last": F.last("last", ignorenulls=True).over(known)})
+             .where("sales IS NOT NULL AND first IS NOT NULL"))
+    return (state.groupBy("cuts")
+            .agg(F.sum("sales").alias("sales"), F.try_divide(F.sum("days"), F.sum("with_days")).alias("avg_days_on_market"),
+                 *(F.try_divide(F.sum(F.col("paid") / F.col(price)), F.sum("with_price")).alias(f"sale_to_{price}_price") for price in ("first", "last"))))
 
 
 _PRICES = """

@@ -46,6 +46,18 @@ def test_a_price_that_returns_counts_again_and_cuts_stop_at_the_sale(spark):
     assert found == {(2, 1, 4.0, 0.95, 0.95), (3, 1, None, 0.6, 1.2)}
 
 
+def test_larger_tables_get_more_tasks_not_larger_ones(spark, sf_dir, monkeypatch):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(1000)
+    assert price_history._dealt(rows, 1000, "id") is rows
+    monkeypatch.setattr(price_history, "ROWS_PER_TASK", 1000 // (3 * usual))
+    assert price_history._dealt(rows, 1000, "id").rdd.getNumPartitions() >= 3 * usual
+    for name in QUERIES.keys() & {"price_cut_outcomes", "listing_price_revisions"}:
+        columns, expected = duckdb_rows(sf_dir, QUERIES[name])
+        found = getattr(jobs, name)(spark, sf_dir)
+        assert_same_rows(found.select(*columns).collect(), expected)
+
+
 def test_changes_applied_late_twice_or_regrouped_give_the_same_table(spark, scratch_dir):
     def at(hour):
         return dt.datetime(2022, 1, 1, hour)
