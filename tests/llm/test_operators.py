@@ -9,6 +9,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from estatelens.llm import (
     bpe, components, fingerprints, jaccard, licenses, lm_score, mixing, quality, sharding, toxicity, url_filter,
 )
+from estatelens.llm.chars import VOCABULARY, places_of
 from estatelens.llm.jobs import ranks_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -206,6 +208,16 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert scores[0] < 0.3 and min(scores[1:]) > 0.7
 
 
+def test_long_strings_are_read_but_not_remembered():
+    # Made up for the test: long strings without spaces, as encoded data has them.
+    data = [f"{i}x1y" * 1_000 for i in range(20)]
+    restorer = toxicity.Restorer(np.zeros(VOCABULARY ** 3, np.float32), places_of([]))
+    cache = {}
+    assert restorer.words(" ".join([*data, "plain"])) == [*data, "plain"]
+    assert toxicity._evidence([*data, "plain"], {f"{data[0][:4]}-": 1.0}, cache)[:2] == (1.0, 1.0)
+    assert list(restorer.known) == list(cache) == ["plain"]
+
+
 def test_every_disguise_of_an_insult_is_seen_through(spark):
     # Mild insults and their disguises, made up for the test.
     texts = [_words(60, i) + (f" you {('imbecile', 'scoundrel')[i // 4 % 2]}" if i % 4 == 0 else "") for i in range(240)]
