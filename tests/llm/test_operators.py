@@ -143,6 +143,30 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept) == sorted({c for _, c in got.values()})
 
 
+def test_large_families_are_compared_without_a_row_for_each_pair(spark, monkeypatch):
+    rng, texts = random.Random(11), []
+    for edits in (2, 5):  # the first family is linked throughout, most pairs of the second aren't
+        words = [f"w{edits}x{k}" for k in range(200)]
+        for _ in range(25):
+            changed = list(words)
+            for k in rng.sample(range(200), edits):
+                changed[k] = f"new{rng.random()}"
+            texts.append(" ".join(changed))
+    texts.append(texts[0])
+    expected, compared, compare = _brute_components(texts), [], jaccard._links
+
+    def noted(*args):
+        compared.append(compare(*args))
+        return compared[-1]
+
+    monkeypatch.setattr(jaccard, "_links", noted)
+    for shingles in (1 << 20, 2000):  # whole families, then families cut into tiles
+        monkeypatch.setattr(jaccard, "TILE_SHINGLES", shingles)
+        found = jaccard.near_duplicates(_documents(spark, texts), count_links=True).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == expected
+    assert compared[0].count() <= len(texts) < compared[1].count()
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a long, b long")
     got = {r.node: r.component for r in components.connected_components(links).collect()}
